@@ -18,7 +18,7 @@ def lenient_date(c: Column | str) -> Column:
     """
     text = F.trim(F.col(c) if isinstance(c, str) else c)
     return F.when(text.rlike(_DATE_TEXT),
-                  F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def utc_date(c: Column | str) -> Column:
