@@ -31,3 +31,20 @@ def parse_display_number(c: Column | str) -> Column:
     """Inverse of ``display_number``: strip separators, read as double."""
     col = F.col(c) if isinstance(c, str) else c
     return F.translate(col, ",", "").try_cast("double")
+
+
+def exact_var_pop(c: Column | str) -> Column:
+    """Population variance of whole numbers in exact decimal arithmetic (an aggregate).
+
+    ``(n * sum(x^2) - sum(x)^2) / n^2`` with integer sums, so a display text
+    rounded to cents is right even where a double has no cents left (a
+    variance of 1e13 and above). Returns NULL if a sum overflows 38 digits;
+    pair it with ``var_pop`` as a fallback.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    x = col.cast("decimal(38,0)")
+    n = F.count(col).cast("decimal(38,0)")
+    s1 = F.try_sum(x)
+    s2 = F.try_sum(F.try_multiply(x, x))
+    num = F.try_subtract(F.try_multiply(n, s2), F.try_multiply(s1, s1))
+    return F.try_divide(num.try_cast("decimal(38,10)"), F.try_multiply(n, n))

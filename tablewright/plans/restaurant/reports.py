@@ -43,10 +43,13 @@ def category_mean_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_product_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Product references per supplier, suppliers compared ignoring case and accents."""
+    """Product references per supplier, suppliers compared ignoring case and accents.
+
+    A group shows the smallest of its spellings, so the output is stable.
+    """
     details = Tables(spark, folder).menu_details
     return (details.groupBy(folded("supplier").alias("_s"))
-            .agg(F.any_value("supplier").alias("supplier"),
+            .agg(F.min("supplier").alias("supplier"),
                  F.count("product_id").alias("n_products"))
             .select(plain("supplier").alias("supplier"), "n_products"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
-from tablewright.functions.numbers import display_number
+from tablewright.functions.numbers import display_number, exact_var_pop
 from tablewright.operators.windows import running_mean
 from tablewright.plans.video.cleaning import (clean_comment_rows, clean_frame,
                                               complete_clean_frame)
@@ -43,10 +43,14 @@ def keyword_max_interaction(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_views_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population variance of views per keyword, with display texts."""
     stats = clean_frame(spark, folder).groupBy("keyword").agg(
-        F.avg("views").alias("mean_views"), F.var_pop("views").alias("var_views"))
-    return (stats.withColumns({"mean_views_text": display_number("mean_views"),
-                               "var_views_text": display_number("var_views")})
-            .orderBy(F.col("mean_views").desc()))
+        F.avg("views").alias("mean_views"), F.var_pop("views").alias("_var"),
+        exact_var_pop("views").alias("_exact"))
+    return (stats.select(
+        "keyword", "mean_views",
+        F.coalesce(F.col("_exact").cast("double"), F.col("_var")).alias("var_views"),
+        display_number("mean_views").alias("mean_views_text"),
+        F.coalesce(display_number("_exact"), display_number("_var")).alias("var_views_text"))
+        .orderBy(F.col("mean_views").desc()))
 
 
 def keyword_views_int_stats(spark: SparkSession, folder: str) -> DataFrame:

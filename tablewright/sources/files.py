@@ -115,3 +115,25 @@ class VersionedDataset:
             version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
         return version
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving at ``path`` with a fixed schema.
+
+    ``path`` may be a folder that files are added to, or a single file (then
+    its folder is watched for that file name). ``files_per_batch`` bounds
+    the work of one micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent)
