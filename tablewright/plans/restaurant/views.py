@@ -118,3 +118,23 @@ def register_ingredient_function(spark: SparkSession, details_view: str,
         RETURN (SELECT ingredients FROM {details_view} WHERE product_id = pid)
     """)
     return name
+
+
+def register_order_verdict_function(spark: SparkSession, summary_view: str = SUMMARY_VIEW,
+                                    name: str = "order_verdict") -> str:
+    """SQL function ``name(order_id)``: the order's total against the mean order total.
+
+    Same labels as ``order_vs_mean``; an unknown order or a NULL total is at
+    the mean. Spark rewrites the two scalar subqueries into joins, so the
+    mean is computed once per query, not once per call.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(oid BIGINT) RETURNS STRING
+        RETURN CASE
+          WHEN (SELECT max(order_total) FROM {summary_view} WHERE order_id = oid)
+               > (SELECT round(avg(order_total), 2) FROM {summary_view}) THEN '{ABOVE_MEAN}'
+          WHEN (SELECT max(order_total) FROM {summary_view} WHERE order_id = oid)
+               < (SELECT round(avg(order_total), 2) FROM {summary_view}) THEN '{BELOW_MEAN}'
+          ELSE '{AT_MEAN}' END
+    """)
+    return name

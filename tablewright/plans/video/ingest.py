@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import work_path
-from tablewright.sources.files import read_csv, write_parquet
+from tablewright.sources.files import NULL_MARK, read_csv, write_parquet
 from tablewright.sources.tables import SCHEMAS, Tables
 
 
@@ -51,10 +51,12 @@ def ingest_video_comments(spark: SparkSession, folder: str, out: str | None = No
     return spark.read.schema(SCHEMAS["video_comments"]).parquet(path)
 
 
-def ingest_comment_csv(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+def ingest_comment_csv(spark: SparkSession, csv_path: str, out: str,
+                       null_value: str = NULL_MARK) -> DataFrame:
     """Load a comment CSV export whose quoted text may hold commas, doubled quotes
     and line breaks, with the declared schema, into a Parquet dataset."""
-    rows = read_csv(spark, csv_path, schema=SCHEMAS["video_comments"], multiline=True)
+    rows = read_csv(spark, csv_path, schema=SCHEMAS["video_comments"], multiline=True,
+                    null_value=null_value)
     write_parquet(rows, out)
     return spark.read.parquet(out)
 

@@ -12,17 +12,21 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True, multiline: bool = True, escape: str = '"') -> DataFrame:
+             header: bool = True, multiline: bool = True, escape: str = '"',
+             null_value: str | None = None) -> DataFrame:
     """Read a CSV export with a header.
 
     With ``multiline`` a quoted field may hold line breaks and ``escape='"'``
     reads doubled quotes inside quoted fields, so free text survives intact.
     A multi-line file cannot be split between tasks, so large exports should
     arrive as many files. Without a schema the types are inferred, which costs
-    an extra pass over the data.
+    an extra pass over the data. ``null_value`` names the text read as NULL
+    (``NULL_MARK`` for files from ``write_csv``).
     """
     reader = (spark.read.option("header", header).option("multiLine", multiline)
-              .option("escape", escape))
+              .option("escape", escape).option("timestampFormat", MICROS_TIMESTAMP))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -30,10 +34,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+# Timestamps keep their microseconds and offset in text form.
+MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# NULL is written as \N (the usual text-export marker) so it differs from "".
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header, quoting text so commas, quotes and breaks round-trip."""
+    """Write with a header, quoting text so commas, quotes and breaks round-trip.
+
+    Spaces at either end of a text are kept, and NULL is written as ``\\N``
+    so that it stays distinct from an empty text.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("quoteAll", True).csv(path))
+       .option("quoteAll", True).option("timestampFormat", MICROS_TIMESTAMP)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("nullValue", NULL_MARK).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
