@@ -26,7 +26,8 @@ def running_mean(df: DataFrame, group: str, order: list[str], value: str,
     """Mean of ``value`` over each row and all rows before it within ``group``.
 
     ``order`` must make rows unique within a group, so the result does not
-    depend on partitioning. NULL values are skipped, as ``avg`` does.
+    depend on partitioning. NULL values are skipped, as ``avg`` does; a NULL
+    group is a group of its own.
     """
     spread = _spread(df, [group, *order], partitions)
     local = Window.partitionBy(_PART, group).orderBy(*order).rowsBetween(
@@ -42,7 +43,9 @@ def running_mean(df: DataFrame, group: str, order: list[str], value: str,
         group, _PART,
         F.coalesce(F.sum("_tsum").over(before), F.lit(0)).alias("_osum"),
         F.coalesce(F.sum("_tcnt").over(before), F.lit(0)).alias("_ocnt"))
-    joined = with_local.join(offsets, [group, _PART], "inner")
+    offsets = offsets.withColumnRenamed(group, "_og").withColumnRenamed(_PART, "_op")
+    same = with_local[group].eqNullSafe(offsets["_og"]) & (with_local[_PART] == offsets["_op"])
+    joined = with_local.join(offsets, same, "inner").drop("_og", "_op")
     mean = ((F.col("_osum") + F.coalesce(F.col("_sum"), F.lit(0)))
             / F.nullif(F.col("_ocnt") + F.col("_cnt"), F.lit(0)))
     return joined.withColumn(out, mean.cast("double")).drop(

@@ -1,5 +1,7 @@
 """Every query with DuckDB SQL beside its code gives the same rows as that SQL."""
 
+import os
+
 import pytest
 
 from tablewright.jobs import JOBS
@@ -13,10 +15,12 @@ def test_every_sql_names_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, sf001, name):
-    result = JOBS[name](spark, sf001)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_query_matches_sql(spark, data_root, tables, name):
+    folder = os.path.join(data_root, tables)
+    result = JOBS[name](spark, folder)
     got = [tuple(r) for r in result.collect()]
-    want = oracle_rows(sf001, SQL[name].read_text())
+    want = oracle_rows(folder, SQL[name].read_text())
     assert len(got) == len(want), f"{name}: {len(got)} rows, SQL gives {len(want)}"
     assert len(result.columns) == len(want[0]) if want else True
     assert normalise(got) == normalise(want)
