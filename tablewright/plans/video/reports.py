@@ -143,12 +143,18 @@ def approx_keyword_view_quantiles(spark: SparkSession, folder: str,
 
 
 def approx_distinct_videos_per_day(spark: SparkSession, folder: str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct commented videos per UTC day (HyperLogLog++, ~1% error)."""
+                                   lg_k: int = 12) -> DataFrame:
+    """Approximate distinct commented videos per UTC day, from mergeable HLL sketches.
+
+    Each task builds one small sketch per day (2^lg_k buckets, about 1.6%
+    standard error at 12) and only sketches are shuffled. Small days stay in
+    the sketch's exact list mode, so a day with a handful of videos is not
+    thrown off by a hash collision.
+    """
     comments = Tables(spark, folder).video_comments.filter(
         F.col("video_id").isNotNull() & F.col("commented_at").isNotNull())
     return (comments.groupBy(utc_date("commented_at").alias("day"))
-            .agg(F.approx_count_distinct("video_id", rsd).alias("videos")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).alias("videos")))
 
 
 def channel_trending_summary(spark: SparkSession, folder: str) -> DataFrame:
