@@ -8,7 +8,6 @@ the old version are never disturbed and a rerun is harmless.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -19,9 +18,9 @@ from tablewright.operators.changes import delete_where, merge_changes, set_null_
 from tablewright.operators.windows import consecutive_index
 from tablewright.plans.restaurant.integrity import check_delete_restrict
 from tablewright.plans.restaurant.lookups import COMPLETED
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import VersionedDataset, write_parquet_if_absent
-from tablewright.sources.tables import ORDER_COLUMNS, Tables, table_path
+from tablewright.sources.tables import ORDER_COLUMNS, Tables
 
 # The change that wins per order: latest time, then the larger update id.
 CHANGE_ORDER = ["changed_at", "update_id"]
@@ -77,10 +76,6 @@ def delete_staff_restricted(spark: SparkSession, folder: str,
     return staff.join(deletable, "staff_id", "left_anti").select(*staff.columns)
 
 
-def _source_tag(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
 def backup_orders(spark: SparkSession, folder: str, backup_path: str | None = None,
                   table_name: str | None = None) -> DataFrame:
     """Copy the orders table to a backup unless the backup already exists.
@@ -89,8 +84,7 @@ def backup_orders(spark: SparkSession, folder: str, backup_path: str | None = No
     and catalogs; an existing backup is left exactly as it was. The backup is
     also registered as a catalog table.
     """
-    source = table_path(folder, "restaurant_orders")
-    path = backup_path or work_path(spark, "restaurant", f"orders_backup_{_source_tag(source)}")
+    path = backup_path or job_output(spark, folder, "restaurant", "orders_backup")
     write_parquet_if_absent(Tables(spark, folder).restaurant_orders, path)
     if table_name:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{path}'")
@@ -110,8 +104,7 @@ def apply_order_updates(spark: SparkSession, folder: str, target: str | None = N
     same feed always yields the same table, so a rerun or a resumed run is
     safe. Returns the written version.
     """
-    path = target or work_path(spark, "restaurant", "orders",
-                               _source_tag(table_path(folder, "restaurant_orders")))
+    path = target or job_output(spark, folder, "restaurant", "orders")
     dataset = VersionedDataset(spark, path)
     version = dataset.write(merged_orders(spark, folder))
     return dataset.read(version)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import constraints as C
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
-from tablewright.session import work_path
+from tablewright.session import job_output
 
 PRIMARY_KEYS = {
     "staff": "staff_id",
@@ -181,6 +181,6 @@ def restaurant_integrity_report(spark: SparkSession, folder: str,
 
     ``write_validated_tables`` uses the same list to refuse a write.
     """
-    path = out or work_path(spark, "restaurant", "integrity_review")
+    path = out or job_output(spark, folder, "restaurant", "integrity_review")
     write_parquet(integrity_violations(spark, folder), path)
     return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import stats as S
 from tablewright.operators.cleaning import drop_incomplete
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
@@ -76,7 +76,7 @@ def shop_dashboard_data(spark: SparkSession, folder: str, out: str | None = None
     The complete rows are written once to the work folder and every chart
     reads that copy, which cuts the lineage and avoids re-cleaning per chart.
     """
-    base = out or work_path(spark, "shop", "dashboard")
+    base = out or job_output(spark, folder, "shop", "dashboard")
     write_parquet(complete_products(spark, folder), f"{base}/complete_products")
     complete = spark.read.parquet(f"{base}/complete_products")
     f = dashboard_frames(complete)

@@ -16,7 +16,7 @@ from tablewright.functions.dates import lenient_date
 from tablewright.functions.numbers import whole, whole_or_zero
 from tablewright.operators.cleaning import drop_incomplete, drop_repeats, keep_first, null_profile
 from tablewright.operators.joins import join_skewed
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def clean_videos(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
     Returns the written rows; the same input always gives the same dataset.
     """
-    path = out or work_path(spark, "video", "clean_videos")
+    path = out or job_output(spark, folder, "video", "clean_videos")
     write_parquet(clean_frame(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -86,7 +86,7 @@ def clean_comment_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_video_comments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write clean comments joined to clean videos (one row per comment of a known video)."""
-    path = out or work_path(spark, "video", "clean_video_comments")
+    path = out or job_output(spark, folder, "video", "clean_video_comments")
     write_parquet(clean_comment_frame(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -108,7 +108,7 @@ def video_row_validation(spark: SparkSession, folder: str, out: str | None = Non
         F.when(lenient_date("published_at").isNull(), F.lit("bad_date")))
     flagged = stats.select("row_index", "video_id",
                            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
-    path = out or work_path(spark, "video", "quarantine")
+    path = out or job_output(spark, folder, "video", "quarantine")
     write_parquet(flagged, path)
     return spark.read.parquet(path)
 

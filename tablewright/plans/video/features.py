@@ -16,7 +16,7 @@ from tablewright.functions.hashing import in_holdout
 from tablewright.operators.features import (as_array, component_sign, feature_pipeline,
                                             fit_linear, label_index_table, regression_scores)
 from tablewright.plans.video.cleaning import CLEAN_VIDEO_COLUMNS, complete_clean_frame
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 
 NUMERIC_FEATURES = ["likes_f", "views_f", "year_f", "month_f"]
@@ -30,8 +30,15 @@ def keyword_index_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete clean videos with month, keyword index, vectors and the component score."""
-    videos = complete_clean_frame(spark, folder).withColumn("month", F.month("published_at"))
+    """Complete clean videos with month, keyword index, vectors and the component score.
+
+    The estimators (label index, scaler, component) each make a pass over
+    their input, so the clean rows are written once to the work folder and
+    every pass reads that copy instead of repeating the cleaning shuffle.
+    """
+    staged = job_output(spark, folder, "video", "model_input")
+    write_parquet(complete_clean_frame(spark, folder), staged)
+    videos = spark.read.parquet(staged).withColumn("month", F.month("published_at"))
     inputs = videos.withColumns({
         "likes_f": F.col("likes").cast("double"), "views_f": F.col("views").cast("double"),
         "year_f": F.col("year").cast("double"), "month_f": F.col("month").cast("double")})
@@ -47,7 +54,7 @@ def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_video_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build and write the model features of complete clean videos."""
-    path = out or work_path(spark, "video", "prepared_videos")
+    path = out or job_output(spark, folder, "video", "prepared_videos")
     write_parquet(prepared_frame(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -60,7 +67,7 @@ def train_comment_regression(spark: SparkSession, folder: str, seed: int = 42) -
     """
     from pyspark.ml.functions import array_to_vector
 
-    path = work_path(spark, "video", "regression_input")
+    path = job_output(spark, folder, "video", "regression_input")
     write_parquet(prepared_frame(spark, folder).select("video_id", "comments", "features_normal"),
                   path)
     rows = (spark.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import NULL_MARK, read_csv, write_parquet
 from tablewright.sources.tables import SCHEMAS, Tables
 
@@ -32,7 +32,7 @@ def ingest_video_stats(spark: SparkSession, folder: str, out: str | None = None,
     Every row is kept as delivered. The catalog table is then queried with
     SQL for videos with more than ``min_likes`` likes, by views descending.
     """
-    path = out or work_path(spark, "video", "video_stats_raw")
+    path = out or job_output(spark, folder, "video", "video_stats_raw")
     write_parquet(Tables(spark, folder).video_stats, path)
     register_table(spark, table, path)
     if not table_listed(spark, table):
@@ -46,7 +46,7 @@ def ingest_video_stats(spark: SparkSession, folder: str, out: str | None = None,
 
 def ingest_video_comments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Copy the raw comments, unchanged, into a Parquet dataset and return the written rows."""
-    path = out or work_path(spark, "video", "video_comments_raw")
+    path = out or job_output(spark, folder, "video", "video_comments_raw")
     write_parquet(Tables(spark, folder).video_comments, path)
     return spark.read.schema(SCHEMAS["video_comments"]).parquet(path)
 

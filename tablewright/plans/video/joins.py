@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_skewed
 from tablewright.plans.video.cleaning import clean_comment_rows, complete_clean_frame, clean_frame
-from tablewright.session import work_path
+from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def engagement_join(spark: SparkSession, folder: str, out: str | None = None,
     comments = clean_comment_rows(raw).select("video_id", "likes_comment", "sentiment")
     joined = join_skewed(comments, videos, "video_id").select(
         "video_id", "title", "views", "likes", "likes_comment", "sentiment")
-    path = out or work_path(spark, "video", "engagement")
+    path = out or job_output(spark, folder, "video", "engagement")
     write_parquet(joined, path)
     return spark.read.parquet(path)
 

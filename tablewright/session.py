@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,3 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<checkpoint dir>/tablewright`` for job outputs."""
     return "/".join([ensure_checkpoint_dir(spark), "tablewright", *parts])
+
+
+def source_tag(folder: str) -> str:
+    """A short stable tag of an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_output(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Default output folder of a job reading ``folder``: ``<work>/<parts>/<source tag>``."""
+    return work_path(spark, *parts, source_tag(folder))

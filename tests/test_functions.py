@@ -1,7 +1,6 @@
 import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from tablewright.functions.dates import lenient_date, utc_date
 from tablewright.functions.hashing import in_holdout, seeded_md5

@@ -5,8 +5,6 @@ import os
 import random
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
 
 from tablewright.operators.changes import merge_changes
 from tablewright.sources.tables import SCHEMAS, table_path
