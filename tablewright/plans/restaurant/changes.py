@@ -8,6 +8,7 @@ the old version are never disturbed and a rerun is harmless.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -19,9 +20,11 @@ from tablewright.operators.windows import consecutive_index
 from tablewright.plans.restaurant.integrity import check_delete_restrict
 from tablewright.plans.restaurant.lookups import COMPLETED
 from tablewright.session import job_output
-from tablewright.sources.files import VersionedDataset, write_parquet_if_absent
+from tablewright.sources.files import VersionedDataset, write_parquet, write_parquet_if_absent
 from tablewright.sources.tables import ORDER_COLUMNS, Tables
 
+log = logging.getLogger(__name__)
+
 # The change that wins per order: latest time, then the larger update id.
 CHANGE_ORDER = ["changed_at", "update_id"]
 
@@ -61,17 +64,22 @@ def cancel_orders(spark: SparkSession, folder: str,
 
 
 def delete_staff_restricted(spark: SparkSession, folder: str,
-                            tax_ids: Iterable[str] | None = None) -> DataFrame:
+                            tax_ids: Iterable[str] | None = None,
+                            blocked_report: str | None = None) -> DataFrame:
     """Staff rows left after deleting those with ``tax_ids`` that no order refers to.
 
-    Referenced rows stay; ``check_delete_restrict`` reports them. Without
-    ``tax_ids`` every staff row is a candidate, which removes all staff
-    members that no order refers to.
+    Referenced rows stay and are reported: the ``check_delete_restrict`` rows
+    are written to ``blocked_report`` (a review table) and their number is
+    logged. Without ``tax_ids`` every staff row is a candidate, which removes
+    all staff members that no order refers to.
     """
     t = Tables(spark, folder)
     staff = t.staff
     chosen = staff if tax_ids is None else staff.filter(F.col("tax_id").isin(list(tax_ids)))
-    blocked = check_delete_restrict(spark, folder, tax_ids).select("staff_id")
+    path = blocked_report or job_output(spark, folder, "restaurant", "blocked_staff_deletes")
+    write_parquet(check_delete_restrict(spark, folder, tax_ids), path)
+    blocked = spark.read.parquet(path).select("staff_id")
+    log.info("staff deletion blocked for %d rows still referenced by orders", blocked.count())
     deletable = chosen.select("staff_id").join(blocked, "staff_id", "left_anti")
     return staff.join(deletable, "staff_id", "left_anti").select(*staff.columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import constraints as C
+from tablewright.sources.catalog import register_table
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 from tablewright.session import job_output
@@ -175,12 +176,14 @@ def write_validated_tables(spark: SparkSession, folder: str, target: str,
     return report
 
 
-def restaurant_integrity_report(spark: SparkSession, folder: str,
-                                out: str | None = None) -> DataFrame:
+def restaurant_integrity_report(spark: SparkSession, folder: str, out: str | None = None,
+                                table: str = "restaurant_integrity_review") -> DataFrame:
     """Write the violation list as a review table and return it from the written copy.
 
+    The list is registered in the catalog as ``table``;
     ``write_validated_tables`` uses the same list to refuse a write.
     """
     path = out or job_output(spark, folder, "restaurant", "integrity_review")
     write_parquet(integrity_violations(spark, folder), path)
+    register_table(spark, table, path)
     return spark.read.parquet(path)

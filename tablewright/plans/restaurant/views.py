@@ -94,9 +94,13 @@ def product_ingredient_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each menu product's ingredient text, with the number of detail rows found.
 
     ``ingredients`` is set only when exactly one detail row matches; zero or
-    several matches leave it NULL and show in ``matches``.
+    several matches leave it NULL and show in ``matches``. The same lookup
+    is registered as the SQL function ``product_ingredients_of(product_id)``,
+    which raises an error when a product has several detail rows.
     """
     t = Tables(spark, folder)
+    t.menu_details.createOrReplaceTempView("src_menu_details")
+    register_ingredient_function(spark, "src_menu_details")
     per_product = (t.menu_details.filter(F.col("product_id").isNotNull())
                    .groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("matches"),

@@ -9,6 +9,8 @@ sentiment as an integer code.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 CLEAN_VIDEO_COLUMNS = ["video_id", "title", "published_at", "keyword", "likes", "comments",
                        "views", "interaction", "year"]
 COMMENT_CONTENT = ["video_id", "comment", "likes", "sentiment", "commented_at"]
@@ -60,11 +64,15 @@ def complete_clean_frame(spark: SparkSession, folder: str) -> DataFrame:
 def clean_videos(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the raw video statistics and write them as a Parquet dataset.
 
-    Returns the written rows; the same input always gives the same dataset.
+    The missing-value counts of the written rows (``video_null_profile``) are
+    written beside it as ``<out>_null_profile``. Returns the written rows;
+    the same input always gives the same dataset.
     """
     path = out or job_output(spark, folder, "video", "clean_videos")
     write_parquet(clean_frame(spark, folder), path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    write_parquet(null_profile(written).coalesce(1), f"{path}_null_profile")
+    return written
 
 
 def commented_videos(videos: DataFrame, comments: DataFrame) -> DataFrame:
@@ -96,9 +104,11 @@ def video_row_validation(spark: SparkSession, folder: str, out: str | None = Non
 
     ``no_id``: no video id; ``repeated_id``: an earlier export row has the
     same id; ``bad_date``: the publication text is missing or not a date.
-    The quarantine is written next to the clean output.
+    The quarantine (the raw rows with their reason) is written next to the
+    clean output; the result lists ``row_index, video_id, reason``.
     """
     stats = Tables(spark, folder).video_stats
+    raw_columns = stats.columns
     stats = stats.withColumn("_first", F.min("row_index").over(Window.partitionBy("video_id")))
     first_row = F.col("_first")
     reasons = F.array(
@@ -106,25 +116,42 @@ def video_row_validation(spark: SparkSession, folder: str, out: str | None = Non
         F.when(F.col("video_id").isNotNull() & (F.col("row_index") > first_row),
                F.lit("repeated_id")),
         F.when(lenient_date("published_at").isNull(), F.lit("bad_date")))
-    flagged = stats.select("row_index", "video_id",
+    flagged = stats.select(*raw_columns,
                            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
     path = out or job_output(spark, folder, "video", "quarantine")
     write_parquet(flagged, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("row_index", "video_id", "reason")
+
 
+def dedupe_video_comments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Comments without repeats: rows equal in every content column collapse to the earliest.
 
-def dedupe_video_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Comments without repeats: rows equal in every content column collapse to the earliest."""
+    The kept rows are written as a Parquet dataset; the numbers of rows
+    read, kept and removed are written beside it (``<out>_report``) and
+    logged. Counting the written copies reads only file footers.
+    """
+    path = out or job_output(spark, folder, "video", "deduped_comments")
     comments = Tables(spark, folder).video_comments
-    return drop_repeats(comments, COMMENT_CONTENT, "row_index")
+    write_parquet(drop_repeats(comments, COMMENT_CONTENT, "row_index"), path)
+    kept = spark.read.parquet(path)
+    report = dedupe_counts(comments, kept)
+    write_parquet(report.coalesce(1), f"{path}_report")
+    removed = spark.read.parquet(f"{path}_report").first()["rows_removed"]
+    log.info("removed %d repeated comment rows", removed)
+    return kept
+
+
+def dedupe_counts(comments: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row: rows read, rows kept and rows removed."""
+    read = comments.agg(F.count(F.lit(1))).scalar()
+    return kept.agg(read.alias("rows_read"), F.count(F.lit(1)).alias("rows_kept")).withColumn(
+        "rows_removed", F.col("rows_read") - F.col("rows_kept"))
 
 
 def dedupe_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, kept and removed by ``dedupe_video_comments``, as one row."""
-    read = Tables(spark, folder).video_comments.agg(F.count(F.lit(1))).scalar()
-    kept = dedupe_video_comments(spark, folder)
-    return kept.agg(read.alias("rows_read"), F.count(F.lit(1)).alias("rows_kept")).withColumn(
-        "rows_removed", F.col("rows_read") - F.col("rows_kept"))
+    comments = Tables(spark, folder).video_comments
+    return dedupe_counts(comments, drop_repeats(comments, COMMENT_CONTENT, "row_index"))
 
 
 def video_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

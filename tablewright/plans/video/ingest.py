@@ -6,25 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import job_output
+from tablewright.sources.catalog import register_table, table_listed
 from tablewright.sources.files import NULL_MARK, read_csv, write_parquet
 from tablewright.sources.tables import SCHEMAS, Tables
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point catalog table ``name`` at the Parquet dataset in ``path``, replacing it.
-
-    The table is external: dropping or replacing the entry never touches the
-    files, and a new session can register the same files again.
-    """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-
-
-def table_listed(spark: SparkSession, name: str) -> bool:
-    """True when the session catalog lists table ``name``."""
-    return any(t.name == name for t in spark.catalog.listTables())
-
-
 def ingest_video_stats(spark: SparkSession, folder: str, out: str | None = None,
                        table: str = "video_stats_raw", min_likes: float = 1_000_000) -> DataFrame:
     """Load raw video statistics into a Parquet dataset and a catalog table.

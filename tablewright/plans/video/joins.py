@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Pairs of prepared videos and their cleaned comments, over two named views.
 VIDEO_COMMENT_PAIRS_SQL = """
 SELECT v.title, v.views, v.likes, c.likes_comment, c.sentiment
@@ -58,15 +62,23 @@ def register_pair_views(spark: SparkSession, folder: str, partitions: int | None
 
 
 def video_comment_pairs(spark: SparkSession, folder: str, partitions: int | None = None,
-                        narrow_to: int | None = None) -> DataFrame:
+                        narrow_to: int | None = None, out: str | None = None) -> DataFrame:
     """Every prepared video paired with each of its clean comments, in SQL over views.
 
     ``partitions`` hash-partitions both inputs on the id first and
-    ``narrow_to`` coalesces the result; neither changes the rows.
+    ``narrow_to`` coalesces the result; neither changes the rows. The pairs
+    are written to ``out`` and their number, read from the written files'
+    footers, is logged.
     """
     videos, comments = register_pair_views(spark, folder, partitions)
     pairs = spark.sql(VIDEO_COMMENT_PAIRS_SQL.format(videos=videos, comments=comments))
-    return pairs.coalesce(narrow_to) if narrow_to else pairs
+    if narrow_to:
+        pairs = pairs.coalesce(narrow_to)
+    path = out or job_output(spark, folder, "video", "video_comment_pairs")
+    write_parquet(pairs, path)
+    written = spark.read.parquet(path)
+    log.info("video-comment pairs: %d", pair_count(written))
+    return written
 
 
 def pair_count(pairs: DataFrame) -> int:

@@ -44,9 +44,26 @@ def test_row_validation_reasons(spark, sf001, scratch):
     assert raw.count() - no_id - repeated == kept
 
 
-def test_dedupe_report_adds_up(spark, sf001):
+def test_dedupe_report_adds_up(spark, sf001, scratch):
     report = cleaning.dedupe_report(spark, sf001).first()
     assert report.rows_read - report.rows_kept == report.rows_removed > 0
+    kept = cleaning.dedupe_video_comments(spark, sf001, out=scratch + "/d")
+    assert kept.count() == report.rows_kept
+    written = spark.read.parquet(scratch + "/d_report").first()
+    assert tuple(written) == tuple(report)
+
+
+def test_clean_videos_writes_null_profile(spark, sf001, scratch):
+    clean = cleaning.clean_videos(spark, sf001, out=scratch + "/c")
+    profile = spark.read.parquet(scratch + "/c_null_profile").first().asDict()
+    assert profile["likes"] == 0 and profile["video_id"] == 0
+    assert profile["published_at"] == clean.filter("published_at IS NULL").count()
+
+
+def test_quarantine_keeps_raw_rows(spark, sf001, scratch):
+    cleaning.video_row_validation(spark, sf001, out=scratch + "/q")
+    raw = spark.read.parquet(scratch + "/q")
+    assert raw.columns == [*Tables(spark, sf001).video_stats.columns, "reason"]
 
 
 def test_ingest_registers_catalog_table(spark, sf0001, scratch):
@@ -62,9 +79,10 @@ def test_ingest_registers_catalog_table(spark, sf0001, scratch):
 
 
 @pytest.mark.parametrize("partitions,narrow", [(200, None), (None, 4), (200, 4)])
-def test_pairs_do_not_depend_on_partitioning(spark, sf0001, partitions, narrow):
-    plain = joins.video_comment_pairs(spark, sf0001)
-    other = joins.video_comment_pairs(spark, sf0001, partitions=partitions, narrow_to=narrow)
+def test_pairs_do_not_depend_on_partitioning(spark, sf0001, scratch, partitions, narrow):
+    plain = joins.video_comment_pairs(spark, sf0001, out=scratch + "/plain")
+    other = joins.video_comment_pairs(spark, sf0001, partitions=partitions, narrow_to=narrow,
+                                      out=scratch + "/other")
     assert same_rows(plain, other)
     if narrow:
         assert other.rdd.getNumPartitions() <= narrow
