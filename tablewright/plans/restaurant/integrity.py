@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import folded
 from tablewright.operators import constraints as C
 from tablewright.sources.catalog import register_table
 from tablewright.sources.files import write_parquet
@@ -119,17 +120,80 @@ def check_delete_restrict(spark: SparkSession, folder: str,
     return C.referenced_rows(chosen, "staff_id", t.restaurant_orders, "staff_id", "n_orders")
 
 
+def _key_and_unique_violations(df: DataFrame, table: str, id_col: str) -> list[DataFrame]:
+    """Primary-key and unique-column violations of one table from a single aggregation.
+
+    Every row contributes its key (compared exactly) and each unique value
+    (compared ignoring case and accents); one grouped count over
+    ``(column, value)`` then serves all of the table's checks.
+    """
+    entries = [F.struct(F.lit(id_col).alias("column_name"),
+                        F.col(id_col).cast("string").alias("exact"),
+                        F.lit(None).cast("string").alias("value"))]
+    for c in UNIQUE.get(table, []):
+        entries.append(F.struct(F.lit(c).alias("column_name"),
+                                F.lit(None).cast("string").alias("exact"),
+                                F.col(c).cast("string").alias("value")))
+    exploded = (df.select(F.col(id_col).cast("bigint").alias("row_id"),
+                          F.explode(F.array(*entries)).alias("e"))
+                .select("row_id", "e.column_name", "e.exact", "e.value",
+                        folded(F.col("e.value")).alias("_k")))
+    counted = exploded.groupBy("column_name", "exact", "_k").agg(F.count(F.lit(1)).alias("n"))
+    keys = (counted.filter((F.col("column_name") == id_col)
+                           & (F.col("exact").isNull() | (F.col("n") > 1)))
+            .select(F.lit("primary_key").alias("rule"), F.lit(table).alias("table_name"),
+                    "column_name", F.lit(None).cast("bigint").alias("row_id"),
+                    F.col("exact").alias("value")))
+    if not UNIQUE.get(table):
+        return [keys]
+    repeated = counted.filter((F.col("column_name") != id_col) & F.col("_k").isNotNull()
+                              & (F.col("n") > 1)).select("column_name", "_k")
+    unique = (exploded.filter((F.col("column_name") != id_col) & F.col("_k").isNotNull())
+              .join(repeated, ["column_name", "_k"], "left_semi")
+              .select(F.lit("unique").alias("rule"), F.lit(table).alias("table_name"),
+                      "column_name", "row_id", "value"))
+    return [keys, unique]
+
+
+def _reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """All reference checks as one anti join, scanning each child table once.
+
+    Child rows are exploded into ``(table, column, row_id, value)`` and
+    matched against the union of parent keys tagged with the same
+    ``(table, column)``.
+    """
+    children, parents = [], []
+    for child in sorted({c for c, _, _ in REFERENCES}):
+        refs = [(fk, parent) for c, fk, parent in REFERENCES if c == child]
+        entries = F.array(*[F.struct(F.lit(fk).alias("column_name"), F.col(fk).alias("ref"))
+                            for fk, _ in refs])
+        children.append(tables[child].select(
+            F.lit(child).alias("table_name"),
+            F.col(PRIMARY_KEYS[child]).cast("bigint").alias("row_id"),
+            F.explode(entries).alias("e"))
+            .select("table_name", "e.column_name", "row_id", "e.ref")
+            .filter(F.col("ref").isNotNull()))
+        for fk, parent in refs:
+            parents.append(tables[parent].select(
+                F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
+                F.col(PRIMARY_KEYS[parent]).alias("ref")).filter(F.col("ref").isNotNull()))
+    orphans = C.union_all(children).join(C.union_all(parents).distinct(),
+                                         ["table_name", "column_name", "ref"], "left_anti")
+    return orphans.select(F.lit("foreign_key").alias("rule"), "table_name", "column_name",
+                          "row_id", F.col("ref").cast("string").alias("value"))
+
+
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation of every rule as one list: ``rule, table_name, column_name, row_id, value``.
 
-    Row-local rules of a table (required values, lengths, amounts) share one
-    scan of it.
+    Per table, the row-local rules (required values, lengths, amounts) share
+    one scan and the key and unique checks share one aggregation; all
+    references are checked by a single anti join.
     """
     tables = _tables(spark, folder)
-    keys = C.union_all(C.primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS.items())
-    parts = [keys.select(F.lit("primary_key").alias("rule"), "table_name", "column_name",
-                         F.lit(None).cast("bigint").alias("row_id"), "value")]
+    parts = []
     for table, id_col in PRIMARY_KEYS.items():
+        parts += _key_and_unique_violations(tables[table], table, id_col)
         rules = [(r, "not_null") for r in C.not_null_rules(REQUIRED.get(table, []))]
         rules += [(r, "type_bounds") for r in _bound_rules(table)]
         if not rules:
@@ -144,14 +208,7 @@ def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
             F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
             .select("h.rule", F.lit(table).alias("table_name"), "h.column_name", "row_id",
                     "h.value"))
-    for table, cols in UNIQUE.items():
-        for c in cols:
-            parts.append(C.unique_violations(tables[table], table, PRIMARY_KEYS[table], c)
-                         .select(F.lit("unique").alias("rule"), *C.VIOLATION_COLUMNS))
-    for child, fk, parent in REFERENCES:
-        parts.append(C.foreign_key_violations(tables[child], child, PRIMARY_KEYS[child], fk,
-                                              tables[parent], PRIMARY_KEYS[parent])
-                     .select(F.lit("foreign_key").alias("rule"), *C.VIOLATION_COLUMNS))
+    parts.append(_reference_violations(tables))
     return C.union_all(parts)
 
 
