@@ -71,13 +71,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder: ``Tables(spark, f).diners``."""
+    """Access to the raw tables of one folder: ``Tables(spark, f).diners``.
+
+    Each table is opened once per instance (one file listing), however often
+    a job refers to it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.folder, name)
+        return self._opened[name]

@@ -46,5 +46,6 @@ def test_regression_matches_least_squares(spark, sf001, prepared):
     sse = ((y[test] - pred) ** 2).sum()
     sst = ((y[test] - y[test].mean()) ** 2).sum()
     assert result.train_rows == int((~test).sum()) and result.test_rows == int(test.sum())
+    assert result.train_rows + result.test_rows == len(prepared)
     assert result.r2 == pytest.approx(1 - sse / sst, rel=1e-6, abs=1e-9)
     assert result.rmse == pytest.approx(np.sqrt(sse / test.sum()), rel=1e-6)

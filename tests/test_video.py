@@ -126,3 +126,19 @@ def test_approximations_within_bounds(spark, sf001):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_report_orderings(spark, sf001):
+    counts = [(r.n, r.keyword) for r in reports.keyword_counts(spark, sf001).collect()]
+    assert counts == sorted(counts, key=lambda x: (-x[0], x[1] is not None, x[1] or ""))
+    means = [r.mean_interaction for r in reports.keyword_mean_interaction(spark, sf001).collect()]
+    assert means == sorted(means, reverse=True)
+    years = [r.year for r in reports.videos_per_year(spark, sf001).collect()]
+    assert years[0] is None and years[1:] == sorted(years[1:])
+    months = [(r.year or 0, r.month or 0) for r in reports.videos_per_month(spark, sf001).collect()]
+    assert months == sorted(months)
+    peaks = [r.max_views for r in reports.keyword_views_int_stats(spark, sf001).collect()]
+    assert peaks == sorted(peaks, reverse=True)
+    spans = [r.last_published for r in reports.keyword_publication_span(spark, sf001).collect()]
+    present = [d for d in spans if d is not None]
+    assert present == sorted(present, reverse=True)
