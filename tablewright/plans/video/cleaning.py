@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import lenient_date
@@ -109,7 +109,12 @@ def video_row_validation(spark: SparkSession, folder: str, out: str | None = Non
     """
     stats = Tables(spark, folder).video_stats
     raw_columns = stats.columns
-    stats = stats.withColumn("_first", F.min("row_index").over(Window.partitionBy("video_id")))
+    # The first export row per id, aggregated on the map side and joined back
+    # with hot ids served from a broadcast, so a much re-scraped id is no
+    # bigger a task than any other.
+    firsts = (stats.filter(F.col("video_id").isNotNull()).groupBy("video_id")
+              .agg(F.min("row_index").alias("_first")))
+    stats = join_skewed(stats, firsts, "video_id", "left")
     first_row = F.col("_first")
     reasons = F.array(
         F.when(F.col("video_id").isNull(), F.lit("no_id")),
