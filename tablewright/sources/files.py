@@ -153,3 +153,10 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def delete_own_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created (staging data); never call it on inputs."""
+    fs, hadoop_path = _fs(spark, path)
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)

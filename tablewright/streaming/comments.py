@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
 from tablewright.session import work_path
-from tablewright.sources.files import VersionedDataset, read_parquet_stream
+from tablewright.sources.files import read_parquet_stream
 from tablewright.sources.tables import SCHEMAS, table_path
-from tablewright.streaming.merge import upsert_by_key, versioned_batch_writer
+from tablewright.streaming.merge import partition_merge_writer
 
 
 def _tag(path: str) -> str:
@@ -70,18 +70,21 @@ def comment_sentiment_stream(spark: SparkSession, folder: str, out: str | None =
     """Running comment counts per video, day and sentiment; late rows are still counted.
 
     The aggregation runs in update mode with no watermark, so a late comment
-    revises its day's counts; each micro-batch's revised rows are merged
-    into a versioned table by key.
+    revises its day's counts. Each micro-batch's revised rows are merged into
+    a result table partitioned by month, rewriting only the months it touched.
     """
     stream, source = comment_stream(spark, folder)
-    default_out, default_cp = stream_dirs(spark, "comment_sentiment", source)
+    default_out, default_cp = stream_dirs(spark, "comment_sentiment_by_month", source)
     out, checkpoint = out or default_out, checkpoint or default_cp
-    writer = versioned_batch_writer(spark, out, upsert_by_key(["video_id", "day"]))
-    query = (sentiment_counts(stream).writeStream.outputMode("update")
+    writer = partition_merge_writer(spark, out, ["video_id", "day"], "month")
+    counts = sentiment_counts(stream).withColumn("month", F.trunc("day", "month"))
+    query = (counts.writeStream.outputMode("update")
              .foreachBatch(writer).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return VersionedDataset(spark, out).read()
+    result = spark.read.parquet(out)
+    return result.select("video_id", F.col("day").cast("date").alias("day"), "n", "negative",
+                         "neutral", "positive")
 
 
 def hourly_volume(comments: DataFrame, delay: str) -> DataFrame:

@@ -59,3 +59,35 @@ def upsert_by_key(keys: list[str]) -> Merge:
 def replace_all(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge for complete-mode results: the batch is the whole new table."""
     return batch
+
+
+def partition_merge_writer(spark: SparkSession, path: str, keys: list[str], partition: str):
+    """A ``foreachBatch`` function upserting batch rows into a dataset partitioned by ``partition``.
+
+    Only the partitions the batch touches are read and rewritten (dynamic
+    partition overwrite), so the cost of a batch follows its size, not the
+    size of the table. The batch rows must carry complete values for their
+    keys (as update-mode aggregates do), which makes a replayed batch give
+    the same table. The merged partitions are staged first, because Spark
+    will not overwrite a path that the same job reads.
+    """
+    from pyspark.sql import functions as F
+
+    from tablewright.sources.files import delete_own_path, path_exists
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{path}_staging/batch_{batch_id}"
+        batch.write.mode("overwrite").parquet(f"{staged}/batch")
+        rows = batch.sparkSession.read.parquet(f"{staged}/batch")
+        merged = rows
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            touched = [r[0] for r in rows.select(partition).distinct().collect()]
+            current = batch.sparkSession.read.parquet(path).filter(F.col(partition).isin(touched))
+            kept = current.join(rows.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(rows.select(*current.columns))
+        merged.write.mode("overwrite").parquet(f"{staged}/merged")
+        (batch.sparkSession.read.parquet(f"{staged}/merged").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+        delete_own_path(spark, staged)
+
+    return write_batch
