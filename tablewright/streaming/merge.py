@@ -73,14 +73,16 @@ def partition_merge_writer(spark: SparkSession, path: str, keys: list[str], part
     """
     from pyspark.sql import functions as F
 
-    from tablewright.sources.files import delete_own_path, path_exists
+    from tablewright.sources.files import delete_own_path, list_children
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = f"{path}_staging/batch_{batch_id}"
         batch.write.mode("overwrite").parquet(f"{staged}/batch")
         rows = batch.sparkSession.read.parquet(f"{staged}/batch")
         merged = rows
-        if path_exists(spark, f"{path}/_SUCCESS"):
+        # A dynamic partition overwrite leaves no marker at the root, so
+        # existing data is recognised by its partition folders.
+        if any(n.startswith(f"{partition}=") for n in list_children(spark, path)):
             touched = [r[0] for r in rows.select(partition).distinct().collect()]
             current = batch.sparkSession.read.parquet(path).filter(F.col(partition).isin(touched))
             kept = current.join(rows.select(*keys), keys, "left_anti")
