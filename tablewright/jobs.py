@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "order_totals": r_views.order_totals,
     "order_vs_mean": r_views.order_vs_mean,
     "product_ingredient_lookup": r_views.product_ingredient_lookup,
+    "order_verdict_by_function": r_views.order_verdict_by_function,
     "apply_order_updates": r_changes.apply_order_updates,
     "update_staff_by_tax_id": r_changes.update_staff_by_tax_id,
     "complete_orders_before_date": r_changes.complete_orders_before_date,
@@ -112,6 +113,7 @@ JOBS: dict[str, Job] = {
     "train_comment_regression": v_features.train_comment_regression,
     "engagement_join": v_joins.engagement_join,
     "video_comment_pairs": v_joins.video_comment_pairs,
+    "video_comment_pairs_copartitioned": v_joins.video_comment_pairs_copartitioned,
     "trending_title_join": v_joins.trending_title_join,
     "comment_ingest_stream": stream_comments.comment_ingest_stream,
     "comment_sentiment_stream": stream_comments.comment_sentiment_stream,

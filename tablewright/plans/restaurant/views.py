@@ -142,3 +142,16 @@ def register_order_verdict_function(spark: SparkSession, summary_view: str = SUM
           ELSE '{AT_MEAN}' END
     """)
     return name
+
+
+def order_verdict_by_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's verdict from the SQL function ``order_verdict(order_id)``.
+
+    The function holds two scalar subqueries over the summary view; Spark
+    turns the per-row lookup into a join with the summary and the mean into
+    a single aggregate, so calling it for every order stays one pass.
+    """
+    names = register_inputs(spark, folder)
+    spark.sql(SUMMARY_WITH_TOTAL_SQL.format(view=SUMMARY_VIEW, **names))
+    fn = register_order_verdict_function(spark, SUMMARY_VIEW)
+    return spark.sql(f"SELECT order_id, {fn}(order_id) AS verdict FROM {names['orders']}")

@@ -81,6 +81,14 @@ def video_comment_pairs(spark: SparkSession, folder: str, partitions: int | None
     return written
 
 
+def video_comment_pairs_copartitioned(spark: SparkSession, folder: str,
+                                      partitions: int = 200, narrow_to: int = 4) -> DataFrame:
+    """The pairing join with both inputs hash-partitioned on the id and the result
+    narrowed to a few partitions; it returns the same rows as the plain join."""
+    return video_comment_pairs(spark, folder, partitions=partitions, narrow_to=narrow_to,
+                               out=job_output(spark, folder, "video", "video_comment_pairs_copart"))
+
+
 def pair_count(pairs: DataFrame) -> int:
     """Number of pairs (reported by the pairing job)."""
     return pairs.count()
