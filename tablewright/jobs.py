@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "product_sales_ranking": r_reports.product_sales_ranking,
     "monthly_order_report": r_reports.monthly_order_report,
     "staff_sales_summary": r_reports.staff_sales_summary,
+    "menu_price_drift": r_reports.menu_price_drift,
     "shop_price_histogram": s_dashboard.shop_price_histogram,
     "shop_price_rating_points": s_dashboard.shop_price_rating_points,
     "shop_correlation_matrix": s_dashboard.shop_correlation_matrix,
@@ -108,6 +109,7 @@ JOBS: dict[str, Job] = {
     "approx_keyword_view_quantiles": v_reports.approx_keyword_view_quantiles,
     "approx_distinct_videos_per_day": v_reports.approx_distinct_videos_per_day,
     "channel_trending_summary": v_reports.channel_trending_summary,
+    "trending_top_videos_per_day": v_reports.trending_top_videos_per_day,
     "keyword_index_map": v_features.keyword_index_map,
     "prepare_video_features": v_features.prepare_video_features,
     "train_comment_regression": v_features.train_comment_regression,

@@ -147,3 +147,24 @@ def staff_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
             .select("staff_id", "name", "role",
                     F.coalesce("n_orders", F.lit(0).cast("bigint")).alias("n_orders"),
                     F.coalesce("value", _zero_money()).alias("value")))
+
+
+def menu_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per menu product with orders: how many orders were stored at another price
+    than the current menu price, and the lowest and highest stored price.
+
+    Order values elsewhere use the current menu price; this shows how far the
+    prices stored on orders have drifted from it. Orders without a product or
+    a stored price, or naming a product not on the menu, are not counted; a
+    product without a current price counts every order as drifted.
+    """
+    t = Tables(spark, folder)
+    orders = t.restaurant_orders.filter(F.col("product_id").isNotNull()
+                                        & F.col("price").isNotNull())
+    menu = t.menu_products.select("product_id", F.col("price").alias("menu_price"))
+    return (orders.join(menu, "product_id").groupBy("product_id", "menu_price")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(~F.col("price").eqNullSafe(F.col("menu_price")))
+                 .alias("drifted_orders"),
+                 F.min("price").alias("min_stored_price"),
+                 F.max("price").alias("max_stored_price")))

@@ -8,7 +8,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
@@ -166,3 +166,21 @@ def channel_trending_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max("views").alias("max_views"),
         F.min("trending_date").alias("first_day"),
         F.max("trending_date").alias("last_day"))
+
+
+def trending_top_videos_per_day(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` trending rows with the most views on each trending day.
+
+    Ties are broken by video id, then title, then channel; ``position`` runs
+    1..k. The ``row_number() <= k`` filter lets Spark keep only ``k`` rows
+    per day on each task before the shuffle, so even a day holding most of
+    the list moves just ``k`` rows per task.
+    """
+    trending = Tables(spark, folder).trending_videos.select(
+        "trending_date", "trend_video_id", "title", "channel_title", "views")
+    order = Window.partitionBy("trending_date").orderBy(
+        F.col("views").desc_nulls_last(), "trend_video_id", "title", "channel_title")
+    return (trending.withColumn("position", F.row_number().over(order))
+            .filter(F.col("position") <= k)
+            .select("trending_date", "position", "trend_video_id", "title", "channel_title",
+                    "views"))

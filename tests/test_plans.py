@@ -55,3 +55,16 @@ def test_no_python_in_plan(spark, sf0001, name):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                    "PythonUDF"):
         assert marker not in text, f"{name} runs Python per row: {marker}"
+
+
+def test_top_rows_per_day_limited_before_shuffle(spark, sf0001):
+    from tablewright.plans.video.reports import trending_top_videos_per_day
+    text = plan_text(trending_top_videos_per_day(spark, sf0001))
+    before_shuffle = text.split("Exchange")[1] if "Exchange" in text else ""
+    assert "WindowGroupLimit" in before_shuffle
+
+
+def test_hot_keys_reach_the_scan(spark, sf001):
+    from tablewright.plans.video.cleaning import clean_comment_frame
+    text = plan_text(clean_comment_frame(spark, sf001))
+    assert "In(video_id," in text and "BroadcastExchange" in text
