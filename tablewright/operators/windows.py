@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 _PART = "_part"
 
+# Partition ids are part of the answer here, so they must be the same in
+# every branch that reads the spread rows: ``repartitionByRange(n)`` asks for
+# exactly n partitions, which adaptive execution never coalesces, and both
+# branches read one reused shuffle whose range bounds were fixed once (a
+# task recomputed after a lost executor uses the same bounds).
+
 
 def _spread(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
