@@ -28,32 +28,39 @@ def complete_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shop_price_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+    """Price distribution of complete products in ``bins`` equal-width bins, empty bins included."""
     return S.equal_width_histogram(complete_products(spark, folder), "price", bins)
 
 
 def shop_price_rating_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter data of price against rating: the number of products at each distinct point."""
     return S.point_counts(complete_products(spark, folder), "price", "rating")
 
 
 def shop_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of rating, review count, discount, price and sales code (25 cells)."""
     return S.correlation_matrix(complete_products(spark, folder), MEASURES)
 
 
 def top_brands_by_rating(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` brands (exact text) with the highest mean rating, ties by brand."""
     return S.top_groups_by_mean(complete_products(spark, folder), "brand", "rating", k,
                                 "mean_rating")
 
 
 def season_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Products per season label (exact text) and their share of all complete products."""
     return S.value_shares(complete_products(spark, folder), "season")
 
 
 def shop_sample(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A reproducible sample of ``n`` complete products, chosen by a seeded hash of the id."""
     return S.hash_sample(complete_products(spark, folder), "product_id", n, seed).select(
         *SHOP_COLUMNS)
 
 
 def shop_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of review count on sales code over the reproducible sample."""
     return S.least_squares_line(shop_sample(spark, folder), "sales_code", "review_count")
 
 
