@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.restaurant.joins import line_value, star
 from tablewright.plans.restaurant.lookups import ABOVE_MEAN, BELOW_MEAN
+from tablewright.session import job_output
+from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
 AT_MEAN = "Na média"
@@ -73,15 +75,19 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return order_summary(Tables(spark, folder)).select("order_id", "diner_name", "order_total")
 
 
-def order_vs_mean(spark: SparkSession, folder: str) -> DataFrame:
+def order_vs_mean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Label every order's total as above, below or at the mean order total.
 
-    The mean (rounded to cents) is a scalar subquery: Spark computes it once
-    and hands the single value to every task, with no join. Orders missing
-    from the summary, or with no total, are reported at the mean.
+    The summary's totals (two narrow columns) are written once to the work
+    folder, so the four-way join runs once and feeds both the mean and the
+    per-order labels. The mean (rounded to cents) is a scalar subquery over
+    that copy: one small aggregate whose value every task receives, with no
+    join. Orders missing from the summary, or with no total, are at the mean.
     """
     t = Tables(spark, folder)
-    totals = order_summary(t).select("order_id", "order_total")
+    path = out or job_output(spark, folder, "restaurant", "order_totals")
+    write_parquet(order_summary(t).select("order_id", "order_total"), path)
+    totals = spark.read.parquet(path)
     mean = totals.agg(F.round(F.avg("order_total"), 2)).scalar()
     verdict = (F.when(F.col("order_total") > mean, F.lit(ABOVE_MEAN))
                .when(F.col("order_total") < mean, F.lit(BELOW_MEAN))
