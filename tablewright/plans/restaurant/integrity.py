@@ -89,12 +89,20 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
         for child, fk, parent in REFERENCES)
 
 
-def _bound_rules(table: str) -> list[C.RowRule]:
-    rules = C.length_rules(LENGTHS.get(table, {}))
-    rules += [C.decimal_fit_rule(c, 10, 2) for c in AMOUNTS.get(table, [])]
+def row_rule_predicates(table: str) -> list[tuple[str, str, str]]:
+    """The row-local rules of ``table`` as ``(rule, column, SQL predicate that marks a violation)``."""
+    rules = [("not_null", c, f"`{c}` IS NULL") for c in REQUIRED.get(table, [])]
+    rules += [("type_bounds", c, f"char_length(`{c}`) > {n}")
+              for c, n in LENGTHS.get(table, {}).items()]
+    rules += [("type_bounds", c, f"abs(`{c}`) >= 100000000") for c in AMOUNTS.get(table, [])]
     return rules
 
 
+def _bound_rules(table: str) -> list[C.RowRule]:
+    return [C.RowRule(c, F.expr(pred)) for rule, c, pred in row_rule_predicates(table)
+            if rule == "type_bounds"]
+
+
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Text longer than declared and amounts too large for decimal(10,2)."""
     tables = _tables(spark, folder)
@@ -125,33 +133,28 @@ def _key_and_unique_violations(df: DataFrame, table: str, id_col: str) -> list[D
 
     Every row contributes its key (compared exactly) and each unique value
     (compared ignoring case and accents); one grouped count over
-    ``(column, value)`` then serves all of the table's checks.
+    ``(column, value)`` then serves all of the table's checks. Expressions
+    are written as SQL text so each step is a single call into the JVM.
     """
-    entries = [F.struct(F.lit(id_col).alias("column_name"),
-                        F.col(id_col).cast("string").alias("exact"),
-                        F.lit(None).cast("string").alias("value"))]
-    for c in UNIQUE.get(table, []):
-        entries.append(F.struct(F.lit(c).alias("column_name"),
-                                F.lit(None).cast("string").alias("exact"),
-                                F.col(c).cast("string").alias("value")))
-    exploded = (df.select(F.col(id_col).cast("bigint").alias("row_id"),
-                          F.explode(F.array(*entries)).alias("e"))
-                .select("row_id", "e.column_name", "e.exact", "e.value",
-                        folded(F.col("e.value")).alias("_k")))
-    counted = exploded.groupBy("column_name", "exact", "_k").agg(F.count(F.lit(1)).alias("n"))
-    keys = (counted.filter((F.col("column_name") == id_col)
-                           & (F.col("exact").isNull() | (F.col("n") > 1)))
-            .select(F.lit("primary_key").alias("rule"), F.lit(table).alias("table_name"),
-                    "column_name", F.lit(None).cast("bigint").alias("row_id"),
-                    F.col("exact").alias("value")))
+    entries = [f"named_struct('column_name', '{id_col}', 'exact', CAST(`{id_col}` AS STRING), "
+               "'value', CAST(NULL AS STRING))"]
+    entries += [f"named_struct('column_name', '{c}', 'exact', CAST(NULL AS STRING), "
+                f"'value', CAST(`{c}` AS STRING))" for c in UNIQUE.get(table, [])]
+    exploded = (df.selectExpr(f"CAST(`{id_col}` AS BIGINT) AS row_id",
+                              f"explode(array({', '.join(entries)})) AS e")
+                .selectExpr("row_id", "e.column_name", "e.exact", "e.value",
+                            "collate(e.value, 'UNICODE_CI_AI') AS _k"))
+    counted = exploded.groupBy("column_name", "exact", "_k").count()
+    keys = (counted.where(f"column_name = '{id_col}' AND (exact IS NULL OR count > 1)")
+            .selectExpr("'primary_key' AS rule", f"'{table}' AS table_name", "column_name",
+                        "CAST(NULL AS BIGINT) AS row_id", "exact AS value"))
     if not UNIQUE.get(table):
         return [keys]
-    repeated = counted.filter((F.col("column_name") != id_col) & F.col("_k").isNotNull()
-                              & (F.col("n") > 1)).select("column_name", "_k")
-    unique = (exploded.filter((F.col("column_name") != id_col) & F.col("_k").isNotNull())
-              .join(repeated, ["column_name", "_k"], "left_semi")
-              .select(F.lit("unique").alias("rule"), F.lit(table).alias("table_name"),
-                      "column_name", "row_id", "value"))
+    repeated = counted.where(f"column_name <> '{id_col}' AND _k IS NOT NULL AND count > 1")
+    unique = (exploded.where(f"column_name <> '{id_col}' AND _k IS NOT NULL")
+              .join(repeated.select("column_name", "_k"), ["column_name", "_k"], "left_semi")
+              .selectExpr("'unique' AS rule", f"'{table}' AS table_name", "column_name",
+                          "row_id", "value"))
     return [keys, unique]
 
 
@@ -165,22 +168,21 @@ def _reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
     children, parents = [], []
     for child in sorted({c for c, _, _ in REFERENCES}):
         refs = [(fk, parent) for c, fk, parent in REFERENCES if c == child]
-        entries = F.array(*[F.struct(F.lit(fk).alias("column_name"), F.col(fk).alias("ref"))
-                            for fk, _ in refs])
-        children.append(tables[child].select(
-            F.lit(child).alias("table_name"),
-            F.col(PRIMARY_KEYS[child]).cast("bigint").alias("row_id"),
-            F.explode(entries).alias("e"))
-            .select("table_name", "e.column_name", "row_id", "e.ref")
-            .filter(F.col("ref").isNotNull()))
+        entries = ", ".join(f"named_struct('column_name', '{fk}', 'ref', `{fk}`)"
+                            for fk, _ in refs)
+        children.append(tables[child].selectExpr(
+            f"'{child}' AS table_name", f"CAST(`{PRIMARY_KEYS[child]}` AS BIGINT) AS row_id",
+            f"explode(array({entries})) AS e")
+            .selectExpr("table_name", "e.column_name", "row_id", "e.ref")
+            .where("ref IS NOT NULL"))
         for fk, parent in refs:
-            parents.append(tables[parent].select(
-                F.lit(child).alias("table_name"), F.lit(fk).alias("column_name"),
-                F.col(PRIMARY_KEYS[parent]).alias("ref")).filter(F.col("ref").isNotNull()))
+            parents.append(tables[parent].selectExpr(
+                f"'{child}' AS table_name", f"'{fk}' AS column_name",
+                f"`{PRIMARY_KEYS[parent]}` AS ref").where("ref IS NOT NULL"))
     orphans = C.union_all(children).join(C.union_all(parents).distinct(),
                                          ["table_name", "column_name", "ref"], "left_anti")
-    return orphans.select(F.lit("foreign_key").alias("rule"), "table_name", "column_name",
-                          "row_id", F.col("ref").cast("string").alias("value"))
+    return orphans.selectExpr("'foreign_key' AS rule", "table_name", "column_name", "row_id",
+                              "CAST(ref AS STRING) AS value")
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,20 +196,18 @@ def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for table, id_col in PRIMARY_KEYS.items():
         parts += _key_and_unique_violations(tables[table], table, id_col)
-        rules = [(r, "not_null") for r in C.not_null_rules(REQUIRED.get(table, []))]
-        rules += [(r, "type_bounds") for r in _bound_rules(table)]
+        rules = row_rule_predicates(table)
         if not rules:
             continue
-        hits = F.array(*[
-            F.when(F.coalesce(r.broken, F.lit(False)),
-                   F.struct(F.lit(name).alias("rule"), F.lit(r.column).alias("column_name"),
-                            F.col(r.column).cast("string").alias("value")))
-            for r, name in rules])
-        parts.append(tables[table].select(
-            F.col(id_col).cast("bigint").alias("row_id"),
-            F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-            .select("h.rule", F.lit(table).alias("table_name"), "h.column_name", "row_id",
-                    "h.value"))
+        hits = ", ".join(
+            f"CASE WHEN coalesce({pred}, false) THEN named_struct('rule', '{rule}', "
+            f"'column_name', '{c}', 'value', CAST(`{c}` AS STRING)) END"
+            for rule, c, pred in rules)
+        parts.append(tables[table].selectExpr(
+            f"CAST(`{id_col}` AS BIGINT) AS row_id",
+            f"explode(filter(array({hits}), h -> h IS NOT NULL)) AS h")
+            .selectExpr("h.rule", f"'{table}' AS table_name", "h.column_name", "row_id",
+                        "h.value"))
     parts.append(_reference_violations(tables))
     return C.union_all(parts)
 
