@@ -48,24 +48,24 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
     All covariances and deviations come from one aggregation. A column with
     zero deviation gives NULL rather than an error; the diagonal is exactly 1
-    otherwise, and ``r(a, b) = r(b, a)``.
+    otherwise, and ``r(a, b) = r(b, a)``. Expressions are SQL text, so the
+    whole matrix is a handful of calls into the JVM.
     """
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    pairs = list(combinations(range(len(cols)), 2))
-    aggs += [F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double"))
-             .alias(f"cov_{i}_{j}") for i, j in pairs]
-    moments = df.agg(*aggs)
+    aggs = [f"stddev_samp(CAST(`{c}` AS DOUBLE)) AS sd_{i}" for i, c in enumerate(cols)]
+    aggs += [f"covar_samp(CAST(`{cols[i]}` AS DOUBLE), CAST(`{cols[j]}` AS DOUBLE)) AS cov_{i}_{j}"
+             for i, j in combinations(range(len(cols)), 2)]
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             if i == j:
-                r = F.when(F.col(f"sd_{i}") > 0, F.lit(1.0))
+                r = f"CASE WHEN sd_{i} > 0 THEN 1.0D END"
             else:
                 lo, hi = min(i, j), max(i, j)
-                r = F.try_divide(F.col(f"cov_{lo}_{hi}"),
-                                 F.nullif(F.col(f"sd_{lo}") * F.col(f"sd_{hi}"), F.lit(0.0)))
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.a", "c.b", "c.r")
+                r = f"try_divide(cov_{lo}_{hi}, nullif(sd_{lo} * sd_{hi}, 0.0D))"
+            cells.append(f"named_struct('a', '{a}', 'b', '{b}', 'r', CAST({r} AS DOUBLE))")
+    moments = df.selectExpr(*aggs)
+    return (moments.selectExpr(f"explode(array({', '.join(cells)})) AS c")
+            .selectExpr("c.a", "c.b", "c.r"))
 
 
 def top_groups_by_mean(df: DataFrame, key: str, value: str, k: int = 10,

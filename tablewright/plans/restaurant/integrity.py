@@ -68,9 +68,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in required columns."""
-    tables = _tables(spark, folder)
-    return C.union_all(C.not_null_violations(tables[t], t, PRIMARY_KEYS[t], cols)
-                       for t, cols in REQUIRED.items())
+    return _rule_check(spark, folder, "not_null")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,16 +96,32 @@ def row_rule_predicates(table: str) -> list[tuple[str, str, str]]:
     return rules
 
 
-def _bound_rules(table: str) -> list[C.RowRule]:
-    return [C.RowRule(c, F.expr(pred)) for rule, c, pred in row_rule_predicates(table)
-            if rule == "type_bounds"]
+def row_rule_violations(df: DataFrame, table: str, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows of ``table`` breaking any of ``rules`` in one scan:
+    ``rule, table_name, column_name, row_id, value``."""
+    hits = ", ".join(
+        f"CASE WHEN coalesce({pred}, false) THEN named_struct('rule', '{rule}', "
+        f"'column_name', '{c}', 'value', CAST(`{c}` AS STRING)) END"
+        for rule, c, pred in rules)
+    return (df.selectExpr(f"CAST(`{PRIMARY_KEYS[table]}` AS BIGINT) AS row_id",
+                          f"explode(filter(array({hits}), h -> h IS NOT NULL)) AS h")
+            .selectExpr("h.rule", f"'{table}' AS table_name", "h.column_name", "row_id",
+                        "h.value"))
+
+
+def _rule_check(spark: SparkSession, folder: str, rule: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    parts = []
+    for table in PRIMARY_KEYS:
+        rules = [r for r in row_rule_predicates(table) if r[0] == rule]
+        if rules:
+            parts.append(row_rule_violations(tables[table], table, rules))
+    return C.union_all(parts).select(*C.VIOLATION_COLUMNS)
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Text longer than declared and amounts too large for decimal(10,2)."""
-    tables = _tables(spark, folder)
-    return C.union_all(C.row_violations(tables[t], t, PRIMARY_KEYS[t], _bound_rules(t))
-                       for t in LENGTHS)
+    return _rule_check(spark, folder, "type_bounds")
 
 
 def _staff_selection(staff: DataFrame, tax_ids: Iterable[str] | None) -> DataFrame:
@@ -197,17 +211,8 @@ def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     for table, id_col in PRIMARY_KEYS.items():
         parts += _key_and_unique_violations(tables[table], table, id_col)
         rules = row_rule_predicates(table)
-        if not rules:
-            continue
-        hits = ", ".join(
-            f"CASE WHEN coalesce({pred}, false) THEN named_struct('rule', '{rule}', "
-            f"'column_name', '{c}', 'value', CAST(`{c}` AS STRING)) END"
-            for rule, c, pred in rules)
-        parts.append(tables[table].selectExpr(
-            f"CAST(`{id_col}` AS BIGINT) AS row_id",
-            f"explode(filter(array({hits}), h -> h IS NOT NULL)) AS h")
-            .selectExpr("h.rule", f"'{table}' AS table_name", "h.column_name", "row_id",
-                        "h.value"))
+        if rules:
+            parts.append(row_rule_violations(tables[table], table, rules))
     parts.append(_reference_violations(tables))
     return C.union_all(parts)
 
