@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Missing values of ``cols`` become 0."""
-    return df.fillna(0, subset=cols)
-
-
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows where any key column is NULL."""
-    return df.dropna(subset=keys)
-
-
 def is_missing(df: DataFrame, name: str) -> F.Column:
     """NULL, or NaN for floating-point columns."""
     kind = df.schema[name].dataType

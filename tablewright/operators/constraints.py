@@ -6,15 +6,14 @@ the violating rows. Each returns a DataFrame of violations with
 ``table_name, column_name, row_id, value`` (``value`` as text), so checks can
 be unioned into one report.
 
-Row-local rules (required values, lengths, amount bounds) for one table are
-evaluated in a single scan; key and uniqueness checks need one aggregation
-over the key; reference checks are anti joins.
+Key and uniqueness checks need one aggregation over the key; reference
+checks are anti joins. Row-local rules (required values, lengths, amount
+bounds) are plain predicates, evaluated where the tables are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,51 +24,10 @@ from tablewright.functions.text import folded
 VIOLATION_COLUMNS = ["table_name", "column_name", "row_id", "value"]
 
 
-@dataclass(frozen=True)
-class RowRule:
-    """A condition on one column that marks a row as violating."""
-
-    column: str
-    broken: Column
-
-
 def _as_text(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
-def row_violations(df: DataFrame, table: str, id_col: str,
-                   rules: Iterable[RowRule]) -> DataFrame:
-    """All rows breaking any rule, one output row per (row, rule), in one pass."""
-    rules = list(rules)
-    hits = F.array(*[
-        F.when(F.coalesce(r.broken, F.lit(False)),
-               F.struct(F.lit(r.column).alias("column_name"), _as_text(r.column).alias("value")))
-        for r in rules])
-    return (df.select(F.col(id_col).cast("bigint").alias("row_id"),
-                      F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-              .select(F.lit(table).alias("table_name"), "h.column_name", "row_id", "h.value"))
-
-
-def not_null_rules(columns: Iterable[str]) -> list[RowRule]:
-    return [RowRule(c, F.col(c).isNull()) for c in columns]
-
-
-def length_rules(limits: dict[str, int]) -> list[RowRule]:
-    """Text longer than its declared length in characters (code points)."""
-    return [RowRule(c, F.char_length(c) > F.lit(n)) for c, n in limits.items()]
-
-
-def decimal_fit_rule(column: str, precision: int, scale: int) -> RowRule:
-    """Amounts whose absolute value does not fit ``decimal(precision, scale)``."""
-    bound = 10 ** (precision - scale)
-    return RowRule(column, F.abs(F.col(column)) >= F.lit(bound))
-
-
-def not_null_violations(df: DataFrame, table: str, id_col: str,
-                        columns: Iterable[str]) -> DataFrame:
-    return row_violations(df, table, id_col, not_null_rules(columns))
-
-
 def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values that are NULL or repeated: ``table_name, column_name, value, n``."""
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

@@ -15,13 +15,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.changes import delete_where, merge_changes, set_null_where, update_where
+from tablewright.operators.changes import merge_changes, set_null_where, update_where
 from tablewright.operators.windows import consecutive_index
 from tablewright.plans.restaurant.integrity import check_delete_restrict
 from tablewright.plans.restaurant.lookups import COMPLETED
 from tablewright.session import job_output
 from tablewright.sources.files import VersionedDataset, write_parquet, write_parquet_if_absent
-from tablewright.sources.tables import ORDER_COLUMNS, Tables
+from tablewright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -133,8 +133,3 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     numbered = consecutive_index(fresh, ["changed_at", "update_id"], "position")
     top = orders.agg(F.max("order_id")).scalar()
     return numbered.select("update_id", (top + F.col("position")).alias("new_order_id"))
-
-
-def delete_orders_where(orders: DataFrame, pred: Column) -> DataFrame:
-    """Orders without those matching ``pred`` (NULL keeps the row)."""
-    return delete_where(orders, pred).select(*ORDER_COLUMNS)

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import folded
 from tablewright.operators import constraints as C
 from tablewright.sources.catalog import register_table
 from tablewright.sources.files import write_parquet

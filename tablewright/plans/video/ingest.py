@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.session import job_output
 from tablewright.sources.catalog import register_table, table_listed
@@ -45,9 +44,3 @@ def ingest_comment_csv(spark: SparkSession, csv_path: str, out: str,
                     null_value=null_value)
     write_parquet(rows, out)
     return spark.read.parquet(out)
-
-
-def popular_videos(df: DataFrame, min_likes: float = 1_000_000) -> DataFrame:
-    """The DataFrame form of the popular-video listing."""
-    return (df.filter(F.col("likes") > F.lit(min_likes)).select("title", "views", "likes")
-            .orderBy(F.col("views").desc_nulls_last()))

@@ -44,18 +44,6 @@ def versioned_batch_writer(spark: SparkSession, path: str, merge: Merge,
     return write_batch
 
 
-def upsert_by_key(keys: list[str]) -> Merge:
-    """Merge that replaces rows of ``current`` by the batch rows with the same key."""
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch)
-
-    return merge
-
-
 def replace_all(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge for complete-mode results: the batch is the whole new table."""
     return batch
