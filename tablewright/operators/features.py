@@ -12,20 +12,23 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.windows import consecutive_index
+
 
 def label_index_table(df: DataFrame, col: str, out: str = "index") -> DataFrame:
     """Labels numbered 0, 1, 2... by falling frequency, ties in binary text order.
 
     The same numbering as ``StringIndexer(stringOrderType='frequencyDesc')``,
-    as a table with the counts. The ranking runs over the distinct labels
-    only.
+    as a table with the counts. The numbering is spread over tasks
+    (``consecutive_index``), so it holds for any number of distinct labels.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").desc(), F.col(col).asc())
-    return counts.withColumn(out, (F.row_number().over(order) - 1).cast("double"))
+    ranked = counts.withColumn("_neg_n", -F.col("n"))
+    numbered = consecutive_index(ranked, ["_neg_n", col], "_pos")
+    return numbered.select(col, "n", (F.col("_pos") - 1).cast("double").alias(out))
 
 
 def feature_pipeline(label_col: str, numeric_cols: list[str], index_col: str,

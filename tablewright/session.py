@@ -75,3 +75,21 @@ def source_tag(folder: str) -> str:
 def job_output(spark: SparkSession, folder: str, *parts: str) -> str:
     """Default output folder of a job reading ``folder``: ``<work>/<parts>/<source tag>``."""
     return work_path(spark, *parts, source_tag(folder))
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                cores: int = 8) -> dict[str, str]:
+    """Suggested settings for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Scans are split into ``target_partition_bytes`` pieces; the initial
+    shuffle partition count is sized so that a shuffle of the whole input
+    still fits that size per task (adaptive execution then merges small
+    ones), and never below three waves of tasks.
+    """
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
