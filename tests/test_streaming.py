@@ -127,3 +127,13 @@ def test_watermark_drops_too_late_rows(spark, scratch):
     first_hour = dt.datetime(2022, 3, 1, 12, 0)
     assert counts[first_hour] == 1          # the row 1 minute in arrived after the watermark
     assert sum(counts.values()) == 3        # hours before the watermark are final
+
+
+def test_bounded_dedupe_horizon(spark, scratch):
+    out, cp = scratch + "/out", scratch + "/cp"
+    add_part(spark, scratch, "order_updates", [feed_row(1, 1, "upsert", 0), feed_row(2, 1, "delete", 1)], 0)
+    O.daily_change_counts_stream(spark, scratch, out=out, checkpoint=cp, dedupe_horizon="2 days")
+    add_part(spark, scratch, "order_updates", [feed_row(1, 1, "upsert", 0), feed_row(3, 2, "upsert", 60)], 1)
+    got = rows(O.daily_change_counts_stream(spark, scratch, out=out, checkpoint=cp,
+                                            dedupe_horizon="2 days"))
+    assert got == [(dt.date(2022, 3, 1), "delete", 1), (dt.date(2022, 3, 1), "upsert", 2)]
