@@ -57,7 +57,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["restaurant_orders"].fields]
-STAFF_COLUMNS = [f.name for f in SCHEMAS["staff"].fields]
 
 
 def table_path(folder: str, name: str) -> str:

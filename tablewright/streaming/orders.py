@@ -12,7 +12,6 @@ from tablewright.sources.tables import ORDER_COLUMNS, SCHEMAS, Tables, table_pat
 from tablewright.streaming.comments import stream_dirs
 from tablewright.streaming.merge import replace_all, versioned_batch_writer
 
-ORDER_VALUES = [c for c in ORDER_COLUMNS if c != "order_id"]
 STATE_COLUMNS = [*ORDER_COLUMNS, "changed_at", "update_id", "deleted"]
 
 
