@@ -18,7 +18,7 @@ from tablewright.functions.dates import utc_date
 from tablewright.session import work_path
 from tablewright.sources.files import read_parquet_stream
 from tablewright.sources.tables import SCHEMAS, table_path
-from tablewright.streaming.merge import partition_merge_writer
+from tablewright.streaming.merge import partition_merge_writer, upsert_by_key
 
 
 def _tag(path: str) -> str:
@@ -76,7 +76,7 @@ def comment_sentiment_stream(spark: SparkSession, folder: str, out: str | None =
     stream, source = comment_stream(spark, folder)
     default_out, default_cp = stream_dirs(spark, "comment_sentiment_by_month", source)
     out, checkpoint = out or default_out, checkpoint or default_cp
-    writer = partition_merge_writer(spark, out, ["video_id", "day"], "month")
+    writer = partition_merge_writer(spark, out, "month", upsert_by_key(["video_id", "day"]))
     counts = sentiment_counts(stream).withColumn("month", F.trunc("day", "month"))
     query = (counts.writeStream.outputMode("update")
              .foreachBatch(writer).option("checkpointLocation", checkpoint)

@@ -49,34 +49,53 @@ def replace_all(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch
 
 
-def partition_merge_writer(spark: SparkSession, path: str, keys: list[str], partition: str):
-    """A ``foreachBatch`` function upserting batch rows into a dataset partitioned by ``partition``.
-
-    Only the partitions the batch touches are read and rewritten (dynamic
-    partition overwrite), so the cost of a batch follows its size, not the
-    size of the table. The batch rows must carry complete values for their
-    keys (as update-mode aggregates do), which makes a replayed batch give
-    the same table. The merged partitions are staged first, because Spark
-    will not overwrite a path that the same job reads.
+def upsert_by_key(keys: list[str]) -> Merge:
+    """Merge that replaces rows of ``current`` by the batch rows with the same key."""
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        kept = current.join(batch.select(*keys), keys, "left_anti")
+        return kept.unionByName(batch.select(*current.columns))
+
+    return merge
+
+
+def partition_merge_writer(spark: SparkSession, path: str, partition: str, merge: Merge,
+                           initial: Callable[[], DataFrame] | None = None):
+    """A ``foreachBatch`` function merging each batch into a dataset partitioned by ``partition``.
+
+    Only the partitions the batch touches are read, merged with
+    ``merge(current_rows_of_those_partitions, batch)`` and rewritten
+    (dynamic partition overwrite), so the cost of a batch follows its size,
+    not the size of the table. ``initial()``, if given, seeds the table on
+    the first batch. The merge must give the same result when the batch is
+    already contained in the current rows, which makes a replayed batch
+    harmless. The merged partitions are staged first, because Spark will not
+    overwrite a path that the same job reads.
     """
     from pyspark.sql import functions as F
 
     from tablewright.sources.files import delete_own_path, list_children
 
+    def has_data() -> bool:
+        # A dynamic partition overwrite leaves no marker at the root, so
+        # existing data is recognised by its partition folders.
+        return any(n.startswith(f"{partition}=") for n in list_children(spark, path))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         staged = f"{path}_staging/batch_{batch_id}"
         batch.write.mode("overwrite").parquet(f"{staged}/batch")
-        rows = batch.sparkSession.read.parquet(f"{staged}/batch")
-        merged = rows
-        # A dynamic partition overwrite leaves no marker at the root, so
-        # existing data is recognised by its partition folders.
-        if any(n.startswith(f"{partition}=") for n in list_children(spark, path)):
+        rows = session.read.parquet(f"{staged}/batch")
+        if not has_data() and initial is not None:
+            initial().write.mode("overwrite").partitionBy(partition).parquet(path)
+        current = None
+        if has_data():
             touched = [r[0] for r in rows.select(partition).distinct().collect()]
-            current = batch.sparkSession.read.parquet(path).filter(F.col(partition).isin(touched))
-            kept = current.join(rows.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(rows.select(*current.columns))
-        merged.write.mode("overwrite").parquet(f"{staged}/merged")
-        (batch.sparkSession.read.parquet(f"{staged}/merged").write.mode("overwrite")
+            current = session.read.parquet(path).filter(F.col(partition).isin(touched))
+        merge(current, rows).write.mode("overwrite").parquet(f"{staged}/merged")
+        (session.read.parquet(f"{staged}/merged").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
         delete_own_path(spark, staged)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
 from tablewright.operators.changes import latest_changes
-from tablewright.sources.files import VersionedDataset, read_parquet_stream
+from tablewright.sources.files import VersionedDataset, list_children, read_parquet_stream
 from tablewright.sources.tables import ORDER_COLUMNS, SCHEMAS, Tables, table_path
 from tablewright.streaming.comments import stream_dirs
-from tablewright.streaming.merge import replace_all, versioned_batch_writer
+from tablewright.streaming.merge import (partition_merge_writer, replace_all,
+                                         versioned_batch_writer)
 
 STATE_COLUMNS = [*ORDER_COLUMNS, "changed_at", "update_id", "deleted"]
 
@@ -49,28 +50,47 @@ def orders_from_state(state: DataFrame) -> DataFrame:
     return state.filter(~F.col("deleted")).select(*ORDER_COLUMNS)
 
 
+def order_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the order id: the unit a micro-batch rewrites."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def bucketed_feed_merge(buckets: int):
+    """``merge_feed_batch`` over the rows of the buckets a batch touches."""
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        base = None if current is None else current.drop("bucket")
+        return merge_feed_batch(base, batch.drop("bucket")).withColumn(
+            "bucket", order_bucket(buckets))
+
+    return merge
+
+
 def order_updates_stream(spark: SparkSession, folder: str, out: str | None = None,
-                         checkpoint: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         checkpoint: str | None = None, files_per_batch: int | None = None,
+                         buckets: int = 64) -> DataFrame:
     """Apply the change feed as a stream, merging every micro-batch into the orders.
 
-    The table starts as ``restaurant_orders``; returns the orders of the
-    latest committed version.
+    The order state (each order's row and the change that produced it) is
+    stored in ``buckets`` hash buckets of the order id; a micro-batch
+    re-decides and rewrites only the buckets its changes fall in. The state
+    starts as ``restaurant_orders``; returns the orders it now holds.
     """
     source = table_path(folder, "order_updates")
     stream = read_parquet_stream(spark, source, SCHEMAS["order_updates"], files_per_batch)
-    default_out, default_cp = stream_dirs(spark, "order_updates", source)
+    default_out, default_cp = stream_dirs(spark, "order_updates_bucketed", source)
     out, checkpoint = out or default_out, checkpoint or default_cp
-    writer = versioned_batch_writer(
-        spark, out, merge_feed_batch,
-        initial=lambda: initial_state(Tables(spark, folder).restaurant_orders))
-    query = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    writer = partition_merge_writer(
+        spark, out, "bucket", bucketed_feed_merge(buckets),
+        initial=lambda: initial_state(Tables(spark, folder).restaurant_orders)
+        .withColumn("bucket", order_bucket(buckets)))
+    query = (stream.withColumn("bucket", order_bucket(buckets)).writeStream
+             .foreachBatch(writer).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    dataset = VersionedDataset(spark, out)
-    if dataset.latest_version() is None:
+    if not any(n.startswith("bucket=") for n in list_children(spark, out)):
         return Tables(spark, folder).restaurant_orders
-    return orders_from_state(dataset.read())
+    return orders_from_state(spark.read.parquet(out))
 
 
 def daily_change_counts(feed: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
