@@ -136,3 +136,25 @@ def test_new_ids_are_consecutive(spark, sf001):
     ids = sorted(r.new_order_id for r in changes.assign_order_ids(spark, sf001).collect())
     top = changes.Tables(spark, sf001).restaurant_orders.agg(F.max("order_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_validated_write_succeeds_on_clean_tables(spark, scratch):
+    folder = write_tables(spark, scratch + "/in", {
+        "staff": [staff_row(1, "111", "a@x")], "diners": [diner_row(1, "b@x")],
+        "menu_products": [menu_row(1)], "menu_details": [(1, 1, "carne", "Forn A")],
+        "restaurant_orders": [order_row(1, 1, 1, 1), order_row(2, None, None, None)]})
+    report = integrity.write_validated_tables(spark, folder, scratch + "/out")
+    assert report.count() == 0
+    assert spark.read.parquet(scratch + "/out/restaurant_orders").count() == 2
+
+
+def test_every_staff_member_is_a_candidate_by_default(spark, sf001):
+    blocked = {r.staff_id: r.n_orders for r in integrity.check_delete_restrict(spark, sf001).collect()}
+    orders = changes.Tables(spark, sf001).restaurant_orders
+    staff_ids = {r.staff_id for r in changes.Tables(spark, sf001).staff.select("staff_id").collect()}
+    want = {r.staff_id: r["count"] for r in orders.filter(F.col("staff_id").isin(list(staff_ids)))
+            .groupBy("staff_id").count().collect()}
+    assert blocked == want
+    left = {r.staff_id for r in changes.delete_staff_restricted(spark, sf001).collect()}
+    no_tax_id = {r.staff_id for r in changes.Tables(spark, sf001).staff.filter("tax_id IS NULL").collect()}
+    assert left == set(want) | no_tax_id
