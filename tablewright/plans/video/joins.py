@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_skewed
+from tablewright.operators.joins import hot_keys, join_skewed
 from tablewright.plans.video.cleaning import clean_comment_rows, complete_clean_frame, clean_frame
 from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
@@ -22,6 +22,20 @@ FROM {videos} v
 INNER JOIN {comments} c ON v.video_id = c.video_id
 """
 
+# The same pairs with the few videos that carry many comments ({hot}) joined
+# against a broadcast of just those videos, and all others joined as usual.
+VIDEO_COMMENT_PAIRS_SPLIT_SQL = """
+SELECT /*+ BROADCAST(v) */ v.title, v.views, v.likes, c.likes_comment, c.sentiment
+FROM {videos} v
+INNER JOIN {comments} c ON v.video_id = c.video_id
+WHERE v.video_id IN ({hot}) AND c.video_id IN ({hot})
+UNION ALL
+SELECT v.title, v.views, v.likes, c.likes_comment, c.sentiment
+FROM {videos} v
+INNER JOIN {comments} c ON v.video_id = c.video_id
+WHERE v.video_id NOT IN ({hot}) AND c.video_id NOT IN ({hot})
+"""
+
 
 def engagement_join(spark: SparkSession, folder: str, out: str | None = None,
                     min_likes: int = 10_000, sentiment: int = 1) -> DataFrame:
@@ -66,12 +80,19 @@ def video_comment_pairs(spark: SparkSession, folder: str, partitions: int | None
     """Every prepared video paired with each of its clean comments, in SQL over views.
 
     ``partitions`` hash-partitions both inputs on the id first and
-    ``narrow_to`` coalesces the result; neither changes the rows. The pairs
-    are written to ``out`` and their number, read from the written files'
-    footers, is logged.
+    ``narrow_to`` coalesces the result; neither changes the rows. Videos
+    that carry a large share of the comments are joined against a broadcast
+    of just those videos. The pairs are written to ``out`` and their number,
+    read from the written files' footers, is logged.
     """
     videos, comments = register_pair_views(spark, folder, partitions)
-    pairs = spark.sql(VIDEO_COMMENT_PAIRS_SQL.format(videos=videos, comments=comments))
+    hot = hot_keys(spark.table(comments), "video_id")
+    if hot:
+        listed = ", ".join("'" + str(k).replace("'", "''") + "'" for k in hot)
+        sql = VIDEO_COMMENT_PAIRS_SPLIT_SQL.format(videos=videos, comments=comments, hot=listed)
+    else:
+        sql = VIDEO_COMMENT_PAIRS_SQL.format(videos=videos, comments=comments)
+    pairs = spark.sql(sql)
     if narrow_to:
         pairs = pairs.coalesce(narrow_to)
     path = out or job_output(spark, folder, "video", "video_comment_pairs")
