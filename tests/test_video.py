@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,7 +109,9 @@ def test_running_mean_independent_of_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_approximations_within_bounds(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "odd"])
+def test_approximations_within_bounds(spark, data_root, tables):
+    sf001 = os.path.join(data_root, tables)
     approx = {r.day: r.videos for r in reports.approx_distinct_videos_per_day(spark, sf001).collect()}
     comments = Tables(spark, sf001).video_comments.filter(
         F.col("video_id").isNotNull() & F.col("commented_at").isNotNull())
@@ -125,7 +129,7 @@ def test_approximations_within_bounds(spark, sf001):
         for q, got in [(0.5, row.p50_views), (0.9, row.p90_views)]:
             target = -(-q * n // 1)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_report_orderings(spark, sf001):
