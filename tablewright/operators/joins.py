@@ -46,3 +46,26 @@ def join_skewed(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
     cold_part = big.filter(~is_hot | F.col(key).isNull()).join(small.filter(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def join_salted(left: DataFrame, right: DataFrame, key: str, hot: list,
+                salts: int = 16, salt_of: str | None = None) -> DataFrame:
+    """Inner ``left.join(right, key)`` for many-to-many keys, with hot keys spread by salting.
+
+    Rows of ``left`` with a hot key get a salt in ``[0, salts)`` (from a hash
+    of column ``salt_of``, so it is reproducible); rows of ``right`` with a
+    hot key are copied once per salt. A hot key's pairs are then produced by
+    ``salts`` tasks instead of one, and every pair still appears exactly
+    once. Other keys take the ordinary join.
+    """
+    if not hot:
+        return left.join(right, key)
+    is_hot = F.col(key).isin(hot)
+    salt_source = F.col(salt_of) if salt_of else F.col(key)
+    salted_left = left.filter(is_hot).withColumn(
+        "_salt", F.pmod(F.xxhash64(salt_source), F.lit(salts)).cast("int"))
+    copied_right = right.filter(is_hot).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_pairs = salted_left.join(copied_right, [key, "_salt"]).drop("_salt")
+    cold_pairs = left.filter(~is_hot).join(right.filter(~is_hot), key)
+    return hot_pairs.unionByName(cold_pairs)

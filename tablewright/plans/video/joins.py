@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import hot_keys, join_skewed
+from tablewright.operators.joins import hot_keys, join_salted, join_skewed
 from tablewright.plans.video.cleaning import clean_comment_rows, complete_clean_frame, clean_frame
 from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
@@ -116,10 +116,15 @@ def pair_count(pairs: DataFrame) -> int:
 
 
 def trending_title_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean videos matched to trending rows with exactly the same title (all pairs)."""
+    """Clean videos matched to trending rows with exactly the same title (all pairs).
+
+    Titles common on either side (found from small samples) are joined with
+    salting, so the pairs of a very common title are produced by many tasks.
+    """
     videos = clean_frame(spark, folder).select("title", "video_id").filter(
         F.col("title").isNotNull())
     trending = Tables(spark, folder).trending_videos.select(
         "title", "channel_title", "category_id", "tags")
-    return videos.join(trending, "title").select(
+    hot = sorted(set(hot_keys(trending, "title")) | set(hot_keys(videos, "title")))
+    return join_salted(videos, trending, "title", hot, salt_of="video_id").select(
         "title", "video_id", "channel_title", "category_id", "tags")

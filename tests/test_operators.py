@@ -122,3 +122,14 @@ def test_join_skewed_equals_plain_join(spark):
     for how in ["inner", "left"]:
         assert rows(join_skewed(b, s, "k", how, fraction=0.5)) == rows(b.join(s, "k", how))
     assert rows(join_skewed(b, s, "k", "inner", hot=[])) == rows(b.join(s, "k"))
+
+
+def test_join_salted_equals_plain_join(spark):
+    from tablewright.operators.joins import join_salted
+    left = [("hot" if i % 3 else f"t{i % 7}", i) for i in range(300)] + [(None, -1)]
+    right = [("hot", f"r{j}") for j in range(25)] + [(f"t{j}", f"s{j}") for j in range(0, 7, 2)]
+    a = spark.createDataFrame(left, "title string, vid int")
+    b = spark.createDataFrame(right + [(None, "n")], "title string, other string")
+    plain = rows(a.join(b, "title"))
+    assert rows(join_salted(a, b, "title", ["hot"], salts=5, salt_of="vid")) == plain
+    assert rows(join_salted(a, b, "title", [], salts=5)) == plain
