@@ -1,4 +1,7 @@
-"""Building small restaurant folders for tests."""
+"""Building small restaurant folders for tests.
+
+All names, tax ids, emails, phones and addresses here are made up for the tests.
+"""
 
 from __future__ import annotations
 
