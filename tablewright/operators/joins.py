@@ -20,7 +20,9 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, share: float = 0.0
     """Keys holding at least ``share`` of a ``fraction`` sample of the rows.
 
     At most ``1 / share`` keys qualify, so the list returned to the driver
-    is bounded whatever the table size.
+    is bounded whatever the table size. A key with 1% of the rows shows up
+    in any sample of a few thousand rows, so on very large inputs a smaller
+    ``fraction`` (1e-4 for billions of rows) finds the same keys for less.
     """
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
