@@ -53,3 +53,17 @@ def test_write_if_absent_and_versions(spark, scratch):
     assert versions.committed_versions() == [1, 2] and versions.read().count() == 5
     register_table(spark, "tw_versions_latest", versions.version_path(2))
     assert table_listed(spark, "tw_versions_latest")
+
+
+def test_versioned_batch_writer_skips_replayed_batches(spark, scratch):
+    from tablewright.streaming.merge import upsert_by_key, versioned_batch_writer
+    path = scratch + "/counts"
+    write = versioned_batch_writer(spark, path, upsert_by_key(["k"]))
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, n int")
+    second = spark.createDataFrame([("a", 5)], "k string, n int")
+    write(first, 0)
+    write(second, 1)
+    write(second.selectExpr("k", "n + 100 AS n"), 1)  # a replay of batch 1 is ignored
+    versions = VersionedDataset(spark, path)
+    assert versions.committed_versions() == [1, 2]
+    assert sorted(tuple(r) for r in versions.read().collect()) == [("a", 5), ("b", 1)]
