@@ -67,3 +67,15 @@ def test_versioned_batch_writer_skips_replayed_batches(spark, scratch):
     versions = VersionedDataset(spark, path)
     assert versions.committed_versions() == [1, 2]
     assert sorted(tuple(r) for r in versions.read().collect()) == [("a", 5), ("b", 1)]
+
+
+def test_partition_merge_replay_is_harmless(spark, scratch):
+    from tablewright.streaming.merge import partition_merge_writer, upsert_by_key
+    path = scratch + "/by_month"
+    write = partition_merge_writer(spark, path, "m", upsert_by_key(["k"]))
+    write(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], "k string, m int, n int"), 0)
+    update = spark.createDataFrame([("a", 1, 7)], "k string, m int, n int")
+    write(update, 1)
+    write(update, 1)  # replayed after a restart
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "m", "n").collect())
+    assert got == [("a", 1, 7), ("b", 2, 1)]
