@@ -68,3 +68,10 @@ def test_hot_keys_reach_the_scan(spark, sf001):
     from tablewright.plans.video.cleaning import clean_comment_frame
     text = plan_text(clean_comment_frame(spark, sf001))
     assert "In(video_id," in text and "BroadcastExchange" in text
+
+
+def test_running_mean_has_no_single_task_step(spark, sf0001):
+    from tablewright.plans.video.reports import keyword_running_mean_likes
+    text = plan_text(keyword_running_mean_likes(spark, sf0001))
+    assert "rangepartitioning(keyword" in text
+    assert "SinglePartition" not in text
