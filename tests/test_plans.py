@@ -75,3 +75,10 @@ def test_running_mean_has_no_single_task_step(spark, sf0001):
     text = plan_text(keyword_running_mean_likes(spark, sf0001))
     assert "rangepartitioning(keyword" in text
     assert "SinglePartition" not in text
+
+
+def test_mean_comparison_does_not_repeat_the_star_join(spark, sf0001, scratch):
+    from tablewright.plans.restaurant.views import order_vs_mean
+    text = plan_text(order_vs_mean(spark, sf0001, out=scratch + "/totals"))
+    assert "diners.parquet" not in text and "staff.parquet" not in text
+    assert text.count("totals") >= 2  # the mean and the labels both read the written totals
