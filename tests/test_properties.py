@@ -60,3 +60,25 @@ def test_merge_matches_replay(spark, existing, feed):
     f = spark.createDataFrame(rows, "update_id int, order_id int, op string, val string, ts int")
     got = sorted(tuple(r) for r in merge_changes(t, f, "order_id", ["ts", "update_id"]).collect())
     assert got == sorted(state.items())
+
+
+values = st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1,
+                  max_size=40)
+
+
+@SETTINGS
+@given(values, st.integers(1, 12))
+def test_histogram_accounts_for_every_value(spark, xs, bins):
+    from tablewright.operators.stats import equal_width_histogram
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    hist = sorted(equal_width_histogram(df, "x", bins).collect())
+    present = [x for x in xs if x is not None]
+    assert [h.bin for h in hist] == list(range(1, bins + 1))
+    assert sum(h.n for h in hist) == len(present)
+    if present and max(present) > min(present):
+        assert hist[-1].n >= 1
+        # Edges are lo0 + k * width, which can miss a value by a rounding step.
+        tol = 1e-9 * (max(present) - min(present))
+        for x in present:
+            inside = [h for h in hist if h.lo - tol <= x <= h.hi + tol]
+            assert inside
