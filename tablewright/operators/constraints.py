@@ -6,9 +6,9 @@ the violating rows. Each returns a DataFrame of violations with
 ``table_name, column_name, row_id, value`` (``value`` as text), so checks can
 be unioned into one report.
 
-Key and uniqueness checks need one aggregation over the key; reference
-checks are anti joins. Row-local rules (required values, lengths, amount
-bounds) are plain predicates, evaluated where the tables are read.
+Key checks need one aggregation over the key and reference checks an anti
+join or semi join; the restaurant jobs combine several tables' rules into
+single passes on top of these.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import folded
 
 VIOLATION_COLUMNS = ["table_name", "column_name", "row_id", "value"]
 
@@ -36,26 +35,6 @@ def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
                     _as_text(key).alias("value"), "n"))
 
 
-def unique_violations(df: DataFrame, table: str, id_col: str, column: str) -> DataFrame:
-    """Rows whose non-NULL value (ignoring case and accents) another row shares."""
-    keyed = df.filter(F.col(column).isNotNull()).select(
-        id_col, column, folded(column).alias("_k"))
-    repeated = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return (keyed.join(repeated.select("_k"), "_k", "left_semi")
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(id_col).cast("bigint").alias("row_id"), _as_text(column).alias("value")))
-
-
-def foreign_key_violations(child: DataFrame, table: str, id_col: str, fk: str,
-                           parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key."""
-    keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull())
-    refs = child.select(id_col, fk).filter(F.col(fk).isNotNull())
-    orphans = refs.join(keys, refs[fk] == keys["_pk"], "left_anti")
-    return orphans.select(F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"),
-                          F.col(id_col).cast("bigint").alias("row_id"), _as_text(fk).alias("value"))
-
-
 def referenced_rows(parent: DataFrame, pk: str, child: DataFrame, fk: str,
                     count_name: str = "n_refs") -> DataFrame:
     """Parent keys that child rows still refer to, with the number of references.

@@ -73,17 +73,14 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Rows sharing a value of a unique column with another row (case/accent-blind)."""
     tables = _tables(spark, folder)
-    return C.union_all(C.unique_violations(tables[t], t, PRIMARY_KEYS[t], c)
-                       for t, cols in UNIQUE.items() for c in cols)
+    parts = [part for table in UNIQUE
+             for part in _key_and_unique_violations(tables[table], table, PRIMARY_KEYS[table])[1:]]
+    return C.union_all(parts).select(*C.VIOLATION_COLUMNS)
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Order and detail rows pointing to a missing parent; NULL references pass."""
-    tables = _tables(spark, folder)
-    return C.union_all(
-        C.foreign_key_violations(tables[child], child, PRIMARY_KEYS[child], fk,
-                                 tables[parent], PRIMARY_KEYS[parent])
-        for child, fk, parent in REFERENCES)
+    return _reference_violations(_tables(spark, folder)).select(*C.VIOLATION_COLUMNS)
 
 
 def row_rule_predicates(table: str) -> list[tuple[str, str, str]]:
