@@ -111,7 +111,8 @@ def regions(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``region`` of every class that shares one of its first pivots with another."""
     pivots = sets.select("doc_id", F.explode("pivots").alias("pivot"))
     common = pivots.groupBy("pivot").count().where("count > 1").select("pivot")
-    held = written(pivots.join(common, "pivot").join(classes.select("doc_id"), "doc_id", "left_semi"), "pivots")
+    held = pivots.join(common, "pivot").join(classes.select("doc_id"), "doc_id", "left_semi")
+    held = written(held.hint("rebalance"), "pivots")  # few rows are left: a few files hold them
     spread = held.groupBy("pivot").count().where("count > 1")
     # Pivots that no other class holds come first in the order and can't meet anyone: they only use up places.
     limit = F.lit(pivot_limit(percent) - 2**63).cast("long")
