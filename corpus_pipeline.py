@@ -46,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048."""
-    return pack_documents(docs, tokenizer_file())
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

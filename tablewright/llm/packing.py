@@ -8,20 +8,25 @@ by joining on length and rank.
 
 from __future__ import annotations
 
+import base64
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import read, record_batches, written
-from tablewright.llm.tokens import Encoder, tokenizer_file
+from tablewright.llm.tokens import split_long, tokenizer_file
 
 CAPACITY = 2048
 END = (0).to_bytes(4, "little")
+#: How the vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: Ranks are counted in cells of about this many pieces of one length.
 CELL_ROWS = 100_000
 
@@ -70,21 +75,28 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return runs
 
 
+def encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in a file of ranks; its end-of-text mark takes the next free id."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """The ids of every text, closed by id 0, as pieces of at most ``capacity`` tokens.
 
-    Only longer documents are cut; their first piece takes the remainder. ``ids``
+    ``tokenizer`` is a file of ranks (see :func:`encoder`). Only longer documents are cut; their first piece takes the remainder. ``ids``
     holds the piece's ids if asked for (little-endian, 32 bits each), else null.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder = Encoder(tokenizer)
+        vocabulary = encoder(tokenizer)
         for batch in batches:
-            texts = (x.as_py() for x in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts)):
-                ids += END
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = b"".join([*(vocabulary.encode_to_numpy(x, allowed_special="all").astype("<u4").tobytes()
+                                  for x in split_long(text.as_py() or "")), END])
                 start, end = 0, (len(ids) // 4 - 1) % capacity + 1
                 for piece in range(ceil(len(ids) / 4 / capacity)):
                     own = ids[4 * start:4 * end]
@@ -140,4 +152,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read(spark, folder, "documents"), tokenizer_file())
+    return pack_documents(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))

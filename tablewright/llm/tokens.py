@@ -1,10 +1,9 @@
-"""Token counts of whole texts, and the encoder that other operators share.
+"""Token counts of whole texts.
 
-Texts are encoded in batches inside Arrow functions and only their lengths leave
-the task. A byte-level vocabulary never joins a word with white space after it,
-so a text may be split before any white space that follows something else: the
-encoder cuts texts of any length there, encodes each distinct word of a batch
-once, in batches balanced by bytes, and puts the ids together again.
+Texts are encoded in batches inside Arrow functions, and only their lengths leave
+the task. Batches are balanced by bytes rather than rows. Long texts are split
+before a blank or line break that follows something else, where a byte-level
+vocabulary never has a token across, so no text is ever encoded in one piece.
 """
 
 from __future__ import annotations
@@ -13,65 +12,63 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import read
 
-WORDS = re.compile(r"\s*\S+|\s+")
-#: Python counts these control characters as white space, the vocabulary's split pattern doesn't.
-UNLIKE = re.compile(r"[\x1c-\x1f]")
-BATCH_BYTES = 1 << 20
-CACHED_WORDS = 300_000
+BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
+PIECE_CHARS = 1 << 16
+BATCH_CHARS = 1 << 20
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers, without added special tokens."""
+def split_long(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
+    """``text`` in pieces of ``size`` characters or as few more as the next safe boundary takes."""
+    start = 0
+    while len(text) - start > size and (cut := BOUNDARY.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: Iterable[str]) -> None:
-        batch, size = [], 0
-        for word in words:
-            batch.append(word)
-            size += len(word) + 16
-            if size >= BATCH_BYTES:
-                self._encode(batch)
-                batch, size = [], 0
-        self._encode(batch)
-
-    def _encode(self, batch: list[str]) -> None:
-        for word, got in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
-
-    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = [text] if text and UNLIKE.search(text) else WORDS.findall(text or "")
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self._learn(dict.fromkeys(w for w in words if w not in self.known))
-            yield b"".join(map(self.known.__getitem__, words))
+def batches_of(texts: Iterable[str], size: int = BATCH_CHARS) -> Iterator[tuple[list[int], list[str]]]:
+    """The pieces of all texts in batches of about ``size`` characters, each with its text's number."""
+    rows, pieces, held = [], [], 0
+    for row, text in enumerate(texts):
+        for piece in split_long(text):
+            rows.append(row)
+            pieces.append(piece)
+            held += len(piece)
+            if held >= size:
+                yield rows, pieces
+                rows, pieces, held = [], [], 0
+    yield rows, pieces
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of every text; null counts as empty."""
+    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of every text; null counts as empty.
+
+    ``tokenizer`` is the path of a byte-level vocabulary for the ``tokenizers``
+    library. No special tokens are added; those written in a text count as one.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_file(tokenizer)
+        encoder.no_truncation()
+        encoder.no_padding()
         for batch in batches:
-            tokens = [len(ids) // 4 for ids in encoder.ids(x.as_py() for x in batch.column("text"))]
+            tokens = [0] * batch.num_rows
+            for rows, pieces in batches_of(x.as_py() for x in batch.column("text")):
+                for row, ids in zip(rows, encoder.encode_batch_fast(pieces, add_special_tokens=False)):
+                    tokens[row] += len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64()),
                  pa.array([n > limit for n in tokens], pa.bool_())],
@@ -84,4 +81,4 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents."""
-    return token_counts(read(spark, folder, "documents"), tokenizer_file())
+    return token_counts(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

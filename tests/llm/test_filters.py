@@ -1,7 +1,5 @@
 """Language identification, benchmark leaks and the whole pipeline."""
 
-import os
-
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F

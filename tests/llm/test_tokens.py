@@ -1,6 +1,5 @@
 """Token counts, packing and sharding: round trips and exact totals."""
 
-import os
 import random
 import zlib
 
@@ -12,14 +11,16 @@ from tablewright.llm.packing import best_fit, pack_documents
 from tablewright.llm.sharding import shard_by_bytes
 from tablewright.llm.tokens import token_counts, tokenizer_file
 
+JSON = tokenizer_file("byte_bpe_50k.json")
+RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 TEXTS = [None, "", "a", "Hello  world\n\n  again ", " lead", "x\u00a0 y\u2003z", "end<|endoftext|> of<|endoftext|>text",
-         "tab\x1cbreak \x1f x", "don't stop 123 456!!", "é ü 漢字 🙂", "   ", "word " * 5000, "z" * 3000, "a\r\n\r\nb"]
+         "tab\x1cbreak \x1f x", "don't stop 123 456!!", "é ü 漢字 🙂", "   ", "word " * 30000, "a  b\n\n" * 20000, "z" * 3000, "a\r\n\r\nb"]
 
 
 def reference_ids(text):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(JSON).encode(text or "", add_special_tokens=False).ids
 
 
 def documents(spark, texts=TEXTS):
@@ -27,7 +28,7 @@ def documents(spark, texts=TEXTS):
 
 
 def test_counts_match_the_tokenizer(spark):
-    got = {r[0]: tuple(r)[1:] for r in token_counts(documents(spark), tokenizer_file(), limit=3).collect()}
+    got = {r[0]: tuple(r)[1:] for r in token_counts(documents(spark), JSON, limit=3).collect()}
     for i, text in enumerate(TEXTS):
         n = len(reference_ids(text))
         assert got[i] == (len((text or "").encode()), n, n > 3), text
@@ -35,7 +36,7 @@ def test_counts_match_the_tokenizer(spark):
 
 def test_packed_pieces_restore_every_document(spark):
     capacity = 64
-    rows = pack_documents(documents(spark), tokenizer_file(), capacity, with_ids=True).collect()
+    rows = pack_documents(documents(spark), RANKS, capacity, with_ids=True).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["doc_id"], []).append(r)
@@ -89,6 +90,6 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, cell_rows):
 
 def test_empty_tables(spark):
     docs = documents(spark, [])
-    assert token_counts(docs, tokenizer_file()).count() == 0
-    assert pack_documents(docs, tokenizer_file()).count() == 0
+    assert token_counts(docs, JSON).count() == 0
+    assert pack_documents(docs, RANKS).count() == 0
     assert shard_by_bytes(docs, "doc_id", F.lit(1)).count() == 0
