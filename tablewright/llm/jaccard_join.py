@@ -151,7 +151,8 @@ def region_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(parts, "doc_id")
+    # Regions grow with the collection, so texts meet them in a shuffle whatever the size.
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(parts.hint("merge"), "doc_id")
             .groupBy("region", "window", "i", "j").applyInArrow(linked, "a long, b long"))
 
 
