@@ -30,7 +30,8 @@ from tablewright.llm.words import U, mix, span_hashes
 LENGTH = 50
 GRAM = 16
 BYTE_VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.int64).astype(U) * U(2) + U(1)
-ENTRY = np.dtype([("gram", "<u8"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
+#: ``gram`` keeps the upper half of a q-gram's hash: the bucket stands for the rest.
+ENTRY = np.dtype([("gram", "<u4"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
 
 
 def entries(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,14 +59,15 @@ def _packed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            parts = []
+            parts, places = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
                 data = np.frombuffer(text, np.uint8)
                 first, end, gram = entries(data, length)
                 own = np.empty(len(first), ENTRY)
-                own["gram"], own["doc"], own["nth"] = gram, doc, np.arange(len(first))
+                own["gram"], own["doc"], own["nth"] = gram >> U(32), doc, np.arange(len(first))
                 own["all"] = span_hashes(data, first, end + (length - 1), BYTE_VALUES) if len(first) else 0
                 parts.append(own)
+                places.append((gram % U(buckets)).astype(np.int64))
             if not (all_ := np.concatenate([*parts, np.empty(0, ENTRY)])).size:
                 continue
             order = np.lexsort((all_["doc"], all_["all"], all_["gram"]))
@@ -73,7 +75,7 @@ def _packed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             later = _later(ranked["doc"], (ranked["gram"][1:] != ranked["gram"][:-1]) | (ranked["all"][1:] != ranked["all"][:-1]))
             settled = np.zeros(len(all_), bool)
             settled[order] = later
-            bucket = np.where(settled, -1, (all_["gram"] % U(buckets)).astype(np.int64))
+            bucket = np.where(settled, -1, np.concatenate(places))
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
             groups = np.split(order, cuts)
