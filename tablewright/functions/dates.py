@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _DAY_MICROS = 86_400_000_000
 # yyyy-mm-dd, alone or followed by 'T' or a space and anything else.
-_DATE_TEXT = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+_DATE_TEXT = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?\z"
 
 
 def lenient_date(c: Column | str) -> Column:

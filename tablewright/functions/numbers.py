@@ -13,7 +13,7 @@ def whole(c: Column | str) -> Column:
     that are not numbers become NULL instead of failing the job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast("decimal(38,6)").try_cast("bigint")
+    return col.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def whole_or_zero(c: Column | str) -> Column:
@@ -33,18 +33,41 @@ def parse_display_number(c: Column | str) -> Column:
     return F.translate(col, ",", "").try_cast("double")
 
 
+def _exact_sums(c: Column | str) -> tuple[Column, Column, Column, Column]:
+    """Count, sum and sum of squares of whole numbers, and their mean cut to a whole number."""
+    x = (F.col(c) if isinstance(c, str) else c).cast("decimal(38,0)")
+    n = F.nullif(F.count(x), F.lit(0)).cast("decimal(20,0)")
+    total = F.sum(x)
+    return n, total, F.sum(x * x), F.call_function("div", total, n)
+
+
+def _share(part: Column, of: Column) -> Column:
+    """``part / of`` to 18 decimals, for whole numbers of up to 20 digits."""
+    return part.cast("decimal(20,0)") / of.cast("decimal(20,0)")
+
+
+def truncated_mean(c: Column | str) -> Column:
+    """Mean of whole numbers, cut toward zero to a whole number (an aggregate)."""
+    return _exact_sums(c)[3]
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of whole numbers in exact decimal arithmetic (an aggregate).
+
+    ``avg`` adds doubles, which drifts once a sum passes 2^53.
+    """
+    n, total, _, mean = _exact_sums(c)
+    return mean.cast("decimal(20,0)") + _share(total - mean * n, n)
+
+
 def exact_var_pop(c: Column | str) -> Column:
     """Population variance of whole numbers in exact decimal arithmetic (an aggregate).
 
-    ``(n * sum(x^2) - sum(x)^2) / n^2`` with integer sums, so a display text
-    rounded to cents is right even where a double has no cents left (a
-    variance of 1e13 and above). Returns NULL if a sum overflows 38 digits;
-    pair it with ``var_pop`` as a fallback.
+    Squares are taken around the whole part of the mean, so no intermediate
+    value grows faster than the sum of squares, however large the group is.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    x = col.cast("decimal(38,0)")
-    n = F.count(col).cast("decimal(38,0)")
-    s1 = F.try_sum(x)
-    s2 = F.try_sum(F.try_multiply(x, x))
-    num = F.try_subtract(F.try_multiply(n, s2), F.try_multiply(s1, s1))
-    return F.try_divide(num.try_cast("decimal(38,10)"), F.try_multiply(n, n))
+    n, total, squares, mean = _exact_sums(c)
+    rest = total - mean * n
+    around = squares - mean * (total + rest)
+    whole_part = F.floor(around / n)
+    return whole_part + _share(around - whole_part * n, n) - _share(rest, n) * _share(rest, n)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
-from tablewright.functions.numbers import display_number, exact_var_pop
+from tablewright.functions.numbers import display_number, exact_mean, exact_var_pop, truncated_mean
 from tablewright.operators.windows import running_mean
 from tablewright.plans.video.cleaning import (clean_comment_rows, clean_frame,
                                               complete_clean_frame)
@@ -28,8 +28,9 @@ def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_mean_interaction(spark: SparkSession, folder: str) -> DataFrame:
     """Mean interaction per keyword and its display text, sorted by the number."""
     means = clean_frame(spark, folder).groupBy("keyword").agg(
-        F.avg("interaction").alias("mean_interaction"))
-    return (means.withColumn("mean_text", display_number("mean_interaction"))
+        exact_mean("interaction").alias("_mean"))
+    return (means.select("keyword", F.col("_mean").cast("double").alias("mean_interaction"),
+                         display_number("_mean").alias("mean_text"))
             .orderBy(F.col("mean_interaction").desc(), F.col("keyword").asc_nulls_first()))
 
 
@@ -43,20 +44,17 @@ def keyword_max_interaction(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_views_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population variance of views per keyword, with display texts."""
     stats = clean_frame(spark, folder).groupBy("keyword").agg(
-        F.avg("views").alias("mean_views"), F.var_pop("views").alias("_var"),
-        exact_var_pop("views").alias("_exact"))
+        exact_mean("views").alias("_mean"), exact_var_pop("views").alias("_var"))
     return (stats.select(
-        "keyword", "mean_views",
-        F.coalesce(F.col("_exact").cast("double"), F.col("_var")).alias("var_views"),
-        display_number("mean_views").alias("mean_views_text"),
-        F.coalesce(display_number("_exact"), display_number("_var")).alias("var_views_text"))
+        "keyword", F.col("_mean").cast("double").alias("mean_views"), F.col("_var").cast("double").alias("var_views"),
+        display_number("_mean").alias("mean_views_text"), display_number("_var").alias("var_views_text"))
         .orderBy(F.col("mean_views").desc()))
 
 
 def keyword_views_int_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-number mean, minimum and maximum of views per keyword, by maximum."""
     return (clean_frame(spark, folder).groupBy("keyword")
-            .agg(F.avg("views").cast("bigint").alias("mean_views"),
+            .agg(truncated_mean("views").alias("mean_views"),
                  F.min("views").alias("min_views"), F.max("views").alias("max_views"))
             .orderBy(F.col("max_views").desc()))
 

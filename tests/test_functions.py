@@ -1,10 +1,12 @@
 import datetime as dt
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 
 from tablewright.functions.dates import lenient_date, utc_date
 from tablewright.functions.hashing import in_holdout, seeded_md5
-from tablewright.functions.numbers import (display_number, exact_var_pop, parse_display_number,
+from tablewright.functions.numbers import (display_number, exact_mean, exact_var_pop, parse_display_number, truncated_mean,
                                            whole, whole_or_zero)
 from tablewright.functions.text import (contains_any_folded, contains_folded, equals_folded,
                                         starts_with_folded)
@@ -79,3 +81,17 @@ def test_seeded_hash_and_holdout(spark):
     many = spark.range(20000).select(in_holdout("id").alias("h"))
     share = many.filter("h").count() / 20000
     assert 0.18 < share < 0.22
+
+
+def test_means_and_variance_stay_exact_in_large_groups(spark):
+    df = spark.range(20_000_001).select(F.lit(3_000_000_001).alias("x"), (F.col("id") % 2 * 4_000_000_001).alias("y"))
+    mean, cut, variance, spread = df.agg(exact_mean("x"), truncated_mean("x"), exact_var_pop("x"), exact_var_pop("y")).first()
+    n, ones = 20_000_001, 10_000_000
+    assert (mean, cut, variance) == (3_000_000_001, 3_000_000_001, 0)
+    assert abs(Fraction(spread) - Fraction(4_000_000_001**2 * ones * (n - ones), n**2)) < Fraction(1, 10**9)
+
+
+def test_whole_cuts_and_dates_end_where_the_text_does(spark):
+    df = spark.createDataFrame([(2.9999999, "2021-03-04\n"), (-2.9999999, "2021-03-04")], "x double, d string")
+    got = [tuple(r) for r in df.select(whole("x"), lenient_date("d")).collect()]
+    assert got == [(2, None), (-2, dt.date(2021, 3, 4))]
