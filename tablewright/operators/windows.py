@@ -13,18 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_part"
+from tablewright.session import scratch_path
 
-# Partition ids are part of the answer here, so they must be the same in
-# every branch that reads the spread rows: ``repartitionByRange(n)`` asks for
-# exactly n partitions, which adaptive execution never coalesces, and both
-# branches read one reused shuffle whose range bounds were fixed once (a
-# task recomputed after a lost executor uses the same bounds).
+_PART = "_part"
+_LOCAL = "_local"
 
 
 def _spread(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    """``df`` in ranges of ``order``, with each row's range and its position there.
+
+    Both are part of the answer and several branches read them, so the rows are
+    written once and read back: no branch can meet other range bounds.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn(_PART, F.shiftright("_mid", 33))
+              .withColumn(_LOCAL, F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_mid"))
+    path = scratch_path(spark, "ranges")
+    spread.write.parquet(path)
+    return spark.read.schema(spread.schema).parquet(path)
 
 
 def running_mean(df: DataFrame, group: str, order: list[str], value: str,
@@ -55,27 +64,21 @@ def running_mean(df: DataFrame, group: str, order: list[str], value: str,
     mean = ((F.col("_osum") + F.coalesce(F.col("_sum"), F.lit(0)))
             / F.nullif(F.col("_ocnt") + F.col("_cnt"), F.lit(0)))
     return joined.withColumn(out, mean.cast("double")).drop(
-        _PART, "_sum", "_cnt", "_osum", "_ocnt")
+        _PART, _LOCAL, "_sum", "_cnt", "_osum", "_ocnt")
 
 
 def consecutive_index(df: DataFrame, order: list[str], out: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3... in ``order`` (which must be unique), without one-task sorts.
 
-    Rows are range-partitioned and sorted within each task; a task's own row
-    number comes from ``monotonically_increasing_id`` (partition id in the
-    high bits, position in the low bits), and the row counts of earlier tasks
-    (one row per task, so the broadcast is bounded by the partition count)
-    give the offsets.
+    Rows are range-partitioned, sorted and numbered within each task; the row
+    counts of earlier ranges (one row per range, so the broadcast is bounded by
+    the partition count) give the offsets.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-           .withColumn("_mid", F.monotonically_increasing_id())
-           .withColumn(_PART, F.shiftright("_mid", 33))
-           .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    ids = _spread(df, order, partitions)
     counts = ids.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (ids.join(F.broadcast(offsets), _PART)
-            .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop(_PART, "_mid", "_local", "_off"))
+            .withColumn(out, (F.col("_off") + F.col(_LOCAL)).cast("bigint"))
+            .drop(_PART, _LOCAL, "_off"))

@@ -16,7 +16,7 @@ from tablewright.functions.hashing import in_holdout
 from tablewright.operators.features import (as_array, component_sign, feature_pipeline,
                                             fit_linear, label_index_table, regression_scores)
 from tablewright.plans.video.cleaning import CLEAN_VIDEO_COLUMNS, complete_clean_frame
-from tablewright.session import job_output
+from tablewright.session import job_output, scratch_path
 from tablewright.sources.files import write_parquet
 
 NUMERIC_FEATURES = ["likes_f", "views_f", "year_f", "month_f"]
@@ -36,7 +36,7 @@ def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
     their input, so the clean rows are written once to the work folder and
     every pass reads that copy instead of repeating the cleaning shuffle.
     """
-    staged = job_output(spark, folder, "video", "model_input")
+    staged = scratch_path(spark, "model_input")
     write_parquet(complete_clean_frame(spark, folder), staged)
     videos = spark.read.parquet(staged).withColumn("month", F.month("published_at"))
     inputs = videos.withColumns({
@@ -67,7 +67,7 @@ def train_comment_regression(spark: SparkSession, folder: str, seed: int = 42) -
     """
     from pyspark.ml.functions import array_to_vector
 
-    path = job_output(spark, folder, "video", "regression_input")
+    path = scratch_path(spark, "regression_input")
     write_parquet(prepared_frame(spark, folder).select("video_id", "comments", "features_normal"),
                   path)
     rows = (spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([ensure_checkpoint_dir(spark), "tablewright", *parts])
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the work folder for a copy that only this call reads back."""
+    return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+
+
 def source_tag(folder: str) -> str:
     """A short stable tag of an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]

@@ -133,3 +133,15 @@ def test_join_salted_equals_plain_join(spark):
     plain = rows(a.join(b, "title"))
     assert rows(join_salted(a, b, "title", ["hot"], salts=5, salt_of="vid")) == plain
     assert rows(join_salted(a, b, "title", [], salts=5)) == plain
+
+
+def test_numbers_and_means_do_not_need_a_reused_shuffle(spark):
+    df = spark.range(200_000).selectExpr("(id * 7919) % 200000 AS t", "id % 3 AS g")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = consecutive_index(df, ["t"], "pos")
+        assert numbered.where("pos <> t + 1").count() == 0 and numbered.count() == 200_000
+        means = running_mean(df.selectExpr("0 AS g", "t"), "g", ["t"], "t")
+        assert means.where("abs(running_mean - t / 2) > 1e-6").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
