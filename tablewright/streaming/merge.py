@@ -72,31 +72,35 @@ def partition_merge_writer(spark: SparkSession, path: str, partition: str, merge
     the first batch. The merge must give the same result when the batch is
     already contained in the current rows, which makes a replayed batch
     harmless. The merged partitions are staged first, because Spark will not
-    overwrite a path that the same job reads.
+    overwrite a path that the same job reads. A restart after any interruption
+    goes on from what was committed: a table counts as seeded once its first
+    complete write left ``_SUCCESS``, and merged partitions that were staged in
+    full are only copied again, never merged anew from a half-written table.
     """
     from pyspark.sql import functions as F
 
-    from tablewright.sources.files import delete_own_path, list_children
+    from tablewright.sources.files import delete_own_path, path_exists
 
-    def has_data() -> bool:
-        # A dynamic partition overwrite leaves no marker at the root, so
-        # existing data is recognised by its partition folders.
-        return any(n.startswith(f"{partition}=") for n in list_children(spark, path))
+    def committed(folder: str) -> bool:
+        return path_exists(spark, f"{folder}/_SUCCESS")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         staged = f"{path}_staging/batch_{batch_id}"
-        batch.write.mode("overwrite").parquet(f"{staged}/batch")
-        rows = session.read.parquet(f"{staged}/batch")
-        if not has_data() and initial is not None:
+        if not committed(path) and initial is not None:
             initial().write.mode("overwrite").partitionBy(partition).parquet(path)
-        current = None
-        if has_data():
-            touched = [r[0] for r in rows.select(partition).distinct().collect()]
-            current = session.read.parquet(path).filter(F.col(partition).isin(touched))
-        merge(current, rows).write.mode("overwrite").parquet(f"{staged}/merged")
+        if not committed(f"{staged}/merged"):
+            batch.write.mode("overwrite").parquet(f"{staged}/batch")
+            rows = session.read.parquet(f"{staged}/batch")
+            current = None
+            if committed(path):
+                touched = [r[0] for r in rows.select(partition).distinct().collect()]
+                current = session.read.parquet(path).filter(F.col(partition).isin(touched))
+            merge(current, rows).write.mode("overwrite").parquet(f"{staged}/merged")
+        # The first write replaces the whole folder, which leaves the marker.
+        mode = "dynamic" if committed(path) else "static"
         (session.read.parquet(f"{staged}/merged").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+         .option("partitionOverwriteMode", mode).partitionBy(partition).parquet(path))
         delete_own_path(spark, staged)
 
     return write_batch

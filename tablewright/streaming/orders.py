@@ -93,32 +93,23 @@ def order_updates_stream(spark: SparkSession, folder: str, out: str | None = Non
     return orders_from_state(spark.read.parquet(out))
 
 
-def daily_change_counts(feed: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def daily_change_counts(feed: DataFrame) -> DataFrame:
     """Distinct changes per UTC day and operation (redelivered copies count once).
 
-    Without ``dedupe_horizon`` every update id ever seen stays in the
-    stream's state, which is exact. With a horizon such as ``"30 days"`` the
-    state only covers changes that recent: copies are recognised as long as
-    they arrive within the horizon, and a change older than that is dropped.
+    Every update id ever seen stays in the stream's state, which is exact; give
+    large feeds the RocksDB state store.
     """
-    if dedupe_horizon is None:
-        unique = feed.dropDuplicates(["update_id"])
-    else:
-        unique = feed.withWatermark("changed_at", dedupe_horizon).dropDuplicatesWithinWatermark(
-            ["update_id"])
-    return unique.groupBy(utc_date("changed_at").alias("day"), "op").agg(
+    return feed.dropDuplicates(["update_id"]).groupBy(utc_date("changed_at").alias("day"), "op").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def daily_change_counts_stream(spark: SparkSession, folder: str, out: str | None = None,
                                checkpoint: str | None = None,
-                               files_per_batch: int | None = None,
-                               dedupe_horizon: str | None = None) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Changes per day and operation from the feed, deduplicated across batches.
 
     The set of seen update ids lives in the stream's state, so a copy
-    arriving in a later batch is still recognised (``dedupe_horizon`` bounds
-    that state, see ``daily_change_counts``). The small result table is
+    arriving in a later batch is still recognised. The small result table is
     rewritten as a new version after each batch.
     """
     source = table_path(folder, "order_updates")
@@ -126,7 +117,7 @@ def daily_change_counts_stream(spark: SparkSession, folder: str, out: str | None
     default_out, default_cp = stream_dirs(spark, "daily_change_counts", source)
     out, checkpoint = out or default_out, checkpoint or default_cp
     writer = versioned_batch_writer(spark, out, replace_all)
-    query = (daily_change_counts(stream, dedupe_horizon).writeStream.outputMode("complete")
+    query = (daily_change_counts(stream).writeStream.outputMode("complete")
              .foreachBatch(writer).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

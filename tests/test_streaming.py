@@ -129,11 +129,22 @@ def test_watermark_drops_too_late_rows(spark, scratch):
     assert sum(counts.values()) == 3        # hours before the watermark are final
 
 
-def test_bounded_dedupe_horizon(spark, scratch):
-    out, cp = scratch + "/out", scratch + "/cp"
-    add_part(spark, scratch, "order_updates", [feed_row(1, 1, "upsert", 0), feed_row(2, 1, "delete", 1)], 0)
-    O.daily_change_counts_stream(spark, scratch, out=out, checkpoint=cp, dedupe_horizon="2 days")
-    add_part(spark, scratch, "order_updates", [feed_row(1, 1, "upsert", 0), feed_row(3, 2, "upsert", 60)], 1)
-    got = rows(O.daily_change_counts_stream(spark, scratch, out=out, checkpoint=cp,
-                                            dedupe_horizon="2 days"))
-    assert got == [(dt.date(2022, 3, 1), "delete", 1), (dt.date(2022, 3, 1), "upsert", 2)]
+def test_interrupted_seeding_and_merging_recover(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tablewright.streaming.merge import partition_merge_writer, upsert_by_key
+
+    path = scratch + "/table"
+    seed = spark.range(10).select("id", (F.col("id") % 5).alias("part"), F.lit("old").alias("v"))
+    write = partition_merge_writer(spark, path, "part", upsert_by_key(["id"]), initial=lambda: seed)
+    # Made-up leftovers of a seeding that was stopped after one partition.
+    seed.filter("part = 1").drop("part").write.parquet(f"{path}/part=1")
+    batch = spark.createDataFrame([(1, 1, "new"), (12, 2, "new")], "id long, part long, v string")
+    write(batch, 0)
+    want = {i: "old" for i in range(10)} | {1: "new", 12: "new"}
+    assert {r.id: r.v for r in spark.read.parquet(path).collect()} == want
+    # A merge that was staged in full, but whose copy was stopped with a partition gone.
+    merged = spark.read.parquet(path).filter("part = 3").withColumn("v", F.lit("newer"))
+    merged.select("id", F.col("part").cast("long"), "v").write.parquet(f"{path}_staging/batch_1/merged")
+    write(spark.createDataFrame([(3, 3, "newer")], "id long, part long, v string"), 1)
+    assert {r.id: r.v for r in spark.read.parquet(path).collect()} == want | {3: "newer", 8: "newer"}
