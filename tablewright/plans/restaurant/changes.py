@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.changes import merge_changes, set_null_where, update_where
 from tablewright.operators.windows import consecutive_index
-from tablewright.plans.restaurant.integrity import check_delete_restrict
+from tablewright.plans.restaurant.integrity import check_delete_restrict, staff_selection
 from tablewright.plans.restaurant.lookups import COMPLETED
-from tablewright.session import job_output
+from tablewright.session import job_output, scratch_path
 from tablewright.sources.files import VersionedDataset, write_parquet, write_parquet_if_absent
 from tablewright.sources.tables import Tables
 
@@ -70,12 +70,12 @@ def delete_staff_restricted(spark: SparkSession, folder: str,
 
     Referenced rows stay and are reported: the ``check_delete_restrict`` rows
     are written to ``blocked_report`` (a review table) and their number is
-    logged. Without ``tax_ids`` every staff row is a candidate, which removes
-    all staff members that no order refers to.
+    logged. Without ``tax_ids`` every staff row that has one is a candidate; a row
+    with no tax id is never deleted.
     """
     t = Tables(spark, folder)
     staff = t.staff
-    chosen = staff if tax_ids is None else staff.filter(F.col("tax_id").isin(list(tax_ids)))
+    chosen = staff_selection(staff, tax_ids)
     path = blocked_report or job_output(spark, folder, "restaurant", "blocked_staff_deletes")
     write_parquet(check_delete_restrict(spark, folder, tax_ids), path)
     blocked = spark.read.parquet(path).select("staff_id")
@@ -88,9 +88,9 @@ def backup_orders(spark: SparkSession, folder: str, backup_path: str | None = No
                   table_name: str | None = None) -> DataFrame:
     """Copy the orders table to a backup unless the backup already exists.
 
-    The existence check is on the backup's files, so it holds across sessions
-    and catalogs; an existing backup is left exactly as it was. The backup is
-    also registered as a catalog table.
+    A backup exists once its files are committed, whatever the session or
+    catalog; it is then left exactly as it was, and a copy that was interrupted
+    is made again. With ``table_name`` it is also registered as a catalog table.
     """
     path = backup_path or job_output(spark, folder, "restaurant", "orders_backup")
     write_parquet_if_absent(Tables(spark, folder).restaurant_orders, path)
@@ -133,3 +133,26 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     numbered = consecutive_index(fresh, ["changed_at", "update_id"], "position")
     top = orders.agg(F.max("order_id")).scalar()
     return numbered.select("update_id", (top + F.col("position")).alias("new_order_id"))
+
+
+def append_new_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The orders table with the feed's new orders appended under fresh consecutive ids.
+
+    New orders are upserts of order ids that the table lacks. ``target`` holds the
+    versions of the enlarged table and, in each, which update made which order: a
+    rerun starts from the latest version and appends only updates that it lacks.
+    """
+    t = Tables(spark, folder)
+    dataset = VersionedDataset(spark, target or scratch_path(spark, "appended_orders"))
+    columns = t.restaurant_orders.columns
+    latest = dataset.latest_version()
+    orders = (t.restaurant_orders.withColumn("update_id", F.lit(None).cast("bigint")) if latest is None
+              else dataset.read(latest))
+    fresh = (t.order_updates.filter(F.col("op") == "upsert").dropDuplicates(["update_id"])
+             .join(t.restaurant_orders.select("order_id"), "order_id", "left_anti")
+             .join(orders.select("update_id").filter("update_id IS NOT NULL"), "update_id", "left_anti"))
+    numbered = consecutive_index(fresh, ["changed_at", "update_id"], "position")
+    top = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
+    added = numbered.withColumn("order_id", top + F.col("position")).select(*columns, "update_id")
+    version = dataset.write(orders.select(*columns, "update_id").unionByName(added))
+    return dataset.read(version).select(*columns)

@@ -120,9 +120,9 @@ def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return _rule_check(spark, folder, "type_bounds")
 
 
-def _staff_selection(staff: DataFrame, tax_ids: Iterable[str] | None) -> DataFrame:
+def staff_selection(staff: DataFrame, tax_ids: Iterable[str] | None) -> DataFrame:
     if tax_ids is None:
-        return staff
+        return staff.filter(F.col("tax_id").isNotNull())
     return staff.filter(F.col("tax_id").isin(list(tax_ids)))
 
 
@@ -130,11 +130,11 @@ def check_delete_restrict(spark: SparkSession, folder: str,
                           tax_ids: Iterable[str] | None = None) -> DataFrame:
     """Staff rows chosen for deletion (by tax id) that orders still refer to.
 
-    Without ``tax_ids`` every staff row is a candidate, which lists all staff
+    Without ``tax_ids`` every staff row that has one is a candidate, which lists all staff
     members that cannot be removed.
     """
     t = Tables(spark, folder)
-    chosen = _staff_selection(t.staff, tax_ids)
+    chosen = staff_selection(t.staff, tax_ids)
     return C.referenced_rows(chosen, "staff_id", t.restaurant_orders, "staff_id", "n_orders")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.restaurant.joins import line_value, star
 from tablewright.plans.restaurant.lookups import ABOVE_MEAN, BELOW_MEAN
-from tablewright.session import job_output
+from tablewright.session import scratch_path
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
@@ -75,6 +75,11 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return order_summary(Tables(spark, folder)).select("order_id", "diner_name", "order_total")
 
 
+# ``avg`` would round to six decimals first; one division with enough of them rounds once.
+MEAN_TOTAL = ("round(cast(sum(order_total) AS decimal(24,2)) "
+              "/ nullif(cast(count(order_total) AS decimal(12,0)), 0), 2)")
+
+
 def order_vs_mean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Label every order's total as above, below or at the mean order total.
 
@@ -85,10 +90,10 @@ def order_vs_mean(spark: SparkSession, folder: str, out: str | None = None) -> D
     join. Orders missing from the summary, or with no total, are at the mean.
     """
     t = Tables(spark, folder)
-    path = out or job_output(spark, folder, "restaurant", "order_totals")
+    path = out or scratch_path(spark, "order_totals")
     write_parquet(order_summary(t).select("order_id", "order_total"), path)
     totals = spark.read.parquet(path)
-    mean = totals.agg(F.round(F.avg("order_total"), 2)).scalar()
+    mean = totals.agg(F.expr(MEAN_TOTAL)).scalar()
     verdict = (F.when(F.col("order_total") > mean, F.lit(ABOVE_MEAN))
                .when(F.col("order_total") < mean, F.lit(BELOW_MEAN))
                .otherwise(F.lit(AT_MEAN)))
@@ -142,9 +147,9 @@ def register_order_verdict_function(spark: SparkSession, summary_view: str = SUM
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(oid BIGINT) RETURNS STRING
         RETURN CASE
           WHEN (SELECT max(order_total) FROM {summary_view} WHERE order_id = oid)
-               > (SELECT round(avg(order_total), 2) FROM {summary_view}) THEN '{ABOVE_MEAN}'
+               > (SELECT {MEAN_TOTAL} FROM {summary_view}) THEN '{ABOVE_MEAN}'
           WHEN (SELECT max(order_total) FROM {summary_view} WHERE order_id = oid)
-               < (SELECT round(avg(order_total), 2) FROM {summary_view}) THEN '{BELOW_MEAN}'
+               < (SELECT {MEAN_TOTAL} FROM {summary_view}) THEN '{BELOW_MEAN}'
           ELSE '{AT_MEAN}' END
     """)
     return name

@@ -61,8 +61,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_parquet_if_absent(df: DataFrame, path: str) -> None:
-    """Write only when nothing exists at ``path`` yet; an existing copy is kept."""
-    df.write.mode("ignore").parquet(path)
+    """Write unless a committed copy exists at ``path``; one that was interrupted is replaced."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
