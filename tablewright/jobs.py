@@ -14,6 +14,7 @@ from tablewright.plans.restaurant import changes as r_changes
 from tablewright.plans.restaurant import joins as r_joins
 from tablewright.plans.restaurant import reports as r_reports
 from tablewright.plans.shop import dashboard as s_dashboard
+from tablewright.plans.video import exports as v_exports
 from tablewright.plans.video import ingest as v_ingest
 from tablewright.plans.video import cleaning as v_cleaning
 from tablewright.plans.video import reports as v_reports
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "delete_staff_restricted": r_changes.delete_staff_restricted,
     "backup_orders": r_changes.backup_orders,
     "assign_order_ids": r_changes.assign_order_ids,
+    "append_new_orders": r_changes.append_new_orders,
     "product_ingredients": r_joins.product_ingredients,
     "orders_with_diner": r_joins.orders_with_diner,
     "orders_with_diner_and_staff": r_joins.orders_with_diner_and_staff,
@@ -87,6 +89,8 @@ JOBS: dict[str, Job] = {
     "shop_sample": s_dashboard.shop_sample,
     "shop_review_trend": s_dashboard.shop_review_trend,
     "shop_dashboard_data": s_dashboard.shop_dashboard_data,
+    "video_csv_ingest": v_exports.video_csv_ingest,
+    "comment_csv_quarantine": v_exports.comment_csv_quarantine,
     "ingest_video_stats": v_ingest.ingest_video_stats,
     "ingest_video_comments": v_ingest.ingest_video_comments,
     "clean_videos": v_cleaning.clean_videos,
