@@ -23,12 +23,19 @@ def main(argv: list[str] | None = None) -> int:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    from tablewright.session import local_session
+    from pyspark import SparkConf
+    from pyspark.sql import SparkSession
 
-    spark = local_session()
+    from tablewright.session import RECOMMENDED_CONF, local_session
+
+    if SparkConf().contains("spark.master"):  # started by spark-submit, for the cluster it names
+        spark = SparkSession.builder.config(map=RECOMMENDED_CONF).getOrCreate()
+    else:
+        spark = local_session()
     result = JOBS[args.name](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
+        result = spark.read.parquet(args.out)
     result.show(args.show, truncate=60)
     return 0
 
