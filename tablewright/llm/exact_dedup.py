@@ -65,11 +65,12 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
     Rows repeated with the same ``doc_id`` count as copies too: one stays.
     """
-    digest = free_name(docs, "digest")
-    kept = kept_copies(docs, salts).select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"))
-    rows = docs.withColumn(digest, F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, ""), 256))
-    same = rows[digest].eqNullSafe(kept["_digest"]) & rows["doc_id"].eqNullSafe(kept["_keep_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    key = free_name(docs, "key")  # one column for both steps, so that texts are shuffled once for them
+    named = lambda digest, doc_id: F.concat_ws(":", digest, F.col(doc_id).cast("string")).alias(key)
+    content = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
+    kept = kept_copies(docs, salts).select(named("digest", "keep_id"))
+    return (docs.select("*", named(F.sha2(content, 256), "doc_id")).join(kept, key, "left_semi")
+            .dropDuplicates([key]).select(docs.columns))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
