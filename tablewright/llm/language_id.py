@@ -23,7 +23,7 @@ BUCKETS = 1 << 13
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: Below this lead over the next language a prediction is ambiguous.
-LEAD = 0.05
+LEAD = 0.02
 
 #: A-Z in lower case; every other ASCII byte that is no letter is a space.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
