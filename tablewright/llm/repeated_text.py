@@ -10,7 +10,9 @@ in the same bucket wherever they occur.
 1. Entries (q-gram, hash of all their windows, document) meet by q-gram. An entry
    whose windows all occur in an earlier document is settled: they go.
 2. Entries that share only their q-gram with another document send their few
-   bytes, and the refinement finds which of their windows repeat.
+   bytes, and the refinement finds which of their windows repeat. Where a common
+   passage goes on in very many ways, each window goes to a bucket of its own,
+   and each batch of documents sends the same window only once.
 3. The texts lose the bytes that those windows cover.
 """
 
@@ -29,6 +31,8 @@ from tablewright.llm.words import U, mix, span_hashes
 
 LENGTH = 50
 GRAM = 16
+#: A q-gram with more different entries than this (a few megabytes) deals them out again, window by window.
+CROWD = 50_000
 BYTE_VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.int64).astype(U) * U(2) + U(1)
 #: ``gram`` keeps the upper half of a q-gram's hash: the bucket stands for the rest.
 ENTRY = np.dtype([("gram", "<u4"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
@@ -107,10 +111,10 @@ def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """Marks of the entries of one bucket: 2 x number, plus 1 if settled; other marked entries are open."""
+    """Marks of the entries of one bucket: 4 x number, plus 1 if settled, 2 if open and crowded; others are open."""
     rows = _unpacked(table.column("packed"))
     if table.column("bucket")[0].as_py() < 0:
-        return pa.table({"doc_id": rows["doc"], "mark": rows["nth"] * 2 + 1})
+        return pa.table({"doc_id": rows["doc"], "mark": rows["nth"] * 4 + 1})
     rows = rows[np.lexsort((rows["doc"], rows["all"], rows["gram"]))]
     new_gram = rows["gram"][1:] != rows["gram"][:-1]
     new_all = new_gram | (rows["all"][1:] != rows["all"][:-1])
@@ -119,9 +123,11 @@ def _compared(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.concatenate(([True], new_gram)))
     low, high = np.minimum.reduceat(rows["doc"], starts), np.maximum.reduceat(rows["doc"], starts)
     kinds = np.add.reduceat(np.concatenate(([1], new_all)), starts)
-    open_ = np.repeat((low != high) & (kinds > 1), np.diff(np.append(starts, len(rows)))) & ~settled
+    sizes = np.diff(np.append(starts, len(rows)))
+    open_ = np.repeat((low != high) & (kinds > 1), sizes) & ~settled
+    crowded = np.repeat(kinds > CROWD, sizes) & open_
     keep = settled | open_
-    return pa.table({"doc_id": rows["doc"][keep], "mark": (rows["nth"] * 2 + settled)[keep]})
+    return pa.table({"doc_id": rows["doc"][keep], "mark": (rows["nth"] * 4 + settled + 2 * crowded)[keep].astype(np.int32)})
 
 
 def refine(data: np.ndarray, length: int) -> np.ndarray:
@@ -149,6 +155,21 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
 
 
+def _dealt(windows: list[tuple[int, int, bytes]], length: int, buckets: int) -> list[tuple]:
+    """Single windows by bucket of their own hash; those that an earlier document of the batch has are settled."""
+    if not windows:
+        return []
+    data, doc = np.frombuffer(b"".join(w for _, _, w in windows), np.uint8), np.array([d for d, _, _ in windows])
+    at = np.arange(len(windows)) * length
+    ids = refine(data, length)[at]
+    order = np.lexsort((doc, ids))
+    gone = np.zeros(len(ids), bool)
+    gone[order] = _later(doc[order], ids[order][1:] != ids[order][:-1])
+    place = (span_hashes(data, at, at + length, BYTE_VALUES) % U(buckets)).tolist()
+    return [(-1 - d % buckets, d, a, a + length, None) if settled else (bucket, d, a, a + length, raw)
+            for (d, a, raw), settled, bucket in zip(windows, gone.tolist(), place)]
+
+
 SPANS = "bucket long, doc_id long, start long, stop long, bytes binary"
 
 
@@ -156,17 +177,20 @@ def _opened(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Settled spans (``bytes`` null), and the bytes of open entries by bucket."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, alone = [], []
             for doc, packed, marks in zip(*(batch.column(c) for c in ("doc_id", "packed", "marks"))):
                 doc, data = doc.as_py(), np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
                 marks = np.sort(marks.values.to_numpy())
                 first, end, gram = entries(data, length)
-                gone = marks[marks % 2 == 1] // 2
+                gone = marks[marks % 4 == 1] // 4
                 for a, b in zip(*_merged(first[gone], end[gone] + (length - 1))):
                     rows.append((-1 - doc % buckets, doc, int(a), int(b), None))
-                for i in (marks[marks % 2 == 0] // 2).tolist():
+                for i in (marks[marks % 4 == 2] // 4).tolist():
+                    alone += [(doc, a, data[a:a + length].tobytes()) for a in range(int(first[i]), int(end[i]))]
+                for i in (marks[marks % 4 == 0] // 4).tolist():
                     a, b = int(first[i]), int(end[i]) + length - 1
                     rows.append((int(gram[i] % U(buckets)), doc, a, b, data[a:b].tobytes()))
+            rows += _dealt(alone, length, buckets)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
                                                  ["bucket", "doc_id", "start", "stop", "bytes"])

@@ -9,7 +9,7 @@ import pytest
 from tablewright.llm.components import components
 from tablewright.llm.exact_dedup import copy_groups, drop_copies
 from tablewright.llm.jaccard_join import near_equal
-from tablewright.llm import jaccard_join
+from tablewright.llm import jaccard_join, repeated_text
 from tablewright.llm.repeated_text import remove_repeats
 
 SCHEMA = "doc_id long, text string"
@@ -88,7 +88,9 @@ def test_drop_copies_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.distinct().where("doc_id is null or doc_id <> 2").collect()))
 
 
-def test_remove_repeats_against_every_window(spark):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_remove_repeats_against_every_window(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rows, length = made_up_texts(seed=4), 24
     seen, wanted = set(), {}
     for i, text in rows:
