@@ -73,7 +73,7 @@ def test_hot_keys_reach_the_scan(spark, sf001):
 def test_running_mean_has_no_single_task_step(spark, sf0001):
     from tablewright.plans.video.reports import keyword_running_mean_likes
     text = plan_text(keyword_running_mean_likes(spark, sf0001))
-    assert "rangepartitioning(keyword" in text
+    assert "hashpartitioning(_part" in text  # the ranges of a keyword go to different tasks
     assert "SinglePartition" not in text
 
 
