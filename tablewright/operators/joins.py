@@ -11,7 +11,7 @@ the result is the same whichever keys the sample flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,23 +51,38 @@ def join_skewed(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
 
 
 def join_salted(left: DataFrame, right: DataFrame, key: str, hot: list,
-                salts: int = 16, salt_of: str | None = None) -> DataFrame:
+                salts: int = 16, salt_of: str | None = None, hot_right: list | None = None) -> DataFrame:
     """Inner ``left.join(right, key)`` for many-to-many keys, with hot keys spread by salting.
 
-    Rows of ``left`` with a hot key get a salt in ``[0, salts)`` (from a hash
-    of column ``salt_of``, so it is reproducible); rows of ``right`` with a
-    hot key are copied once per salt. A hot key's pairs are then produced by
-    ``salts`` tasks instead of one, and every pair still appears exactly
-    once. Other keys take the ordinary join.
+    ``hot`` lists keys with many rows in ``left``, ``hot_right`` those with many
+    in ``right`` (they win where both do). Rows of the heavy side get a salt in
+    ``[0, salts)``, rows of the light side are copied once per salt: the pairs
+    of a key are then produced by ``salts`` tasks, and every pair still appears
+    exactly once. Other keys take the ordinary join. ``salt_of`` names a column
+    of ``left`` that varies within a key.
     """
-    if not hot:
-        return left.join(right, key)
-    is_hot = F.col(key).isin(hot)
-    salt_source = F.col(salt_of) if salt_of else F.col(key)
-    salted_left = left.filter(is_hot).withColumn(
-        "_salt", F.pmod(F.xxhash64(salt_source), F.lit(salts)).cast("int"))
-    copied_right = right.filter(is_hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_pairs = salted_left.join(copied_right, [key, "_salt"]).drop("_salt")
-    cold_pairs = left.filter(~is_hot).join(right.filter(~is_hot), key)
-    return hot_pairs.unionByName(cold_pairs)
+    heavy_right = list(hot_right or [])
+    heavy_left = [k for k in hot if k not in set(heavy_right)]
+    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    parts = [left.join(right, key)]
+    if heavy_left or heavy_right:
+        cold = ~F.col(key).isin(heavy_left + heavy_right)
+        parts = [left.filter(cold).join(right.filter(cold), key)]
+    if heavy_left:
+        source = F.xxhash64(salt_of) if salt_of else F.monotonically_increasing_id()
+        parts.append(_salted(left, source, right, every, key, heavy_left, salts))
+    if heavy_right:
+        # Rows may be equal in all columns, so their place in the scan tells them apart.
+        pairs = _salted(right, F.monotonically_increasing_id(), left, every, key, heavy_right, salts)
+        parts.append(pairs.select(parts[0].columns))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _salted(heavy: DataFrame, source: Column, light: DataFrame, every: Column, key: str, keys: list,
+            salts: int) -> DataFrame:
+    chosen = F.col(key).isin(keys)
+    return (heavy.filter(chosen).withColumn("_salt", F.pmod(source, F.lit(salts)).cast("int"))
+            .join(light.filter(chosen).withColumn("_salt", every), [key, "_salt"]).drop("_salt"))

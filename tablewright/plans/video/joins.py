@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import hot_keys, join_salted, join_skewed
 from tablewright.plans.video.cleaning import clean_comment_rows, complete_clean_frame, clean_frame
-from tablewright.session import job_output
+from tablewright.session import job_output, scratch_path
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
@@ -86,15 +86,17 @@ def video_comment_pairs(spark: SparkSession, folder: str, partitions: int | None
     read from the written files' footers, is logged.
     """
     videos, comments = register_pair_views(spark, folder, partitions)
-    hot = hot_keys(spark.table(comments), "video_id")
+    hot = hot_keys(Tables(spark, folder).video_comments, "video_id")
     if hot:
         listed = ", ".join("'" + str(k).replace("'", "''") + "'" for k in hot)
         sql = VIDEO_COMMENT_PAIRS_SPLIT_SQL.format(videos=videos, comments=comments, hot=listed)
     else:
         sql = VIDEO_COMMENT_PAIRS_SQL.format(videos=videos, comments=comments)
     pairs = spark.sql(sql)
-    if narrow_to:
-        pairs = pairs.coalesce(narrow_to)
+    if narrow_to:  # the join itself keeps its width; only a copy of its result is narrowed
+        full = scratch_path(spark, "pairs")
+        write_parquet(pairs, full)
+        pairs = spark.read.parquet(full).coalesce(narrow_to)
     path = out or job_output(spark, folder, "video", "video_comment_pairs")
     write_parquet(pairs, path)
     written = spark.read.parquet(path)
@@ -118,13 +120,15 @@ def pair_count(pairs: DataFrame) -> int:
 def trending_title_join(spark: SparkSession, folder: str) -> DataFrame:
     """Clean videos matched to trending rows with exactly the same title (all pairs).
 
-    Titles common on either side (found from small samples) are joined with
-    salting, so the pairs of a very common title are produced by many tasks.
+    Titles common on either side (found from small samples of the raw tables)
+    are joined with salting of that side, so the pairs of a very common title
+    are produced by many tasks.
     """
     videos = clean_frame(spark, folder).select("title", "video_id").filter(
         F.col("title").isNotNull())
     trending = Tables(spark, folder).trending_videos.select(
         "title", "channel_title", "category_id", "tags")
-    hot = sorted(set(hot_keys(trending, "title")) | set(hot_keys(videos, "title")))
-    return join_salted(videos, trending, "title", hot, salt_of="video_id").select(
+    hot = hot_keys(Tables(spark, folder).video_stats, "title")
+    return join_salted(videos, trending, "title", hot, salt_of="video_id",
+                       hot_right=hot_keys(trending, "title")).select(
         "title", "video_id", "channel_title", "category_id", "tags")

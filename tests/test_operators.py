@@ -133,6 +133,26 @@ def test_join_salted_equals_plain_join(spark):
     plain = rows(a.join(b, "title"))
     assert rows(join_salted(a, b, "title", ["hot"], salts=5, salt_of="vid")) == plain
     assert rows(join_salted(a, b, "title", [], salts=5)) == plain
+    assert rows(join_salted(a, b, "title", ["t2"], salts=5, hot_right=["hot", "t2"])) == plain
+
+
+def test_a_title_that_is_heavy_on_the_right_is_spread(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.operators.joins import join_salted
+    left = spark.createDataFrame([("a", 1)], "title string, vid int")
+    right = spark.range(200_000, numPartitions=8).select(F.lit("a").alias("title"), F.lit("same").alias("channel"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        pairs = join_salted(left, right, "title", [], hot_right=["a"])
+        held = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for name in ("autoBroadcastJoinThreshold", "adaptive.enabled"):
+            spark.conf.unset(f"spark.sql.{name}")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sum(held) == 200_000 and len(held) >= 8 and max(held) <= 60_000
 
 
 def test_numbers_and_means_do_not_need_a_reused_shuffle(spark):
