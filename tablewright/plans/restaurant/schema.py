@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewright.sources.tables import SCHEMAS
+from tablewright.sources.tables import table_path
 
 RESTAURANT_TABLES = ["staff", "diners", "menu_products", "menu_details", "restaurant_orders"]
 # Columns the schema declares NOT NULL (Parquet tables accept the
@@ -20,12 +20,12 @@ REQUIRED_COLUMNS = {
 DECLARED_TYPES = {("staff", "salary"): T.DecimalType(10, 2)}
 
 
-def declared_schema(table: str) -> T.StructType:
-    """The table's declared schema: the input's columns, with declared overrides."""
+def declared_schema(table: str, source: T.StructType) -> T.StructType:
+    """The table's declared schema: the columns of its input, with declared overrides."""
     return T.StructType([
         T.StructField(f.name, DECLARED_TYPES.get((table, f.name), f.dataType),
                       (table, f.name) not in REQUIRED_COLUMNS)
-        for f in SCHEMAS[table].fields])
+        for f in source.fields])
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -47,7 +47,7 @@ def create_restaurant_schema(spark: SparkSession, folder: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for table in RESTAURANT_TABLES:
-        schema = declared_schema(table)
+        schema = declared_schema(table, spark.read.parquet(table_path(folder, table)).schema)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(schema)}) "
                   "USING parquet")
         created = spark.table(f"`{database}`.`{table}`").schema
