@@ -81,6 +81,8 @@ JOBS: dict[str, Job] = {
     "monthly_order_report": r_reports.monthly_order_report,
     "staff_sales_summary": r_reports.staff_sales_summary,
     "menu_price_drift": r_reports.menu_price_drift,
+    "diner_retention": r_reports.diner_retention,
+    "dish_pair_affinity": r_reports.dish_pair_affinity,
     "shop_price_histogram": s_dashboard.shop_price_histogram,
     "shop_price_rating_points": s_dashboard.shop_price_rating_points,
     "shop_correlation_matrix": s_dashboard.shop_correlation_matrix,

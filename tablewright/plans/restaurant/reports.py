@@ -168,3 +168,41 @@ def menu_price_drift(spark: SparkSession, folder: str) -> DataFrame:
                  .alias("drifted_orders"),
                  F.min("price").alias("min_stored_price"),
                  F.max("price").alias("max_stored_price")))
+
+
+def diner_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first order, how many diners ordered again in each later month.
+
+    Orders are first reduced to one row per diner and month, so what follows does
+    not depend on how often a diner orders.
+    """
+    active = (Tables(spark, folder).restaurant_orders.filter("diner_id IS NOT NULL AND order_date IS NOT NULL")
+              .select("diner_id", F.trunc("order_date", "month").alias("month")).distinct())
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("diner_id")))
+    months = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = cohorts.groupBy("cohort", months.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("diners"))
+    size = F.first("diners").over(Window.partitionBy("cohort").orderBy("months_later"))  # month 0 has the whole cohort
+    return counts.withColumn("share", F.col("diners") / size)
+
+
+def dish_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu products that the same diners order, with how much more often than by chance.
+
+    A diner's products are gathered once (never more than the menu has) and
+    paired within that row, so orders are shuffled once and pairs are counted
+    where they arise.
+    """
+    t = Tables(spark, folder)
+    baskets = (t.restaurant_orders.filter("diner_id IS NOT NULL")
+               .join(t.menu_products.select("product_id").distinct(), "product_id", "left_semi")
+               .groupBy("diner_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    diners = baskets.agg(F.count(F.lit(1))).scalar()
+    later = F.expr("slice(products, at + 2, size(products))")
+    pairs = (baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+             .select("product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("diners_both")))
+    a, b = (single.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    lift = F.col("diners_both").cast("double") * diners / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (pairs.join(a, "product_a").join(b, "product_b")
+            .select("product_a", "product_b", "diners_both", lift.alias("lift")))
