@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.restaurant.joins import line_value, star
+from tablewright.plans.restaurant.joins import line_value, menu_prices, star
 from tablewright.plans.restaurant.lookups import ABOVE_MEAN, BELOW_MEAN
 from tablewright.session import scratch_path
 from tablewright.sources.files import write_parquet
@@ -80,25 +80,35 @@ MEAN_TOTAL = ("round(cast(sum(order_total) AS decimal(24,2)) "
               "/ nullif(cast(count(order_total) AS decimal(12,0)), 0), 2)")
 
 
+def every_order_total(t: Tables) -> DataFrame:
+    """Each order with its summary total, NULL for orders that the summary leaves out."""
+    orders = t.restaurant_orders.select("order_id", "diner_id", "staff_id", "product_id", "quantity")
+    diners = t.diners.select("diner_id", F.lit(True).alias("has_diner"))
+    staff = t.staff.select("staff_id", F.lit(True).alias("has_staff"))
+    return (orders.join(menu_prices(t).drop("product_name"), "product_id", "left")
+            .join(staff, "staff_id", "left").join(diners, "diner_id", "left")
+            .select("order_id", F.when(F.col("has_diner") & F.col("has_staff"), line_value())
+                    .alias("order_total")))
+
+
 def order_vs_mean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Label every order's total as above, below or at the mean order total.
 
-    The summary's totals (two narrow columns) are written once to the work
-    folder, so the four-way join runs once and feeds both the mean and the
-    per-order labels. The mean (rounded to cents) is a scalar subquery over
-    that copy: one small aggregate whose value every task receives, with no
-    join. Orders missing from the summary, or with no total, are at the mean.
+    Every order is written once with its total to the work folder, so the
+    four-way join runs once and feeds both the mean and the labels. The mean
+    (rounded to cents) is a scalar subquery over that copy: one small aggregate
+    whose value every task receives, with no join. Orders missing from the
+    summary, or with no total, are at the mean.
     """
     t = Tables(spark, folder)
     path = out or scratch_path(spark, "order_totals")
-    write_parquet(order_summary(t).select("order_id", "order_total"), path)
+    write_parquet(every_order_total(t), path)
     totals = spark.read.parquet(path)
     mean = totals.agg(F.expr(MEAN_TOTAL)).scalar()
     verdict = (F.when(F.col("order_total") > mean, F.lit(ABOVE_MEAN))
                .when(F.col("order_total") < mean, F.lit(BELOW_MEAN))
                .otherwise(F.lit(AT_MEAN)))
-    return (t.restaurant_orders.select("order_id").join(totals, "order_id", "left")
-            .select("order_id", "order_total", verdict.alias("verdict")))
+    return totals.select("order_id", "order_total", verdict.alias("verdict"))
 
 
 def product_ingredient_lookup(spark: SparkSession, folder: str) -> DataFrame:
