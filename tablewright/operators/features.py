@@ -9,7 +9,7 @@ results can be stored and compared anywhere.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -31,14 +31,11 @@ def label_index_table(df: DataFrame, col: str, out: str = "index") -> DataFrame:
     return numbered.select(col, "n", (F.col("_pos") - 1).cast("double").alias(out))
 
 
-def feature_pipeline(label_col: str, numeric_cols: list[str], index_col: str,
-                     vector_col: str = "features", scaled_col: str = "features_normal",
-                     component_col: str = "pca_vector") -> Pipeline:
-    """Index a label, assemble a vector, scale it by its deviation, project on one component."""
+def feature_pipeline(numeric_cols: list[str], vector_col: str = "features",
+                     scaled_col: str = "features_normal", component_col: str = "pca_vector") -> Pipeline:
+    """Assemble a vector, scale it by its deviation, project on one component."""
     return Pipeline(stages=[
-        StringIndexer(inputCol=label_col, outputCol=index_col,
-                      stringOrderType="frequencyDesc", handleInvalid="error"),
-        VectorAssembler(inputCols=[*numeric_cols, index_col], outputCol=vector_col,
+        VectorAssembler(inputCols=numeric_cols, outputCol=vector_col,
                         handleInvalid="error"),
         StandardScaler(inputCol=vector_col, outputCol=scaled_col, withMean=False, withStd=True),
         PCA(k=1, inputCol=scaled_col, outputCol=component_col),

@@ -32,17 +32,20 @@ def keyword_index_map(spark: SparkSession, folder: str) -> DataFrame:
 def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Complete clean videos with month, keyword index, vectors and the component score.
 
-    The estimators (label index, scaler, component) each make a pass over
-    their input, so the clean rows are written once to the work folder and
-    every pass reads that copy instead of repeating the cleaning shuffle.
+    The keyword numbers, the scaler and the component each need a pass over the
+    rows, so the clean rows are written once to the work folder and every pass
+    reads that copy instead of repeating the cleaning shuffle. Keywords are free
+    text, so their numbers stay a table that rows are joined to.
     """
     staged = scratch_path(spark, "model_input")
     write_parquet(complete_clean_frame(spark, folder), staged)
     videos = spark.read.parquet(staged).withColumn("month", F.month("published_at"))
-    inputs = videos.withColumns({
+    numbers = scratch_path(spark, "keyword_numbers")
+    write_parquet(label_index_table(videos, "keyword", "keyword_index").drop("n"), numbers)
+    inputs = videos.join(spark.read.parquet(numbers), "keyword").withColumns({
         "likes_f": F.col("likes").cast("double"), "views_f": F.col("views").cast("double"),
         "year_f": F.col("year").cast("double"), "month_f": F.col("month").cast("double")})
-    model = feature_pipeline("keyword", NUMERIC_FEATURES, "keyword_index").fit(inputs)
+    model = feature_pipeline([*NUMERIC_FEATURES, "keyword_index"]).fit(inputs)
     sign = component_sign(model)
     out = model.transform(inputs)
     return out.select(
@@ -59,18 +62,17 @@ def prepare_video_features(spark: SparkSession, folder: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-def train_comment_regression(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def train_comment_regression(spark: SparkSession, folder: str, seed: int = 42,
+                             prepared: str | None = None) -> DataFrame:
     """Fit comments ~ scaled features on about 80% of videos and score the rest.
 
-    The prepared rows are written once and read back, so fitting and scoring
-    reuse them instead of recomputing the feature pipeline.
+    ``prepared`` names a dataset that ``prepare_video_features`` has written;
+    without it the features are built first.
     """
     from pyspark.ml.functions import array_to_vector
 
-    path = scratch_path(spark, "regression_input")
-    write_parquet(prepared_frame(spark, folder).select("video_id", "comments", "features_normal"),
-                  path)
-    rows = (spark.read.parquet(path)
+    videos = spark.read.parquet(prepared) if prepared else prepare_video_features(spark, folder)
+    rows = (videos.select("video_id", "comments", "features_normal")
             .withColumn("x", array_to_vector("features_normal"))
             .withColumn("is_test", in_holdout("video_id", seed)))
     train = rows.filter(~F.col("is_test"))
