@@ -20,6 +20,7 @@ from tablewright.plans.video import cleaning as v_cleaning
 from tablewright.plans.video import reports as v_reports
 from tablewright.plans.video import features as v_features
 from tablewright.plans.video import joins as v_joins
+from tablewright.plans.video import sentiment as v_sentiment
 from tablewright.streaming import comments as stream_comments
 from tablewright.streaming import orders as stream_orders
 
@@ -33,6 +34,7 @@ JOBS: dict[str, Job] = {
     "check_type_bounds": r_integrity.check_type_bounds,
     "check_delete_restrict": r_integrity.check_delete_restrict,
     "restaurant_integrity_report": r_integrity.restaurant_integrity_report,
+    "load_restaurant_tables": r_integrity.load_restaurant_tables,
     "menu_above_price": r_lookups.menu_above_price,
     "diners_born_before_year": r_lookups.diners_born_before_year,
     "details_with_ingredient": r_lookups.details_with_ingredient,
@@ -63,6 +65,8 @@ JOBS: dict[str, Job] = {
     "backup_orders": r_changes.backup_orders,
     "assign_order_ids": r_changes.assign_order_ids,
     "append_new_orders": r_changes.append_new_orders,
+    "order_history": r_changes.order_history,
+    "merge_duplicate_diners": r_changes.merge_duplicate_diners,
     "product_ingredients": r_joins.product_ingredients,
     "orders_with_diner": r_joins.orders_with_diner,
     "orders_with_diner_and_staff": r_joins.orders_with_diner_and_staff,
@@ -116,9 +120,11 @@ JOBS: dict[str, Job] = {
     "approx_distinct_videos_per_day": v_reports.approx_distinct_videos_per_day,
     "channel_trending_summary": v_reports.channel_trending_summary,
     "trending_top_videos_per_day": v_reports.trending_top_videos_per_day,
+    "trending_tag_summary": v_reports.trending_tag_summary,
     "keyword_index_map": v_features.keyword_index_map,
     "prepare_video_features": v_features.prepare_video_features,
     "train_comment_regression": v_features.train_comment_regression,
+    "label_comment_sentiment": v_sentiment.label_comment_sentiment,
     "engagement_join": v_joins.engagement_join,
     "video_comment_pairs": v_joins.video_comment_pairs,
     "video_comment_pairs_copartitioned": v_joins.video_comment_pairs_copartitioned,

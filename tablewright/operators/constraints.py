@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import folded
 
 VIOLATION_COLUMNS = ["table_name", "column_name", "row_id", "value"]
 
@@ -49,3 +50,16 @@ def referenced_rows(parent: DataFrame, pk: str, child: DataFrame, fk: str,
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def repeats_of_earlier(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Rows whose ``column`` equals that of a row with a smaller ``key``: ``key`` and that ``first`` key.
+
+    Text is compared ignoring case and accents; NULL equals nothing. Values
+    held once are dropped before rows meet their group, and a group is never
+    gathered: each row only learns the smallest key.
+    """
+    values = df.where(F.col(column).isNotNull()).select(key, folded(column).alias("_value"))
+    shared = (values.groupBy("_value").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").drop("_n"))
+    return values.join(shared, "_value").where(F.col(key) > F.col("first")).select(key, "first")

@@ -82,3 +82,34 @@ def consecutive_index(df: DataFrame, order: list[str], out: str = "position",
     return (ids.join(F.broadcast(offsets), _PART)
             .withColumn(out, (F.col("_off") + F.col(_LOCAL)).cast("bigint"))
             .drop(_PART, _LOCAL, "_off"))
+
+
+def number_states(df: DataFrame, key: str, start: str, order: list[str], is_state: str,
+                  version: str = "version", end: str = "valid_to") -> DataFrame:
+    """Follow the rows of each ``key`` in ``order``: number them and find where each one ends.
+
+    ``end`` is the next row's ``start`` (NULL for the last). ``version`` counts only
+    rows where ``is_state`` holds. Rows are spread over ranges of the full order,
+    so a key with very many rows is shared by many tasks. Only keys that cross
+    a range border need what lies in other ranges: at most two rows per range,
+    which is why that table can be broadcast.
+    """
+    spread = _spread(df, [key, *order], None)
+    own = Window.partitionBy(_PART, key).orderBy(_LOCAL)
+    counted = F.count(F.when(F.col(is_state), F.lit(1)))
+    per_range = spread.groupBy(key, _PART).agg(
+        counted.alias("_n"), F.min_by(start, _LOCAL).alias("_start"))
+    by_key = Window.partitionBy(key)
+    ranges = by_key.orderBy(_PART)
+    borders = (per_range.withColumn("_ranges", F.count(F.lit(1)).over(by_key))
+               .where("_ranges > 1")
+               .select(key, _PART,
+                       F.coalesce(F.sum("_n").over(ranges.rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias("_before"),
+                       F.lead("_start").over(ranges).alias("_next")))
+    running = counted.over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    followed = spread.select("*", running.alias("_count"), F.lead(start).over(own).alias("_lead"))
+    return (followed.join(F.broadcast(borders), [key, _PART], "left")
+            .withColumn(version, (F.col("_count") + F.coalesce("_before", F.lit(0))).cast("int"))
+            .withColumn(end, F.coalesce("_lead", "_next"))
+            .drop(_PART, _LOCAL, "_count", "_lead", "_before", "_next"))

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.changes import merge_changes, set_null_where, update_where
-from tablewright.operators.windows import consecutive_index
+from tablewright.operators.constraints import repeats_of_earlier
+from tablewright.operators.graph import components
+from tablewright.operators.windows import consecutive_index, number_states
 from tablewright.plans.restaurant.integrity import check_delete_restrict, staff_selection
 from tablewright.plans.restaurant.lookups import COMPLETED
-from tablewright.session import job_output, scratch_path
+from tablewright.session import job_output, kept_output, scratch_path
 from tablewright.sources.files import VersionedDataset, write_parquet, write_parquet_if_absent
 from tablewright.sources.tables import Tables
 
@@ -92,7 +94,7 @@ def backup_orders(spark: SparkSession, folder: str, backup_path: str | None = No
     catalog; it is then left exactly as it was, and a copy that was interrupted
     is made again. With ``table_name`` it is also registered as a catalog table.
     """
-    path = backup_path or job_output(spark, folder, "restaurant", "orders_backup")
+    path = backup_path or kept_output(spark, folder, "restaurant", "orders_backup")
     write_parquet_if_absent(Tables(spark, folder).restaurant_orders, path)
     if table_name:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{path}'")
@@ -112,7 +114,7 @@ def apply_order_updates(spark: SparkSession, folder: str, target: str | None = N
     same feed always yields the same table, so a rerun or a resumed run is
     safe. Returns the written version.
     """
-    path = target or job_output(spark, folder, "restaurant", "orders")
+    path = target or kept_output(spark, folder, "restaurant", "orders")
     dataset = VersionedDataset(spark, path)
     version = dataset.write(merged_orders(spark, folder))
     return dataset.read(version)
@@ -156,3 +158,43 @@ def append_new_orders(spark: SparkSession, folder: str, target: str | None = Non
     added = numbered.withColumn("order_id", top + F.col("position")).select(*columns, "update_id")
     version = dataset.write(orders.select(*columns, "update_id").unionByName(added))
     return dataset.read(version).select(*columns)
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that every order has had, with the time span in which it was valid.
+
+    The first state of an order in the table has no ``valid_from``; each upsert
+    of the feed starts another one. The next change, a delete included, ends a
+    state. The states without ``valid_to`` are the orders after all changes.
+    """
+    t = Tables(spark, folder)
+    values = [c for c in t.restaurant_orders.columns if c != "order_id"]
+    stored = t.restaurant_orders.select(
+        "order_id", F.lit(None).cast("timestamp").alias("valid_from"),
+        F.lit(None).cast("bigint").alias("update_id"), F.lit(True).alias("is_state"), *values)
+    changes = t.order_updates.dropDuplicates(["update_id"]).select(
+        "order_id", F.col("changed_at").alias("valid_from"), "update_id",
+        (F.col("op") == "upsert").alias("is_state"), *values)
+    states = number_states(stored.unionByName(changes), "order_id", "valid_from",
+                           ["valid_from", "update_id"], "is_state")
+    return states.where("is_state").select("order_id", "version", "valid_from", "valid_to", *values)
+
+
+def merge_duplicate_diners(spark: SparkSession, folder: str, orders_out: str | None = None) -> DataFrame:
+    """The person behind every diner row, and the orders moved to that person's first row.
+
+    Rows with the same tax id or the same email (ignoring case and accents) are
+    one person, through any chain of such matches; NULL and empty text match
+    nothing. The orders are written to ``orders_out``.
+    """
+    t = Tables(spark, folder)
+    matches = [repeats_of_earlier(t.diners.where(F.col(c) != ""), "diner_id", c) for c in ("tax_id", "email")]
+    person = (components(matches[0].union(matches[1]))
+              .select(F.col("node").alias("diner_id"), F.col("component").alias("person_id"))
+              .where("diner_id <> person_id"))
+    moved = F.coalesce("person_id", "diner_id")
+    orders = t.restaurant_orders.join(person, "diner_id", "left").withColumn("diner_id", moved)
+    write_parquet(orders.select(t.restaurant_orders.columns),
+                  orders_out or job_output(spark, folder, "restaurant", "orders_by_person"))
+    return t.diners.select("diner_id").join(person, "diner_id", "left").select(
+        "diner_id", moved.alias("person_id"))

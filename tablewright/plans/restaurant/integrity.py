@@ -16,7 +16,7 @@ from tablewright.operators import constraints as C
 from tablewright.sources.catalog import register_table
 from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
-from tablewright.session import job_output
+from tablewright.session import job_output, scratch_path
 
 PRIMARY_KEYS = {
     "staff": "staff_id",
@@ -73,9 +73,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Rows sharing a value of a unique column with another row (case/accent-blind)."""
     tables = _tables(spark, folder)
-    parts = [part for table in UNIQUE
-             for part in _key_and_unique_violations(tables[table], table, PRIMARY_KEYS[table])[1:]]
-    return C.union_all(parts).select(*C.VIOLATION_COLUMNS)
+    return C.union_all(_unique_violations(tables[t], t) for t in UNIQUE).select(*C.VIOLATION_COLUMNS)
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,74 +136,48 @@ def check_delete_restrict(spark: SparkSession, folder: str,
     return C.referenced_rows(chosen, "staff_id", t.restaurant_orders, "staff_id", "n_orders")
 
 
-def _key_and_unique_violations(df: DataFrame, table: str, id_col: str) -> list[DataFrame]:
-    """Primary-key and unique-column violations of one table from a single aggregation.
-
-    Every row contributes its key (compared exactly) and each unique value
-    (compared ignoring case and accents); one grouped count over
-    ``(column, value)`` then serves all of the table's checks. Expressions
-    are written as SQL text so each step is a single call into the JVM.
-    """
-    entries = [f"named_struct('column_name', '{id_col}', 'exact', CAST(`{id_col}` AS STRING), "
-               "'value', CAST(NULL AS STRING))"]
-    entries += [f"named_struct('column_name', '{c}', 'exact', CAST(NULL AS STRING), "
-                f"'value', CAST(`{c}` AS STRING))" for c in UNIQUE.get(table, [])]
-    exploded = (df.selectExpr(f"CAST(`{id_col}` AS BIGINT) AS row_id",
-                              f"explode(array({', '.join(entries)})) AS e")
-                .selectExpr("row_id", "e.column_name", "e.exact", "e.value",
-                            "collate(e.value, 'UNICODE_CI_AI') AS _k"))
-    counted = exploded.groupBy("column_name", "exact", "_k").count()
-    keys = (counted.where(f"column_name = '{id_col}' AND (exact IS NULL OR count > 1)")
-            .selectExpr("'primary_key' AS rule", f"'{table}' AS table_name", "column_name",
-                        "CAST(NULL AS BIGINT) AS row_id", "exact AS value"))
-    if not UNIQUE.get(table):
-        return [keys]
-    repeated = counted.where(f"column_name <> '{id_col}' AND _k IS NOT NULL AND count > 1")
-    unique = (exploded.where(f"column_name <> '{id_col}' AND _k IS NOT NULL")
-              .join(repeated.select("column_name", "_k"), ["column_name", "_k"], "left_semi")
-              .selectExpr("'unique' AS rule", f"'{table}' AS table_name", "column_name",
-                          "row_id", "value"))
-    return [keys, unique]
+def _unique_violations(df: DataFrame, table: str) -> DataFrame:
+    """Rows sharing a unique value with another row, all unique columns in one aggregation."""
+    entries = ", ".join(f"named_struct('column_name', '{c}', 'value', CAST(`{c}` AS STRING))"
+                        for c in UNIQUE[table])
+    values = (df.selectExpr(f"CAST(`{PRIMARY_KEYS[table]}` AS BIGINT) AS row_id",
+                            f"explode(array({entries})) AS e")
+              .where("e.value IS NOT NULL")
+              .selectExpr("row_id", "e.column_name", "e.value",
+                          "collate(e.value, 'UNICODE_CI_AI') AS _k"))
+    repeated = values.groupBy("column_name", "_k").count().where("count > 1")
+    return (values.join(repeated, ["column_name", "_k"], "left_semi")
+            .selectExpr("'unique' AS rule", f"'{table}' AS table_name", "column_name", "row_id",
+                        "value"))
 
 
 def _reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """All reference checks as one anti join, scanning each child table once.
-
-    Child rows are exploded into ``(table, column, row_id, value)`` and
-    matched against the union of parent keys tagged with the same
-    ``(table, column)``.
-    """
-    children, parents = [], []
-    for child in sorted({c for c, _, _ in REFERENCES}):
-        refs = [(fk, parent) for c, fk, parent in REFERENCES if c == child]
-        entries = ", ".join(f"named_struct('column_name', '{fk}', 'ref', `{fk}`)"
-                            for fk, _ in refs)
-        children.append(tables[child].selectExpr(
-            f"'{child}' AS table_name", f"CAST(`{PRIMARY_KEYS[child]}` AS BIGINT) AS row_id",
-            f"explode(array({entries})) AS e")
-            .selectExpr("table_name", "e.column_name", "row_id", "e.ref")
-            .where("ref IS NOT NULL"))
-        for fk, parent in refs:
-            parents.append(tables[parent].selectExpr(
-                f"'{child}' AS table_name", f"'{fk}' AS column_name",
-                f"`{PRIMARY_KEYS[parent]}` AS ref").where("ref IS NOT NULL"))
-    orphans = C.union_all(children).join(C.union_all(parents).distinct(),
-                                         ["table_name", "column_name", "ref"], "left_anti")
-    return orphans.selectExpr("'foreign_key' AS rule", "table_name", "column_name", "row_id",
-                              "CAST(ref AS STRING) AS value")
+    """References to missing parents: one anti join each, so small parents can be broadcast."""
+    parts = []
+    for child, fk, parent in REFERENCES:
+        rows = tables[child].where(f"`{fk}` IS NOT NULL").selectExpr(
+            f"CAST(`{PRIMARY_KEYS[child]}` AS BIGINT) AS row_id", f"`{fk}` AS ref")
+        known = tables[parent].selectExpr(f"`{PRIMARY_KEYS[parent]}` AS ref")
+        parts.append(rows.join(known, "ref", "left_anti").selectExpr(
+            "'foreign_key' AS rule", f"'{child}' AS table_name", f"'{fk}' AS column_name",
+            "row_id", "CAST(ref AS STRING) AS value"))
+    return C.union_all(parts)
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation of every rule as one list: ``rule, table_name, column_name, row_id, value``.
 
     Per table, the row-local rules (required values, lengths, amounts) share
-    one scan and the key and unique checks share one aggregation; all
-    references are checked by a single anti join.
+    one scan. Keys are counted as numbers; only the text of people's unique
+    columns is compared ignoring case and accents.
     """
     tables = _tables(spark, folder)
     parts = []
     for table, id_col in PRIMARY_KEYS.items():
-        parts += _key_and_unique_violations(tables[table], table, id_col)
+        parts.append(C.primary_key_violations(tables[table], table, id_col).selectExpr(
+            "'primary_key' AS rule", "table_name", "column_name", "CAST(NULL AS BIGINT) AS row_id", "value"))
+        if table in UNIQUE:
+            parts.append(_unique_violations(tables[table], table))
         rules = row_rule_predicates(table)
         if rules:
             parts.append(row_rule_violations(tables[table], table, rules))
@@ -245,3 +217,48 @@ def restaurant_integrity_report(spark: SparkSession, folder: str, out: str | Non
     write_parquet(integrity_violations(spark, folder), path)
     register_table(spark, table, path)
     return spark.read.parquet(path)
+
+
+def _with_reasons(df: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ``reasons``: the rules that each row breaks, given the ``accepted`` parent rows."""
+    key = PRIMARY_KEYS[table]
+    columns = df.columns
+    reasons = [F.expr(f"CASE WHEN {broken} THEN '{rule}: {c}' END")
+               for rule, c, broken in row_rule_predicates(table)]
+    for c in UNIQUE.get(table, []):
+        clashes = C.repeats_of_earlier(df.select(key, c), key, c).select(key, F.lit(True).alias(f"_clash_{c}"))
+        df = df.join(clashes, key, "left")
+        reasons.append(F.when(F.col(f"_clash_{c}"), F.lit(f"unique: {c}")))
+    for child, fk, parent in REFERENCES:
+        if child == table:
+            known = accepted[parent].select(F.col(PRIMARY_KEYS[parent]).alias(fk), F.lit(True).alias(f"_has_{fk}"))
+            df = df.join(known, fk, "left")
+            reasons.append(F.when(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull(), F.lit(f"foreign_key: {fk}")))
+    found = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
+    return df.select(*columns, found.alias("reasons"))
+
+
+def load_restaurant_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the rows that comply with the declared rules and set the others aside.
+
+    Of rows that share a unique value, the one with the smallest id has it. A
+    row that refers to a rejected row is rejected too, so parents are loaded
+    first. ``target`` gets ``accepted/<table>`` with unchanged rows and
+    ``rejected/<table>`` with the rows and their ``reasons``. Returns the verdict on
+    every row.
+    """
+    path = target or job_output(spark, folder, "restaurant", "loaded")
+    accepted: dict[str, DataFrame] = {}
+    verdicts = []
+    parents_first = sorted(PRIMARY_KEYS, key=lambda name: any(child == name for child, _, _ in REFERENCES))
+    for name in parents_first:
+        table = _tables(spark, folder)[name]
+        staged = scratch_path(spark, f"checked_{name}")
+        write_parquet(_with_reasons(table, name, accepted), staged)
+        checked = spark.read.parquet(staged)
+        write_parquet(checked.where("size(reasons) = 0").drop("reasons"), f"{path}/accepted/{name}")
+        write_parquet(checked.where("size(reasons) > 0"), f"{path}/rejected/{name}")
+        accepted[name] = spark.read.parquet(f"{path}/accepted/{name}")
+        verdicts.append(checked.select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"),
+                                       (F.size("reasons") == 0).alias("accepted")))
+    return C.union_all(verdicts)

@@ -8,7 +8,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
@@ -182,3 +182,35 @@ def trending_top_videos_per_day(spark: SparkSession, folder: str, k: int = 5) ->
             .filter(F.col("position") <= k)
             .select("trending_date", "position", "trend_video_id", "title", "channel_title",
                     "views"))
+
+
+# A tag in double quotes may hold the separator, and two quotes in it stand for one.
+QUOTED_TAG = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
+def tag_list(tags: Column) -> Column:
+    """The tags of a ``|``-separated list; ``[none]`` has none, and empty tags are left out."""
+    listed = F.when(tags != "[none]", F.concat(F.lit("|"), tags))
+    parts = F.regexp_extract_all(listed, F.lit(rf"\|(?:{QUOTED_TAG}(?=\||\z)|[^|]*)"), F.lit(0))
+
+    def bare(part: Column) -> Column:
+        tag = F.substring(part, 2, 2**31 - 1)
+        return F.when(tag.rlike(rf"\A{QUOTED_TAG}\z"),
+                      F.replace(F.regexp_replace(tag, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))).otherwise(tag)
+
+    return F.filter(F.transform(parts, bare), lambda tag: tag != "")
+
+
+def trending_tag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag: its trending videos, the sum of their peak views, first and last day.
+
+    Rows are first reduced to one per tag and video, so a tag that most videos
+    carry is spread over many tasks before its totals are added up.
+    """
+    trending = Tables(spark, folder).trending_videos
+    tagged = trending.select(F.explode(tag_list(F.col("tags"))).alias("tag"), "trend_video_id", "views", "trending_date")
+    per_video = tagged.groupBy("tag", "trend_video_id").agg(
+        F.max("views").alias("peak"), F.min("trending_date").alias("first_day"), F.max("trending_date").alias("last_day"))
+    return per_video.groupBy("tag").agg(
+        F.count("trend_video_id").alias("videos"), F.sum("peak").alias("peak_views"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))

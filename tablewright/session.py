@@ -78,11 +78,16 @@ def source_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
-def job_output(spark: SparkSession, folder: str, *parts: str) -> str:
-    """Default output folder of a job reading ``folder``: ``<work>/<parts>/<source tag>``."""
+def kept_output(spark: SparkSession, folder: str, *parts: str) -> str:
+    """The output folder that all runs over ``folder`` share: ``<work>/<parts>/<source tag>``."""
     return work_path(spark, *parts, source_tag(folder))
 
 
+def job_output(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Default output folder of one run, so results of earlier or parallel runs stay readable."""
+    return f"{kept_output(spark, folder, *parts)}/{uuid.uuid4().hex}"
+
+
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
                 cores: int = 8) -> dict[str, str]:
     """Suggested settings for an input of ``input_bytes`` on ``cores`` task slots.

@@ -15,7 +15,7 @@ WRITING_OR_STREAMING = {
     "train_comment_regression", "engagement_join", "ingest_video_stats", "ingest_video_comments",
     "shop_dashboard_data", "comment_ingest_stream", "comment_sentiment_stream",
     "comment_volume_watermarked", "order_updates_stream", "daily_change_counts_stream",
-    "create_restaurant_schema",
+    "create_restaurant_schema", "load_restaurant_tables", "label_comment_sentiment",
 }
 
 

@@ -1,4 +1,4 @@
-from tablewright.session import job_output, sizing_conf, source_tag
+from tablewright.session import job_output, kept_output, sizing_conf, source_tag
 
 
 def test_sizing_scales_with_input():
@@ -12,5 +12,10 @@ def test_sizing_scales_with_input():
 def test_outputs_are_per_source(spark):
     a = job_output(spark, "/data/a", "video", "clean")
     b = job_output(spark, "/data/b", "video", "clean")
-    assert a != b and a.endswith(source_tag("/data/a")) and "/tablewright/video/clean/" in a
+    assert a != b and f"/{source_tag('/data/a')}/" in a and "/tablewright/video/clean/" in a
     assert source_tag("/data/a/") == source_tag("/data/a")
+
+
+def test_runs_do_not_share_an_output(spark):
+    assert job_output(spark, "/data/a", "video") != job_output(spark, "/data/a", "video")
+    assert kept_output(spark, "/data/a", "video") == kept_output(spark, "/data/a/", "video")
