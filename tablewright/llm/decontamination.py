@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of five template words are looked up among those of the benchmark. An
 item counts as leaked when such windows cover most of its words, and when each
 of its values was replaced consistently: a name or number that comes back in the
-item must also come back in the text.
+item must also come back in the text. Each place of a text is judged by itself, so
+other sentences of the same pattern do not hide a copy.
 """
 
 from __future__ import annotations
@@ -63,6 +64,63 @@ class Template:
         return [runs(self.typed, WINDOW), runs(self.literal, WINDOW)]
 
 
+def _bound(values: dict[int, int], own: np.ndarray, other: np.ndarray) -> dict[int, int] | None:
+    """``values`` with what further values of an item became in the text, or None where that contradicts them."""
+    values = dict(values)
+    for before, after in zip(own.tolist(), other.tolist()):
+        if values.setdefault(before, after) != after:
+            return None
+    return values
+
+
+def _copies(own: Template, doc: Template, at: np.ndarray, start: np.ndarray, slot: np.ndarray) -> Iterator[tuple[float, int]]:
+    """Share of words found and minus the number of changed values, for each place of the text that holds the item.
+
+    Word ``start`` of the text stands for word ``at`` of the item, in rows of one
+    window each; ``slot`` tells which of these are values. The words of a place
+    are equally far from those of the item. Words that it lacks come from the
+    nearest places around it that agree with its values, so a copy may have words
+    more or less, or a sentence moved.
+    """
+    n = len(own.typed)
+    if len(np.unique(at)) < MIN_COVER * n:
+        return
+
+    def judged(words: int, values: dict[int, int] | None) -> Iterator[tuple[float, int]]:
+        if values is not None and words >= MIN_COVER * n:
+            yield words / n, -sum(a != b for a, b in values.items())
+
+    # Parts spread over the whole text, unchanged ones first.
+    same = (own.literal[at] == doc.literal[start]).all(axis=1)
+    order = np.argsort(same, kind="stable")
+    chosen = dict(zip(at[order].ravel().tolist(), zip(start[order].ravel().tolist(), slot[order].ravel().tolist())))
+    pairs = np.array([(a, s) for a, (s, value) in chosen.items() if value], int).reshape(-1, 2)
+    yield from judged(len(chosen), _bound({}, own.literal[pairs[:, 0]], doc.literal[pairs[:, 1]]))
+
+    shift = (start - at).ravel()
+    order = np.lexsort((at.ravel(), shift))
+    shift, at, slot = shift[order], at.ravel()[order], slot.ravel()[order]
+    once = np.concatenate(([True], (np.diff(shift) != 0) | (np.diff(at) != 0)))
+    shift, at, slot = shift[once], at[once], slot[once]
+    shifts, first = np.unique(shift, return_index=True)
+    last = np.append(first[1:], len(shift))
+    low, high = np.searchsorted(shifts, shifts - n), np.searchsorted(shifts, shifts + n, "right")
+    for middle in np.flatnonzero(last[high - 1] - first[low] >= MIN_COVER * n).tolist():
+        around = np.arange(low[middle], high[middle])
+        missing, values = np.ones(n, bool), {}
+        for i in around[np.argsort(np.abs(shifts[around] - shifts[middle]), kind="stable")].tolist():
+            rows = np.arange(first[i], last[i])[missing[at[first[i]:last[i]]]]
+            held = rows[slot[rows]]
+            more = _bound(values, own.literal[at[held]], doc.literal[at[held] + shifts[i]])
+            if more is not None:
+                values, missing[at[rows]] = more, False
+            elif i == middle:
+                break
+            if not missing.any():
+                break
+        yield from judged(n - int(missing.sum()), values)
+
+
 class Benchmark:
     """The windows of some benchmark items, ready to be probed."""
 
@@ -75,35 +133,41 @@ class Benchmark:
         self.hashes = hashes[order]
         self.item = np.concatenate([np.full(len(h), n) for h, n, _ in rows] or [np.empty(0, int)])[order]
         self.at = np.concatenate([p for _, _, p in rows] or [np.empty(0, int)])[order]
+        self.least = np.array([MIN_COVER * len(item.typed) / WINDOW for item in self.items])  # windows that a copy has
         self.seen = np.zeros(1 << 22, bool)  # most windows of a text are ruled out by 22 bits of their hash
         self.seen[self.hashes >> U(42)] = True
 
-    def leaks(self, text: memoryview) -> list[dict]:
-        """Items that the text holds, with the share of their words found and whether values were changed."""
-        doc = Template(text)
-        pairs: dict[int, dict[int, int]] = {}
+    def hits(self, doc: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Items with enough windows in the text, and where these start in the item and in the text."""
+        found = []
         for hashes in doc.windows():
             near = np.flatnonzero(self.seen[hashes >> U(42)])
             low, high = (np.searchsorted(self.hashes, hashes[near], side) for side in ("left", "right"))
-            for start, a, b in zip(near.tolist(), low.tolist(), high.tolist()):
-                for row in range(a, b):  # which word of the text stands for which word of the item
-                    item, at = int(self.item[row]), int(self.at[row])
-                    size = min(WINDOW, len(self.items[item].typed))
-                    if size == WINDOW or len(doc.typed) >= size:
-                        pairs.setdefault(item, {}).update((at + i, start + i) for i in range(size))
+            count = high - low
+            rows = np.repeat(high - np.cumsum(count), count) + np.arange(count.sum())
+            found.append((self.item[rows], self.at[rows], np.repeat(near, count)))
+        item, at, start = (np.concatenate(x) for x in zip(*found))
+        if not len(item):
+            return
+        order = np.argsort(item, kind="stable")
+        items, first, count = np.unique(item[order], return_index=True, return_counts=True)
+        for i in np.flatnonzero(count >= self.least[items]).tolist():
+            rows = order[first[i]:first[i] + count[i]]
+            yield int(items[i]), at[rows], start[rows]
+
+    def leaks(self, text: memoryview) -> list[dict]:
+        """Items that the text holds, with the share of their words found and how many values were changed."""
+        doc = Template(text)
         found = []
-        for item, places in pairs.items():
+        for item, at, start in self.hits(doc):
             own = self.items[item]
-            cover = len(places) / len(own.typed)
-            if cover < MIN_COVER:
+            size = np.arange(min(WINDOW, len(own.typed)))
+            if len(doc.typed) < len(size):
                 continue
-            values: dict[int, set[int]] = {}
-            for at, start in places.items():
-                if own.slot[at]:
-                    values.setdefault(int(own.literal[at]), set()).add(int(doc.literal[start]))
-            if all(len(v) == 1 for v in values.values()):
-                found.append({"item_id": self.ids[item], "cover": cover,
-                              "changed_values": sum(v != {k} for k, v in values.items())})
+            at, start = at[:, None] + size, start[:, None] + size
+            best = max(_copies(own, doc, at, start, own.slot[at]), default=None)
+            if best:
+                found.append({"item_id": self.ids[item], "cover": best[0], "changed_values": -best[1]})
         return found
 
 

@@ -4,7 +4,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import find_leaks
+from tablewright.llm.decontamination import Benchmark, find_leaks
 from tablewright.llm.language_id import codewords, held_out, identify, train
 
 SCHEMA = "doc_id long, text string"
@@ -48,6 +48,20 @@ def test_questions_with_changed_values_are_found(spark):
         assert got == {0: [], 1: [], 2: [], 3: [(7, False)], 4: [(7, True)], 5: [], 6: [], 7: [(7, False)]}
 
 
+def leaks(item, *texts):
+    """Per text, how many values of the item were changed in it; None where the item is not found."""
+    known = Benchmark([(1, item)])
+    return [found[0]["changed_values"] if found else None for found in (known.leaks(t.encode()) for t in texts)]
+
+
+def test_sentences_of_the_same_pattern_do_not_hide_a_copy():
+    changed = QUESTION.replace("Lisbon", "Oslo").replace("40", "75")
+    other = " The bus leaves Rome with 30 people."
+    longer = changed.replace("Then Anna", "Then of course Anna")
+    assert leaks(QUESTION, changed + other, other + changed, other + longer + other * 9, changed + QUESTION + other) == [2, 2, 2, 0]
+    assert leaks(QUESTION, changed.replace("to Oslo", "to Bonn") + other, other * 9) == [None, None]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"score": F.lit(1), "leaks": F.lit("x")})
     columns = docs.columns
