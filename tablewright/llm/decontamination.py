@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import read, utf8
-from tablewright.llm.words import U, runs, words
+from tablewright.llm.words import U, mix, runs, words
 
 WINDOW = 5
 MIN_COVER = 0.8
@@ -41,27 +41,50 @@ NUMBER, NAME, UNIT = U(1), U(2), U(3)
 
 
 class Template:
-    """A text's words (``literal``), its words with placeholders (``typed``), and which are placeholders."""
+    """A text's words (``literal``), its words with placeholders (``typed``), and which are placeholders (``slot``).
+
+    The capital letter of a sentence's first word does not tell whether it is a
+    name. Such words (``opener``) stay as they are in ``typed``, and windows are
+    also made with a placeholder for them.
+    """
 
     def __init__(self, text: bytes | memoryview):
         data = np.frombuffer(text, np.uint8)
         self.literal, starts, ends = words(data, GAP)
-        self.typed, self.slot = self.literal.copy(), np.zeros(len(starts), bool)
+        self.typed, self.slot, self.opener = self.literal.copy(), np.zeros(len(starts), bool), np.zeros(len(starts), bool)
         if not len(starts):
             return
         stops = np.concatenate(([0], np.cumsum(STOP[data])))
         inside = np.concatenate(([False], stops[starts[1:]] == stops[ends[:-1]]))  # not the first word of a sentence
         number = DIGIT[data[starts]]
-        name = inside & UPPER[data[starts]] & ((ends - starts == 1) | SMALL[data[np.minimum(starts + 1, len(data) - 1)]])
+        capital = UPPER[data[starts]] & ((ends - starts == 1) | SMALL[data[np.minimum(starts + 1, len(data) - 1)]])
+        name, self.opener = capital & inside, capital & ~inside
         at = np.minimum(np.searchsorted(UNIT_HASHES, self.literal), len(UNIT_HASHES) - 1)
         unit = np.concatenate(([False], number[:-1])) & (UNIT_HASHES[at] == self.literal)
         for kind, found in ((NAME, name), (UNIT, unit), (NUMBER, number)):
             self.typed[found] = kind
         self.slot = number | name | unit
-
-    def windows(self) -> list[np.ndarray]:
-        """Hashes of the windows with placeholders, and of the literal ones."""
-        return [runs(self.typed, WINDOW), runs(self.literal, WINDOW)]
+        self.opener &= ~unit
+
+    def windows(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes and first words of the windows: with placeholders, literal, and with first words as names."""
+        typed, literal = runs(self.typed, WINDOW), runs(self.literal, WINDOW)
+        every = np.arange(len(typed))
+        return [(typed, every), (literal, every), self._named()]
+
+    def _named(self) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that hold first words of sentences, for every choice of these that are names."""
+        size = min(WINDOW, len(self.typed))
+        openers = np.concatenate(([0], np.cumsum(self.opener)))
+        at = np.flatnonzero(openers[size:] != openers[:len(openers) - size])
+        count, hashes = len(at), np.zeros(len(at), U)
+        for i in range(size):  # as in runs(); a word with two readings doubles its windows
+            both = np.flatnonzero(self.opener[at + i])
+            hashes = hashes * U(3)
+            hashes = np.concatenate((hashes + self.typed[at + i], hashes[both] + NAME))
+            hashes = mix(hashes) if i else hashes
+            at = np.concatenate((at, at[both]))
+        return hashes[count:], at[count:]  # the first ones have no opener as a name
 
 
 def _bound(values: dict[int, int], own: np.ndarray, other: np.ndarray) -> dict[int, int] | None:
@@ -127,7 +150,7 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
         self.items = [Template(text.encode()) for _, text in items]
-        rows = [(h, n, np.arange(len(h))) for n, item in enumerate(self.items) for h in item.windows() if len(h)]
+        rows = [(h, n, at) for n, item in enumerate(self.items) for h, at in item.windows() if len(h)]
         hashes = np.concatenate([h for h, _, _ in rows] or [np.empty(0, U)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -139,14 +162,13 @@ class Benchmark:
 
     def hits(self, doc: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Items with enough windows in the text, and where these start in the item and in the text."""
-        found = []
-        for hashes in doc.windows():
-            near = np.flatnonzero(self.seen[hashes >> U(42)])
-            low, high = (np.searchsorted(self.hashes, hashes[near], side) for side in ("left", "right"))
-            count = high - low
-            rows = np.repeat(high - np.cumsum(count), count) + np.arange(count.sum())
-            found.append((self.item[rows], self.at[rows], np.repeat(near, count)))
-        item, at, start = (np.concatenate(x) for x in zip(*found))
+        hashes, places = (np.concatenate(x) for x in zip(*doc.windows()))
+        near = np.flatnonzero(self.seen[hashes >> U(42)])
+        hashes, places = hashes[near], places[near]
+        low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        count = high - low
+        rows = np.repeat(high - np.cumsum(count), count) + np.arange(count.sum())
+        item, at, start = self.item[rows], self.at[rows], np.repeat(places, count)
         if not len(item):
             return
         order = np.argsort(item, kind="stable")
@@ -165,8 +187,15 @@ class Benchmark:
             if len(doc.typed) < len(size):
                 continue
             at, start = at[:, None] + size, start[:, None] + size
-            best = max(_copies(own, doc, at, start, own.slot[at]), default=None)
-            if best:
+            # First words are taken as they are, and then as names wherever they changed or are names elsewhere in the item.
+            changed = own.opener[at] & (own.literal[at] != doc.literal[start])
+            plain = ~changed.any(axis=1)
+            places = [*_copies(own, doc, at[plain], start[plain], own.slot[at[plain]])]
+            if not plain.all():
+                names = own.slot | own.opener & np.isin(own.literal, own.literal[own.slot])
+                places += _copies(own, doc, at, start, names[at] | changed)
+            if places:
+                best = max(places)
                 found.append({"item_id": self.ids[item], "cover": best[0], "changed_values": -best[1]})
         return found
 

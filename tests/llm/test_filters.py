@@ -62,6 +62,12 @@ def test_sentences_of_the_same_pattern_do_not_hide_a_copy():
     assert leaks(QUESTION, changed.replace("to Oslo", "to Bonn") + other, other * 9) == [None, None]
 
 
+def test_names_that_begin_a_sentence_may_change():
+    item = "Anna has 12 apples. Anna gives 5 to Tom. How many does Anna have?"
+    assert leaks(item, item, item.replace("Anna", "Maria"), item.replace("Anna", "Maria").replace(". How", ", how")) == [0, 1, 1]
+    assert leaks(item, item.replace("Anna has", "Maria has").replace("Anna", "Julia")) == [None]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"score": F.lit(1), "leaks": F.lit("x")})
     columns = docs.columns
