@@ -40,6 +40,22 @@ UNIT_HASHES = np.sort(np.concatenate([words(np.frombuffer(u.encode(), np.uint8),
 NUMBER, NAME, UNIT = U(1), U(2), U(3)
 
 
+def readings(text: bytes | memoryview) -> list[np.ndarray]:
+    """The bytes of a text, and once more with numbers such as 1,200.50 as one word if it has any.
+
+    Within those numbers, bytes that no text has stand for the point and the comma.
+    Both are needed: "(3,4)" may be a pair that is written "(3, 4)" elsewhere.
+    """
+    data = np.frombuffer(text, np.uint8)
+    marks = np.flatnonzero((data[1:-1] == 44) | (data[1:-1] == 46)) + 1
+    marks = marks[DIGIT[data[marks - 1]] & DIGIT[data[marks + 1]]]
+    if not len(marks):
+        return [data]
+    joined = data.copy()
+    joined[marks] = np.where(data[marks] == 46, 254, 255)
+    return [data, joined]
+
+
 class Template:
     """A text's words (``literal``), its words with placeholders (``typed``), and which are placeholders (``slot``).
 
@@ -48,8 +64,7 @@ class Template:
     also made with a placeholder for them.
     """
 
-    def __init__(self, text: bytes | memoryview):
-        data = np.frombuffer(text, np.uint8)
+    def __init__(self, data: np.ndarray):
         self.literal, starts, ends = words(data, GAP)
         self.typed, self.slot, self.opener = self.literal.copy(), np.zeros(len(starts), bool), np.zeros(len(starts), bool)
         if not len(starts):
@@ -149,7 +164,8 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
-        self.items = [Template(text.encode()) for _, text in items]
+        read = [(n, Template(data)) for n, (_, text) in enumerate(items) for data in readings(text.encode())]
+        self.row, self.items = [n for n, _ in read], [item for _, item in read]  # an item may have two readings
         rows = [(h, n, at) for n, item in enumerate(self.items) for h, at in item.windows() if len(h)]
         hashes = np.concatenate([h for h, _, _ in rows] or [np.empty(0, U)])
         order = np.argsort(hashes, kind="stable")
@@ -179,25 +195,25 @@ class Benchmark:
 
     def leaks(self, text: memoryview) -> list[dict]:
         """Items that the text holds, with the share of their words found and how many values were changed."""
-        doc = Template(text)
-        found = []
-        for item, at, start in self.hits(doc):
-            own = self.items[item]
-            size = np.arange(min(WINDOW, len(own.typed)))
-            if len(doc.typed) < len(size):
-                continue
-            at, start = at[:, None] + size, start[:, None] + size
-            # First words are taken as they are, and then as names wherever they changed or are names elsewhere in the item.
-            changed = own.opener[at] & (own.literal[at] != doc.literal[start])
-            plain = ~changed.any(axis=1)
-            places = [*_copies(own, doc, at[plain], start[plain], own.slot[at[plain]])]
-            if not plain.all():
-                names = own.slot | own.opener & np.isin(own.literal, own.literal[own.slot])
-                places += _copies(own, doc, at, start, names[at] | changed)
-            if places:
-                best = max(places)
-                found.append({"item_id": self.ids[item], "cover": best[0], "changed_values": -best[1]})
-        return found
+        found: dict[int, tuple[float, int]] = {}
+        for doc in map(Template, readings(text)):
+            for item, at, start in self.hits(doc):
+                own = self.items[item]
+                size = np.arange(min(WINDOW, len(own.typed)))
+                if len(doc.typed) < len(size):
+                    continue
+                at, start = at[:, None] + size, start[:, None] + size
+                # First words are taken as they are, and then as names wherever they changed or are names elsewhere in the item.
+                changed = own.opener[at] & (own.literal[at] != doc.literal[start])
+                plain = ~changed.any(axis=1)
+                places = [*_copies(own, doc, at[plain], start[plain], own.slot[at[plain]])]
+                if not plain.all():
+                    names = own.slot | own.opener & np.isin(own.literal, own.literal[own.slot])
+                    places += _copies(own, doc, at, start, names[at] | changed)
+                if places:
+                    row = self.row[item]
+                    found[row] = max(*places, found.get(row, (0.0, 0)))
+        return [{"item_id": self.ids[row], "cover": cover, "changed_values": -kept} for row, (cover, kept) in found.items()]
 
 
 LEAKS = "array<struct<item_id: bigint, cover: double, changed_values: bigint>>"

@@ -68,6 +68,14 @@ def test_names_that_begin_a_sentence_may_change():
     assert leaks(item, item.replace("Anna has", "Maria has").replace("Anna", "Julia")) == [None]
 
 
+def test_numbers_with_points_and_commas_are_one_value():
+    item = "A pen costs 1.50 euros and a book costs 1.25 euros more, so what do 1,200 pens and 1,500 books cost?"
+    changed = item.replace("1.50", "2.50").replace("1.25", "3.75").replace("1,200", "4,300").replace("1,500", "12")
+    assert leaks(item, item, changed, changed.replace("12 books", "1,000,000 books")) == [0, 4, 4]
+    pairs = "Which line goes through (3,4) and (5,6) and (7,8)?"
+    assert leaks(pairs, pairs.replace(",", ", ")) == [0]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"score": F.lit(1), "leaks": F.lit("x")})
     columns = docs.columns
