@@ -5,7 +5,8 @@ Windows of five template words are looked up among those of the benchmark. An
 item counts as leaked when such windows cover most of its words, and when each
 of its values was replaced consistently: a name or number that comes back in the
 item must also come back in the text. Each place of a text is judged by itself, so
-other sentences of the same pattern do not hide a copy.
+other sentences of the same pattern do not hide a copy. A long quote of an item
+counts too, whatever its share of the item.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tablewright.llm.words import U, mix, runs, words
 
 WINDOW = 5
 MIN_COVER = 0.8
+#: So many words of an item in a row, word for word, count as a leak whatever their share of it.
+LONG_QUOTE = 13
 #: Benchmark items that are held in memory at a time; larger benchmarks take several passes.
 ITEMS_PER_PASS = 50_000
 UNITS = ("mm cm m km in ft yd mi g kg mg lb oz t l ml cl s ms min h day days hour hours minute minutes second seconds "
@@ -81,15 +84,14 @@ class Template:
         self.slot = number | name | unit
         self.opener &= ~unit
 
-    def windows(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def windows(self, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Hashes and first words of the windows: with placeholders, literal, and with first words as names."""
-        typed, literal = runs(self.typed, WINDOW), runs(self.literal, WINDOW)
+        typed, literal = runs(self.typed, size), runs(self.literal, size)
         every = np.arange(len(typed))
-        return [(typed, every), (literal, every), self._named()]
+        return [(typed, every), (literal, every), self._named(size)]
 
-    def _named(self) -> tuple[np.ndarray, np.ndarray]:
+    def _named(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The windows that hold first words of sentences, for every choice of these that are names."""
-        size = min(WINDOW, len(self.typed))
         openers = np.concatenate(([0], np.cumsum(self.opener)))
         at = np.flatnonzero(openers[size:] != openers[:len(openers) - size])
         count, hashes = len(at), np.zeros(len(at), U)
@@ -159,6 +161,19 @@ def _copies(own: Template, doc: Template, at: np.ndarray, start: np.ndarray, slo
         yield from judged(n - int(missing.sum()), values)
 
 
+def _quotes(own: Template, doc: Template, at: np.ndarray, start: np.ndarray) -> Iterator[tuple[float, int]]:
+    """As ``_copies``, for the longest part of the item that the text has word for word, if it is long."""
+    same = (own.literal[at] == doc.literal[start]).all(axis=1)
+    first, shift = at[same, 0], start[same, 0] - at[same, 0]
+    if len(first):
+        # Windows that follow each other have neighbouring numbers; the gap keeps places apart.
+        place = np.unique((shift - shift.min()) * (len(own.typed) + 1) + first)
+        edges = np.flatnonzero(np.diff(place, prepend=-2, append=place[-1] + 2) != 1)
+        words = int(np.diff(edges).max()) + at.shape[1] - 1
+        if words >= LONG_QUOTE:
+            yield words / len(own.typed), 0
+
+
 class Benchmark:
     """The windows of some benchmark items, ready to be probed."""
 
@@ -166,19 +181,25 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         read = [(n, Template(data)) for n, (_, text) in enumerate(items) for data in readings(text.encode())]
         self.row, self.items = [n for n, _ in read], [item for _, item in read]  # an item may have two readings
-        rows = [(h, n, at) for n, item in enumerate(self.items) for h, at in item.windows() if len(h)]
+        size = [min(WINDOW, len(item.typed)) for item in self.items]  # short items have windows of their own length
+        self.sizes = sorted({*size} - {0})
+        rows = [(h, n, at) for n, item in enumerate(self.items) if size[n] for h, at in item.windows(size[n]) if len(h)]
         hashes = np.concatenate([h for h, _, _ in rows] or [np.empty(0, U)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.item = np.concatenate([np.full(len(h), n) for h, n, _ in rows] or [np.empty(0, int)])[order]
         self.at = np.concatenate([p for _, _, p in rows] or [np.empty(0, int)])[order]
-        self.least = np.array([MIN_COVER * len(item.typed) / WINDOW for item in self.items])  # windows that a copy has
+        # Windows that a copy or a long quote has.
+        self.least = np.array([min(MIN_COVER * len(item.typed) / WINDOW, LONG_QUOTE - WINDOW + 1) for item in self.items])
         self.seen = np.zeros(1 << 22, bool)  # most windows of a text are ruled out by 22 bits of their hash
         self.seen[self.hashes >> U(42)] = True
 
     def hits(self, doc: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Items with enough windows in the text, and where these start in the item and in the text."""
-        hashes, places = (np.concatenate(x) for x in zip(*doc.windows()))
+        windows = [w for size in self.sizes if size <= len(doc.typed) for w in doc.windows(size)]
+        if not windows:
+            return
+        hashes, places = (np.concatenate(x) for x in zip(*windows))
         near = np.flatnonzero(self.seen[hashes >> U(42)])
         hashes, places = hashes[near], places[near]
         low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
@@ -200,13 +221,15 @@ class Benchmark:
             for item, at, start in self.hits(doc):
                 own = self.items[item]
                 size = np.arange(min(WINDOW, len(own.typed)))
-                if len(doc.typed) < len(size):
-                    continue
                 at, start = at[:, None] + size, start[:, None] + size
+                if len(size) < WINDOW and len(doc.typed) > len(size):  # within a text, values alone tell nothing
+                    same = own.literal[at] == doc.literal[start]
+                    told = (same & ~own.slot[at]).any(axis=1) | same.all(axis=1)
+                    at, start = at[told], start[told]
                 # First words are taken as they are, and then as names wherever they changed or are names elsewhere in the item.
                 changed = own.opener[at] & (own.literal[at] != doc.literal[start])
                 plain = ~changed.any(axis=1)
-                places = [*_copies(own, doc, at[plain], start[plain], own.slot[at[plain]])]
+                places = [*_quotes(own, doc, at, start), *_copies(own, doc, at[plain], start[plain], own.slot[at[plain]])]
                 if not plain.all():
                     names = own.slot | own.opener & np.isin(own.literal, own.literal[own.slot])
                     places += _copies(own, doc, at, start, names[at] | changed)
@@ -237,8 +260,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks",
 
     Texts never move: a bounded block of items goes to them, block after block.
     Null texts and items without a word leak nothing. An item of fewer than five
-    words is found only where the text has no other word. An existing column of
-    that name is replaced.
+    words is found wherever the text has all of them in a row; if its values were
+    changed, another word must be left. An existing column of that name is replaced.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     out = docs.drop(column).withColumn(column, F.array().cast(LEAKS))

@@ -76,6 +76,14 @@ def test_numbers_with_points_and_commas_are_one_value():
     assert leaks(pairs, pairs.replace(",", ", ")) == [0]
 
 
+def test_short_items_and_long_quotes_are_found():
+    short = "Solve 3x + 5 = 20"
+    assert leaks(short, short, f"Now {short}, please.", "Now solve 4x + 7 = 31, please.", "In 2019, 2020, 2021 and 5") == [0, 0, 3, None]
+    story = " ".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(100))
+    words = story.split()
+    assert leaks(story, f"x {' '.join(words[40:53])} y", f"x {' '.join(words[40:52])} y {words[52]}") == [0, None]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"score": F.lit(1), "leaks": F.lit("x")})
     columns = docs.columns
