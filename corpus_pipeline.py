@@ -33,9 +33,20 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group that shares 80 percent of its five-word shingles."""
-    later = near_equal(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group that shares 80 percent of its five-word shingles.
+
+    Rows are told apart by id and text together, so documents that share a
+    ``doc_id`` are judged one by one.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_equal(keyed.select(F.col(key).alias("doc_id"), "text")).where("doc_id <> component_id")
+    groups = written(groups.select(F.explode(F.array("doc_id", "component_id")).alias(key), "component_id").distinct(),
+                     "near-copies")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    first = (keyed.select("doc_id", key).join(groups, key).groupBy("component_id")
+             .agg(F.min_by(key, order).alias(key)).select(key))
+    return keyed.join(groups.join(first, key, "left_anti"), key, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_short_items_and_long_quotes_are_found():
     assert leaks(story, f"x {' '.join(words[40:53])} y", f"x {' '.join(words[40:52])} y {words[52]}") == [0, None]
 
 
+def test_near_copies_go_without_others_of_their_id(spark):
+    # Invented texts of numbered words.
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(5, text + " end"), (5, "something else"), (3, text), (3, "a third one"), (9, text + " more"), (None, text + " last")]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, kept.collect())) == [(3, "a third one"), (3, text), (5, "something else")]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"score": F.lit(1), "leaks": F.lit("x")})
     columns = docs.columns
