@@ -124,7 +124,7 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive new order ids for feed upserts of orders not yet in the table.
 
     New rows are ordered by change time, then update id, and numbered after
-    the largest existing order id with no gaps. The numbering is spread over
+    the largest existing order id (from 1 if there is none) with no gaps. The numbering is spread over
     all tasks (see ``consecutive_index``) instead of one global sort.
     """
     t = Tables(spark, folder)
@@ -133,7 +133,7 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
              .join(orders.select("order_id"), "order_id", "left_anti")
              .groupBy("update_id").agg(F.min("changed_at").alias("changed_at")))
     numbered = consecutive_index(fresh, ["changed_at", "update_id"], "position")
-    top = orders.agg(F.max("order_id")).scalar()
+    top = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
     return numbered.select("update_id", (top + F.col("position")).alias("new_order_id"))
 
 

@@ -86,13 +86,10 @@ def video_comment_pairs(spark: SparkSession, folder: str, partitions: int | None
     read from the written files' footers, is logged.
     """
     videos, comments = register_pair_views(spark, folder, partitions)
-    hot = hot_keys(Tables(spark, folder).video_comments, "video_id")
-    if hot:
-        listed = ", ".join("'" + str(k).replace("'", "''") + "'" for k in hot)
-        sql = VIDEO_COMMENT_PAIRS_SPLIT_SQL.format(videos=videos, comments=comments, hot=listed)
-    else:
-        sql = VIDEO_COMMENT_PAIRS_SQL.format(videos=videos, comments=comments)
-    pairs = spark.sql(sql)
+    # Ids are scraped text, so they reach the statement as parameters.
+    hot = {f"hot{i}": key for i, key in enumerate(hot_keys(Tables(spark, folder).video_comments, "video_id"))}
+    sql = VIDEO_COMMENT_PAIRS_SPLIT_SQL if hot else VIDEO_COMMENT_PAIRS_SQL
+    pairs = spark.sql(sql.format(videos=videos, comments=comments, hot=", ".join(f":{name}" for name in hot)), args=hot)
     if narrow_to:  # the join itself keeps its width; only a copy of its result is narrowed
         full = scratch_path(spark, "pairs")
         write_parquet(pairs, full)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.restaurant import changes, integrity, joins, lookups, reports, schema, views
 from tablewright.sources.files import VersionedDataset
-from tests.helpers import diner_row, menu_row, order_row, staff_row, write_tables
+from tests.helpers import D, diner_row, menu_row, order_row, staff_row, write_tables
 
 
 @pytest.fixture()
@@ -138,6 +138,12 @@ def test_new_ids_are_consecutive(spark, sf001):
     assert ids == list(range(top + 1, top + 1 + len(ids)))
 
 
+def test_new_ids_start_at_one_without_orders(spark, scratch):
+    feed = [(i, 100 - i, "upsert", 1, 1, 1, 1, None, D, None, dt.datetime(2024, 1, 1)) for i in (5, 3, 4)]
+    write_tables(spark, scratch, {"restaurant_orders": [], "order_updates": feed})
+    assert sorted(map(tuple, changes.assign_order_ids(spark, scratch).collect())) == [(3, 1), (4, 2), (5, 3)]
+
+
 def test_validated_write_succeeds_on_clean_tables(spark, scratch):
     folder = write_tables(spark, scratch + "/in", {
         "staff": [staff_row(1, "111", "a@x")], "diners": [diner_row(1, "b@x")],

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans.video import cleaning, ingest, joins, reports
 from tablewright.sources.tables import Tables
+from tests.helpers import write_tables
 
 
 def same_rows(a, b):
@@ -146,3 +147,14 @@ def test_report_orderings(spark, sf001):
     spans = [r.last_published for r in reports.keyword_publication_span(spark, sf001).collect()]
     present = [d for d in spans if d is not None]
     assert present == sorted(present, reverse=True)
+
+
+@pytest.mark.parametrize("partitions", [None, 20])
+def test_pairs_of_hot_videos_with_any_id(spark, scratch, partitions):
+    # Made-up ids with quotes and backslashes, as scraped text may have.
+    ids = ["a\\'b", "it's", "x\\", "'); --", 'say "v"', "plain"]
+    videos = [(i, v, f"t{i}", "2020-01-01", "tech", 1.0, 1.0, 1.0) for i, v in enumerate(ids)]
+    comments = [(i, ids[i % 6], "c", float(i), 1.0, None) for i in range(3000)]
+    write_tables(spark, scratch, {"video_stats": videos, "video_comments": comments})
+    pairs = joins.video_comment_pairs(spark, scratch, partitions=partitions, out=f"{scratch}/out")
+    assert {r.title: r["count"] for r in pairs.groupBy("title").count().collect()} == {f"t{i}": 500 for i in range(6)}
