@@ -8,8 +8,7 @@ the runner-up is almost as near, the prediction is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -17,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import read, utf8
+from tablewright.llm.common import read, utf8, written
 
 BUCKETS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
+#: A task adds up the counts of so many languages before it passes them on.
+HELD_LANGUAGES = 500
 #: Below this lead over the next language a prediction is ambiguous.
 LEAD = 0.02
 
@@ -46,19 +46,27 @@ def codewords(classes: int, seed: int = 3) -> np.ndarray:
 
 
 class Model:
-    """Bit classifiers and codewords made from trigram counts per language."""
+    """Bit classifiers and codewords made from trigram counts per language.
 
-    def __init__(self, counts: dict[str, np.ndarray]):
-        self.languages = sorted(counts)
-        if not counts:
+    ``counts()`` yields the counts of each language in the order of ``languages``.
+    It is called twice, and one language's counts are held at a time.
+    """
+
+    def __init__(self, languages: list[str], counts: Callable[[], Iterable[np.ndarray]]):
+        self.languages = languages
+        if not languages:
             return
-        share = np.stack([(counts[x] + 0.5) / (counts[x].sum() + 0.5 * BUCKETS) for x in self.languages])
-        self.codes = codewords(len(share))
+        shares = lambda: ((n + 0.5) / (n.sum() + 0.5 * BUCKETS) for n in counts())
+        self.codes = codewords(len(languages))
         ones, others = self.codes == 1, self.codes == -1
-        mean = lambda pick: pick.T @ share / np.maximum(pick.sum(0), 1)[:, None]
-        self.weights = (np.log(mean(ones) + 1e-12) - np.log(mean(others) + 1e-12)).T  # trigram x bit
+        sums = np.zeros((2, BUCKETS, self.codes.shape[1]))  # trigram x bit
+        for one, other, share in zip(ones, others, shares()):
+            sums[0][:, one] += share[:, None]
+            sums[1][:, other] += share[:, None]
+        mean = sums / np.maximum((ones.sum(0), others.sum(0)), 1)[:, None]
+        self.weights = np.log(mean[0] + 1e-12) - np.log(mean[1] + 1e-12)
         # What each bit yields on average for each language: its scale, and how far it can be trusted.
-        usual = self.codes * (share @ self.weights)
+        usual = self.codes * np.stack([share @ self.weights for share in shares()])
         self.scale = np.maximum(np.abs(usual).mean(0), 1e-9)
         self.trust = np.maximum(usual / self.scale, 1e-3)
         self.trust /= self.trust.sum(1, keepdims=True)
@@ -73,34 +81,41 @@ class Model:
         return self.languages[order[0]], float(1 / near.sum()), bool(lead < LEAD)
 
 
-def train(docs: DataFrame, max_languages: int = 500) -> Model:
+def train(docs: DataFrame) -> Model:
     """Learn from every row with a ``text`` and a ``lang``.
 
-    Tasks add up trigram counts per language, so the driver gets one vector per
-    language and no text. More than ``max_languages`` labels are an error. With
-    nothing to learn from, the model knows no language.
+    Tasks add up trigram counts per language; the driver reads them language by
+    language and never sees a text. With nothing to learn from, the model knows
+    no language.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            while total:
+                lang, n = total.popitem()
+                used = np.flatnonzero(n)
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "gram": used.astype(np.int32), "n": n[used]})
+
         for batch in batches:
             for text, lang in zip(utf8(batch.column("text")), batch.column("lang").to_pylist()):
                 total[lang] = total.get(lang, 0) + trigram_counts(text)
-        for lang, n in total.items():
-            used = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "gram": used.astype(np.int32), "n": n[used]})
+                if len(total) > HELD_LANGUAGES:
+                    yield from summed()
+        yield from summed()
 
     rows = docs.where("text is not null and lang is not null").select("text", "lang")
-    labels = rows.select("lang").distinct().limit(max_languages + 1).count()
-    if labels > max_languages:
-        raise ValueError(f"more than {max_languages} languages to learn from")
     sums = (rows.mapInArrow(counted, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-            .groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")))
-    counts = {}
-    for row in sums.toLocalIterator():
-        counts[row["lang"]] = np.zeros(BUCKETS)
-        for gram, n in row["grams"]:
-            counts[row["lang"]][gram] = n
-    return Model(counts)
+            .groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.collect_list("n").alias("n")))
+    sums = written(sums, "trigrams").orderBy("lang")
+
+    def counts() -> Iterator[np.ndarray]:
+        for row in sums.toLocalIterator():
+            own = np.zeros(BUCKETS)
+            own[row["grams"]] = row["n"]
+            yield own
+
+    return Model([row["lang"] for row in sums.select("lang").toLocalIterator()], counts)
 
 
 ADDED = ("lang_pred", "score", "ambiguous")
@@ -118,7 +133,7 @@ def identify(docs: DataFrame, model: Model, names: tuple[str, str, str] = ADDED)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(trigram_counts(raw)) if model.languages and raw and LETTER.search(str(raw, "utf-8"))
+            found = [model.predict(trigram_counts(raw)) if model.languages and raw and any(map(str.isalpha, str(raw, "utf-8")))
                      else (UNKNOWN, 0.0, False) for raw in utf8(batch.column("text"))]
             lang, score, unsure = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(

@@ -33,7 +33,6 @@ LENGTH = 50
 GRAM = 16
 #: A q-gram with more different entries than this (a few megabytes) deals them out again, window by window.
 CROWD = 50_000
-BYTE_VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.int64).astype(U) * U(2) + U(1)
 #: ``gram`` keeps the upper half of a q-gram's hash: the bucket stands for the rest.
 ENTRY = np.dtype([("gram", "<u4"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
 
@@ -69,7 +68,7 @@ def _packed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 first, end, gram = entries(data, length)
                 own = np.empty(len(first), ENTRY)
                 own["gram"], own["doc"], own["nth"] = gram >> U(32), doc, np.arange(len(first))
-                own["all"] = span_hashes(data, first, end + (length - 1), BYTE_VALUES) if len(first) else 0
+                own["all"] = span_hashes(data, first, end + (length - 1)) if len(first) else 0
                 parts.append(own)
                 places.append((gram % U(buckets)).astype(np.int64))
             if not (all_ := np.concatenate([*parts, np.empty(0, ENTRY)])).size:
@@ -165,7 +164,7 @@ def _dealt(windows: list[tuple[int, int, bytes]], length: int, buckets: int) ->
     order = np.lexsort((doc, ids))
     gone = np.zeros(len(ids), bool)
     gone[order] = _later(doc[order], ids[order][1:] != ids[order][:-1])
-    place = (span_hashes(data, at, at + length, BYTE_VALUES) % U(buckets)).tolist()
+    place = (span_hashes(data, at, at + length) % U(buckets)).tolist()
     return [(-1 - d % buckets, d, a, a + length, None) if settled else (bucket, d, a, a + length, raw)
             for (d, a, raw), settled, bucket in zip(windows, gone.tolist(), place)]
 

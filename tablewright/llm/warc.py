@@ -37,7 +37,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
                    chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files below ``path``.
 
-    A null html counts as an empty payload. Line breaks in a URL become blanks.
+    A null html counts as an empty payload. Line breaks in a URL become blanks. Rows
+    that repeat a ``page_id`` each get a record, under the same record id; rows that
+    repeat both id and payload are all responses.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("digest"),
@@ -86,10 +88,14 @@ class Stream:
         return piece is not None
 
     def head(self) -> dict[str, str] | None:
-        """The fields up to the next empty line, or None at the end."""
-        while (end := self.held.find(END.encode())) < 0:
+        """The fields up to the next empty line, or None at the end. Line breaks between records don't count."""
+        while not (held := self.held.lstrip(b"\r\n")):
             if not self.more():
                 return None
+        self.held = held
+        while (end := self.held.find(END.encode())) < 0:
+            if not self.more():
+                raise ValueError("an archive ends within a record")
         lines, self.held = self.held[:end].decode("utf-8", "replace"), self.held[end + 4:]
         return dict(line.split(": ", 1) for line in lines.split("\r\n")[1:] if ": " in line)
 

@@ -1,33 +1,24 @@
 """Hashes of words and of word runs, computed for a whole text at once.
 
-A word's hash is a polynomial in its bytes taken from running sums, so a text
-costs a few array passes however many words it has. Equal words have equal
-hashes in every task and run.
+Eight bytes of every word are taken in at a time, so a text costs a few array
+passes however many words it has. Equal words have equal hashes in every task
+and run.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 U = np.uint64
-BASE = 0x9E3779B97F4A7C15
-INVERSE = U(pow(BASE, -1, 2**64))
-#: One random odd number per byte; capital letters share that of their small ones.
-BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, np.int64).astype(U) * U(2) + U(1)
-BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
+#: A-Z as a-z; all other bytes as they are.
+SMALL_LETTERS = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: The white space that separates words: blank, tab and the four line and page breaks.
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
-
-_powers = [np.ones(1, U), np.ones(1, U)]
-
-
-def powers(n: int) -> list[np.ndarray]:
-    """Powers 0 to n of the base and of its inverse, grown when a longer text comes."""
-    if len(_powers[0]) <= n:
-        size = 1 << int(n).bit_length()
-        for i, base in enumerate((U(BASE), INVERSE)):
-            _powers[i] = np.concatenate((np.ones(1, U), np.cumprod(np.full(size, base), dtype=U)))
-    return _powers
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], U)
+#: Longer spans are hashed one by one.
+LONG_SPAN = 128
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,18 +28,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``data[start:end]`` for every span."""
-    up, down = powers(len(data))
-    sums = np.concatenate((np.zeros(1, U), np.cumsum(values[data] * up[:len(data)], dtype=U)))
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U))
+    raw = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.ndarray(len(data) + 1, "<u8", raw, strides=(1,))
+    sizes = ends - starts
+    hashes = mix(sizes.astype(U))
+    live = np.flatnonzero((sizes > 0) & (sizes <= LONG_SPAN))
+    at = 0
+    while len(live):
+        left = np.minimum(sizes[live] - at, 8)
+        hashes[live] = mix(hashes[live] * U(3) + (eight[starts[live] + at] & FIRST_BYTES[left]))
+        at += 8
+        live = live[sizes[live] > at]
+    for i in np.flatnonzero(sizes > LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(raw[starts[i]:ends[i]].data)
+    return hashes
 
 
 def words(data: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of every word: a run of bytes that are not ``blank``."""
+    """Hash, start and end of every word: a run of bytes that are not ``blank``; A-Z count as a-z."""
     edges = np.flatnonzero(np.diff(np.concatenate(([True], blank[data], [True]))))
     starts, ends = edges[::2], edges[1::2]
-    return span_hashes(data, starts, ends), starts, ends
+    return span_hashes(SMALL_LETTERS[data], starts, ends), starts, ends
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -63,6 +63,16 @@ def test_near_equal_splits_large_regions_without_losing_links(spark, monkeypatch
     assert got == linked_components(rows, 4, 85)
 
 
+def test_words_that_differ_everywhere_do_not_link(spark):
+    # The Thue-Morse word and its complement: sums of powers modulo 2^64 can't tell them apart.
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: 98, 98: 97})
+    rows = [(1, word), (2, word.translate({97: 98, 98: 97})), (3, word.upper())]
+    got = {r[0]: r[2] for r in near_equal(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(map(tuple, components(edges).collect()))

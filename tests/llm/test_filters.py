@@ -1,9 +1,12 @@
 """Language identification, benchmark leaks and the whole pipeline."""
 
+import math
+
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import language_id
 from tablewright.llm.decontamination import Benchmark, find_leaks
 from tablewright.llm.language_id import codewords, held_out, identify, train
 
@@ -29,6 +32,69 @@ def test_language_of_odd_texts(spark):
     assert identify(odd, train(docs.limit(0))).where("lang_pred = 'und'").count() == 5
 
 
+def test_number_signs_are_no_letters(spark):
+    model = train(spark.createDataFrame([(1, "abc abd", "k")], "doc_id long, text string, lang string"))
+    texts = ["\u00b2", "\u00bd 7", "\u2167", "_", "\u00aa", "7 b"]
+    got = identify(spark.createDataFrame(list(enumerate(texts)), SCHEMA), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == ["und"] * 4 + ["k"] * 2
+
+
+def test_any_number_of_languages_can_be_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "HELD_LANGUAGES", 50)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Invented languages of one word each.
+    words = [a + b + a + c + b for a in letters for b in letters[:12] for c in letters[5:7]]
+    docs = spark.createDataFrame([(i, w, w) for i, w in enumerate(words)], "doc_id long, text string, lang string")
+    right = identify(docs, train(docs)).where("lang = lang_pred").count()
+    assert len(words) > 600 and right > 0.95 * len(words)
+
+
+def plain_predictions(known, texts):
+    """The codes written out with dictionaries, one language, bit and trigram at a time."""
+    def grams(text):
+        folded = " " + "".join(c if "a" <= c <= "z" else " " for c in text.lower()) + " "
+        found = {}
+        for i in range(len(folded) - 2):
+            if folded[i:i + 2] != "  ":
+                code = int.from_bytes(folded[i:i + 3].encode(), "big") * 2654435761 % 2**32 >> 19
+                found[code] = found.get(code, 0) + 1
+        return found
+
+    names = sorted({lang for _, lang in known})
+    codes = codewords(len(names)).tolist()
+    total = {lang: {} for lang in names}
+    for text, lang in known:
+        for gram, n in grams(text).items():
+            total[lang][gram] = total[lang].get(gram, 0) + n
+    size = 1 << 13
+    share = [[(total[x].get(g, 0) + 0.5) / (sum(total[x].values()) + 0.5 * size) for g in range(size)] for x in names]
+    bits = range(len(codes[0]))
+    weight = []
+    for bit in bits:
+        sides = [[s for s, c in zip(share, codes) if c[bit] == side] for side in (1, -1)]
+        weight.append([math.log(sum(a) / len(a)) - math.log(sum(b) / len(b)) for a, b in zip(zip(*sides[0]), zip(*sides[1]))])
+    usual = [[c[bit] * sum(s * w for s, w in zip(own, weight[bit])) for bit in bits] for own, c in zip(share, codes)]
+    scale = [sum(abs(u[bit]) for u in usual) / len(names) for bit in bits]
+    out = []
+    for text in texts:
+        own, losses = grams(text), []
+        margin = [sum(n * weight[bit][g] for g, n in own.items()) / sum(own.values()) / scale[bit] for bit in bits]
+        for u, c in zip(usual, codes):
+            trust = [max(u[bit] / scale[bit], 1e-3) for bit in bits]
+            losses.append(sum(t * math.exp(-max(-4, min(4, c[bit] * margin[bit]))) for bit, t in enumerate(trust)) / sum(trust))
+        out.append(names[losses.index(min(losses))])
+    return out
+
+
+def test_predictions_match_codes_written_out(spark):
+    # Invented sentences in three made-up languages.
+    known = [("kala mata pala tiko", "k"), ("strich dorf werk gast", "s"), ("oui eau ou ie eux", "o"), ("mata tiko", "k")]
+    texts = ["pala", "gast dorf eau", "eux ou kala", "werk", "tik oui", "zzz", "mata dorf", "strala", "oupala ie"]
+    model = train(spark.createDataFrame(known, "text string, lang string"))
+    got = identify(spark.createDataFrame(list(enumerate(texts)), SCHEMA), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == plain_predictions(known, texts)
+
+
 @pytest.mark.parametrize("classes", [1, 2, 4, 6, 7, 40])
 def test_codewords_differ(classes):
     assert len({tuple(c) for c in codewords(classes).tolist()}) == max(1, classes)

@@ -60,7 +60,31 @@ def test_archives_give_back_every_payload(spark, scratch, chunk):
             assert (own[0]["record_type"], own[0]["refers_to"]) == ("revisit", f"<urn:page:{first}>")
 
 
+def test_pages_that_end_in_line_breaks_come_back_from_files_of_their_own(spark, scratch):
+    ends = ["\r\n", "\r\n\r\n", "\r", "\n", "\r\n\r", "\r\n" * 5]
+    for i, end in enumerate(ends):
+        page = spark.createDataFrame([(i, "http://x/", "<p>" + end)], "page_id long, url string, html string").coalesce(1)
+        write_archives(page, f"{scratch}/warc{i}")
+        row, = read_archives(spark, f"{scratch}/warc{i}").collect()
+        assert bytes(row["content"]).decode() == "<p>" + end and row["complete"]
+
+
+def test_no_pages_make_an_empty_archive(spark, scratch):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
+    assert read_archives(spark, f"{scratch}/warc").count() == 0
+
+
+def test_pages_with_one_id_have_a_record_each(spark, scratch):
+    rows = [(1, None, "a" * 200), (1, None, "a" * 200), (1, None, "b"), (2, None, "a" * 200)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc")
+    got = [(r["record_id"], r["record_type"], r["payload_bytes"]) for r in read_archives(spark, f"{scratch}/warc").collect()]
+    assert sorted(got) == [("<urn:page:1>", "response", 1), ("<urn:page:1>", "response", 200),
+                           ("<urn:page:1>", "response", 200), ("<urn:page:2>", "revisit", 200)]
+
+
 def test_a_cut_archive_is_an_error():
     stream = Stream([b"ab", b"c"])
     with pytest.raises(ValueError):
         b"".join(stream.body(4))
+    with pytest.raises(ValueError):
+        Stream([b"\r\nWARC/1.1\r\nWARC-Type: resp"]).head()
