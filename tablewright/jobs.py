@@ -13,6 +13,8 @@ from tablewright.plans.restaurant import views as r_views
 from tablewright.plans.restaurant import changes as r_changes
 from tablewright.plans.restaurant import joins as r_joins
 from tablewright.plans.restaurant import reports as r_reports
+from tablewright.plans.restaurant import sales as r_sales
+from tablewright.plans.restaurant import waits as r_waits
 from tablewright.plans.shop import dashboard as s_dashboard
 from tablewright.plans.video import exports as v_exports
 from tablewright.plans.video import ingest as v_ingest
@@ -67,6 +69,7 @@ JOBS: dict[str, Job] = {
     "append_new_orders": r_changes.append_new_orders,
     "order_history": r_changes.order_history,
     "merge_duplicate_diners": r_changes.merge_duplicate_diners,
+    "compare_order_versions": r_changes.compare_order_versions,
     "product_ingredients": r_joins.product_ingredients,
     "orders_with_diner": r_joins.orders_with_diner,
     "orders_with_diner_and_staff": r_joins.orders_with_diner_and_staff,
@@ -87,6 +90,10 @@ JOBS: dict[str, Job] = {
     "menu_price_drift": r_reports.menu_price_drift,
     "diner_retention": r_reports.diner_retention,
     "dish_pair_affinity": r_reports.dish_pair_affinity,
+    "order_value_subtotals": r_sales.order_value_subtotals,
+    "dish_sales_momentum": r_sales.dish_sales_momentum,
+    "ingredient_demand": r_sales.ingredient_demand,
+    "staff_parallel_orders": r_waits.staff_parallel_orders,
     "shop_price_histogram": s_dashboard.shop_price_histogram,
     "shop_price_rating_points": s_dashboard.shop_price_rating_points,
     "shop_correlation_matrix": s_dashboard.shop_correlation_matrix,
@@ -97,6 +104,8 @@ JOBS: dict[str, Job] = {
     "shop_dashboard_data": s_dashboard.shop_dashboard_data,
     "video_csv_ingest": v_exports.video_csv_ingest,
     "comment_csv_quarantine": v_exports.comment_csv_quarantine,
+    "load_comment_delivery": v_exports.load_comment_delivery,
+    "infer_export_types": v_exports.infer_export_types,
     "ingest_video_stats": v_ingest.ingest_video_stats,
     "ingest_video_comments": v_ingest.ingest_video_comments,
     "clean_videos": v_cleaning.clean_videos,
@@ -129,9 +138,13 @@ JOBS: dict[str, Job] = {
     "video_comment_pairs": v_joins.video_comment_pairs,
     "video_comment_pairs_copartitioned": v_joins.video_comment_pairs_copartitioned,
     "trending_title_join": v_joins.trending_title_join,
+    "comment_trending_context": v_joins.comment_trending_context,
     "comment_ingest_stream": stream_comments.comment_ingest_stream,
     "comment_sentiment_stream": stream_comments.comment_sentiment_stream,
     "comment_volume_watermarked": stream_comments.comment_volume_watermarked,
+    "comment_bursts_stream": stream_comments.comment_bursts_stream,
     "order_updates_stream": stream_orders.order_updates_stream,
     "daily_change_counts_stream": stream_orders.daily_change_counts_stream,
+    "deleted_orders_stream": stream_orders.deleted_orders_stream,
+    "overdue_orders_stream": stream_orders.overdue_orders_stream,
 }

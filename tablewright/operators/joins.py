@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.windows import last_known
+
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, share: float = 0.01,
              min_hits: int = 3, seed: int = 17) -> list:
@@ -86,3 +88,24 @@ def _salted(heavy: DataFrame, source: Column, light: DataFrame, every: Column, k
     chosen = F.col(key).isin(keys)
     return (heavy.filter(chosen).withColumn("_salt", F.pmod(source, F.lit(salts)).cast("int"))
             .join(light.filter(chosen).withColumn("_salt", every), [key, "_salt"]).drop("_salt"))
+
+
+def join_asof(rows: DataFrame, events: DataFrame, key: str, at: str, tie: str, out: str = "event") -> DataFrame:
+    """``rows`` with the latest of the ``events`` of their ``key`` at or before ``at``, as a struct ``out``.
+
+    Both have ``key`` and ``at`` (any type that sorts); ``tie`` is unique among
+    ``rows``. Without such an event, or without key or time, ``out`` is NULL. Of
+    events at the same time, any one counts. A key may hold most of the rows or
+    events: both are spread over ranges of time, and each range starts with the
+    last event before it.
+    """
+    columns = rows.columns
+    placed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    known = events.where(placed).select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct("*").alias(out))
+    asked = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.col(tie).alias("_tie"), F.struct("*").alias("_row"))
+    with_place = F.col("_key").isNotNull() & F.col("_at").isNotNull()
+    both = known.unionByName(asked.where(with_place), allowMissingColumns=True).withColumn("_is_row", F.col("_row").isNotNull())
+    found = last_known(both, "_key", ["_at", "_is_row", "_tie"], out, "_found").where("_is_row")
+    alone = asked.where(~with_place).withColumn("_found", F.lit(None).cast(known.schema[out].dataType))
+    return found.select("_row", "_found").unionByName(alone.select("_row", "_found")).select(
+        *(F.col("_row")[c].alias(c) for c in columns), F.col("_found").alias(out))

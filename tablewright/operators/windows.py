@@ -113,3 +113,49 @@ def number_states(df: DataFrame, key: str, start: str, order: list[str], is_stat
             .withColumn(version, (F.col("_count") + F.coalesce("_before", F.lit(0))).cast("int"))
             .withColumn(end, F.coalesce("_lead", "_next"))
             .drop(_PART, _LOCAL, "_count", "_lead", "_before", "_next"))
+
+
+def _crossing(per_range: DataFrame, key: str) -> DataFrame:
+    """Of one row per ``key`` and range, those of keys in several ranges: at most two per range."""
+    counted = per_range.withColumn("_ranges", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return counted.where("_ranges > 1").drop("_ranges")
+
+
+def last_known(df: DataFrame, key: str, order: list[str], value: str, out: str, before: bool = False) -> DataFrame:
+    """The latest ``value`` that isn't NULL among each row and the rows before it with the same ``key``.
+
+    With ``before``, the row itself doesn't count. ``order`` must be unique within a
+    key, and ``key`` never NULL. Rows are spread over ranges of the full order, and
+    the last value of each range is carried over its border, so a key with most of
+    the rows is shared by many tasks.
+    """
+    spread = _spread(df, [key, *order], None)
+    own = Window.partitionBy(_PART, key).orderBy(_LOCAL)
+    local = F.last(value, ignorenulls=True).over(own.rowsBetween(Window.unboundedPreceding, -1 if before else 0))
+    per_range = spread.groupBy(key, _PART).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(_LOCAL))).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    borders = _crossing(per_range, key).select(key, _PART, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return (spread.withColumn("_here", local).join(F.broadcast(borders), [key, _PART], "left")
+            .withColumn(out, F.coalesce("_here", "_carried")).drop(_PART, _LOCAL, "_here", "_carried"))
+
+
+def count_below(points: DataFrame, questions: DataFrame, group: list[str], value: str, out: str = "below") -> DataFrame:
+    """``questions`` with the number of ``points`` in their ``group`` whose ``value`` is smaller.
+
+    Both have the ``group`` columns and ``value``. Nothing is paired: points and
+    questions are sorted together and counted in passing, over ranges that split a
+    large group.
+    """
+    columns, key = questions.columns, F.struct(*group).alias("_group")
+    asked = questions.select(key, F.col(value).alias("_value"), F.lit(0).cast("bigint").alias("_weight"), F.struct("*").alias("_row"))
+    weights = points.groupBy(key, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_weight"))
+    both = asked.unionByName(weights, allowMissingColumns=True).withColumn("_tie", F.xxhash64("_row"))
+    spread = _spread(both, ["_group", "_value", "_weight", "_tie"], None)  # questions come before points of equal value
+    own = Window.partitionBy(_PART, "_group").orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_group").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = spread.groupBy("_group", _PART).agg(F.sum("_weight").alias("_total"))
+    borders = _crossing(per_range, "_group").select("_group", _PART, F.sum("_total").over(earlier).alias("_before"))
+    return (spread.withColumn("_here", F.sum("_weight").over(own)).where("_row IS NOT NULL")
+            .join(F.broadcast(borders), ["_group", _PART], "left")
+            .select(*(F.col("_row")[c].alias(c) for c in columns), (F.col("_here") + F.coalesce("_before", F.lit(0))).alias(out)))

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.changes import merge_changes, set_null_where, update_where
+from tablewright.operators.changes import latest_changes, merge_changes, set_null_where, update_where
 from tablewright.operators.constraints import repeats_of_earlier
 from tablewright.operators.graph import components
 from tablewright.operators.windows import consecutive_index, number_states
@@ -160,6 +160,25 @@ def append_new_orders(spark: SparkSession, folder: str, target: str | None = Non
     return dataset.read(version).select(*columns)
 
 
+def compare_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that the change feed adds, removes or changes, with the columns that differ.
+
+    Only the orders that the feed names are compared: all others stay as they are.
+    """
+    t = Tables(spark, folder)
+    values = [c for c in t.restaurant_orders.columns if c != "order_id"]
+    row = F.struct(*values)
+    new = latest_changes(t.order_updates, "order_id", CHANGE_ORDER, ["op", *values]).select(
+        "order_id", F.when(F.col("op") != "delete", row).alias("new"))
+    old = t.restaurant_orders.select("order_id", row.alias("old"))
+    both = new.join(old, "order_id", "left")
+    differs = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values)))
+    change = (F.when(F.col("old").isNull(), F.when(F.col("new").isNotNull(), "added"))
+              .when(F.col("new").isNull(), "removed").when(F.size(differs) > 0, "changed"))
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        "order_id", "change", F.when(F.col("change") == "changed", differs).alias("changed_columns"))
+
+
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state that every order has had, with the time span in which it was valid.
 

@@ -7,12 +7,14 @@ that accepts exactly well-formed ones and says why others fail.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import job_output
 from tablewright.sources.files import write_parquet
-from tablewright.sources.tables import table_path
+from tablewright.sources.tables import Tables, table_path
 
 VIDEO_FIELDS = ["row_index", "video_id", "title", "published_at", "keyword", "likes", "comments", "views"]
 COMMENT_FIELDS = ["row_index", "video_id", "comment", "likes", "sentiment", "commented_at"]
@@ -79,3 +81,68 @@ def comment_csv_quarantine(spark: SparkSession, folder: str, out: str | None = N
     path = out or job_output(spark, folder, "video", "comment_quarantine")
     write_parquet(rows.filter("reason IS NOT NULL").select("record_id", "record", "reason"), path)
     return spark.read.parquet(path)
+
+
+def load_comment_delivery(spark: SparkSession, folder: str, stored: str | None = None, out: str | None = None,
+                          table: str | None = None, buckets: int = 64) -> DataFrame:
+    """Add the readable records of a delivered export to the stored comments, in buckets of their video.
+
+    ``stored`` names the table that an earlier load returned; without it, the raw
+    comments are what is stored. A comment stays as it is when a record has its
+    ``row_index``, so loading a delivery again adds nothing. Writes ``<out>/comments``,
+    registered as ``table``, and ``<out>/quarantine`` with the reason of each
+    unreadable record. Joins by ``video_id`` read the buckets as they lie, without
+    a shuffle of the comments.
+    """
+    numbers = ["likes", "sentiment"]
+    rows = split_records(spark.read.parquet(table_path(folder, "comment_exports")), COMMENT_FIELDS, numbers, "commented_at")
+    typed = {name: F.col(name) for name in COMMENT_FIELDS} | {"row_index": F.trim("row_index").try_cast("bigint")}
+    typed |= {name: F.translate(_number(name), ",", "").try_cast("double") for name in numbers}
+    typed |= {"commented_at": F.try_to_timestamp(F.nullif("commented_at", F.lit("")))}
+    values = [name for name in COMMENT_FIELDS if name != "row_index"]
+    first = (rows.where("reason IS NULL").select("record_id", *(c.alias(n) for n, c in typed.items()))
+             .groupBy("row_index").agg(F.min_by(F.struct(*values), "record_id").alias("row")).select("row_index", "row.*"))
+    comments = spark.table(stored) if stored else Tables(spark, folder).video_comments
+    every = comments.unionByName(first.join(comments.select("row_index"), "row_index", "left_anti"))
+
+    path = out or job_output(spark, folder, "video", "comments_by_video")
+    name = table or f"comments_by_video_{uuid.uuid4().hex}"
+    write_parquet(rows.where("reason IS NOT NULL").select("record_id", "record", "reason"), f"{path}/quarantine")
+    # Rebalancing splits the share of a video with very many comments among several files of its bucket.
+    (every.hint("rebalance", "video_id").write.bucketBy(buckets, "video_id").sortBy("video_id")
+     .option("path", f"{path}/comments").saveAsTable(name))
+    return spark.table(name)
+
+
+#: Types that a field may have, the narrowest first.
+FIELD_TYPES = ["bigint", "double", "date", "timestamp"]
+
+
+def _fits(text: Column) -> dict[str, Column]:
+    """Whether a text without outer spaces can be read as each of ``FIELD_TYPES``."""
+    number = text.rlike(_NUMBER)
+    return {"bigint": number & ~text.contains(".") & F.translate(text, ",", "").try_cast("bigint").isNotNull(),
+            "double": number,
+            "date": text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
+            "timestamp": text.rlike(_TIME) & F.try_to_timestamp(text).isNotNull()}
+
+
+def field_types(spark: SparkSession, folder: str, table: str, fields: list[str], share: float) -> DataFrame:
+    """The narrowest type that at least ``share`` of each field's values fit, counted in one pass."""
+    rows = split_records(spark.read.parquet(table_path(folder, table)), fields, []).where(
+        "reason IS NULL OR reason NOT IN ('quotes', 'fields')")
+    counts = [F.struct(F.lit(i).alias("position"), F.count(name).alias("filled"),
+                       *(F.count_if(fits).alias(kind) for kind, fits in _fits(F.trim(name)).items()))
+              for i, name in enumerate(fields, 1)]
+    found = rows.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
+    kind, misfits = F.lit("string"), F.lit(0).cast("bigint")
+    for name in reversed(FIELD_TYPES):
+        enough = (F.col("filled") > 0) & (F.col(name) >= F.lit(share) * F.col("filled"))
+        kind, misfits = F.when(enough, name).otherwise(kind), F.when(enough, F.col("filled") - F.col(name)).otherwise(misfits)
+    return found.select(F.lit(table).alias("table_name"), "position", kind.alias("type"), "filled", misfits.alias("misfits"))
+
+
+def infer_export_types(spark: SparkSession, folder: str, share: float = 0.95) -> DataFrame:
+    """The column types of the raw exports, worked out from their values, and how many values don't fit them."""
+    return field_types(spark, folder, "video_exports", VIDEO_FIELDS, share).unionByName(
+        field_types(spark, folder, "comment_exports", COMMENT_FIELDS, share))

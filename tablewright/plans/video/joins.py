@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import hot_keys, join_salted, join_skewed
+from tablewright.functions.dates import utc_date
+from tablewright.operators.joins import hot_keys, join_asof, join_salted, join_skewed
 from tablewright.plans.video.cleaning import clean_comment_rows, complete_clean_frame, clean_frame
 from tablewright.session import job_output, scratch_path
 from tablewright.sources.files import write_parquet
@@ -129,3 +130,19 @@ def trending_title_join(spark: SparkSession, folder: str) -> DataFrame:
     return join_salted(videos, trending, "title", hot, salt_of="video_id",
                        hot_right=hot_keys(trending, "title")).select(
         "title", "video_id", "channel_title", "category_id", "tags")
+
+
+def comment_trending_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment with the last day on or before it on which its video's title was trending.
+
+    ``views`` are the most that a row of that title and day has. A video with very
+    many comments is spread over tasks in both joins.
+    """
+    t = Tables(spark, folder)
+    titles = clean_frame(spark, folder).select("video_id", "title")
+    comments = join_skewed(t.video_comments.select("row_index", "video_id", utc_date("commented_at").alias("day")),
+                           titles, "video_id", how="left")
+    trending = t.trending_videos.groupBy("title", F.col("trending_date").alias("day")).agg(F.max("views").alias("views"))
+    return join_asof(comments, trending, "title", "day", tie="row_index").select(
+        "row_index", "video_id", F.col("event.day").alias("trending_date"), F.col("event.views").alias("views"),
+        F.datediff("day", "event.day").alias("days_since"))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
 from tablewright.session import work_path
-from tablewright.sources.files import read_parquet_stream
+from tablewright.sources.files import list_children, read_parquet_stream
 from tablewright.sources.tables import SCHEMAS, table_path
 from tablewright.streaming.merge import partition_merge_writer, upsert_by_key
 
@@ -114,3 +114,55 @@ def comment_volume_watermarked(spark: SparkSession, folder: str, delay: str = "1
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+BURST_COLUMNS = ["video_id", "first_at", "last_at", "n"]
+
+
+def joined_bursts(spans: DataFrame, minutes: int = 30) -> DataFrame:
+    """Spans of comments (``BURST_COLUMNS``) joined where a pause is no longer than ``minutes``.
+
+    A video has at most one span per ``minutes`` of its time and batch, however
+    many comments that holds, so a window by video stays small.
+    """
+    by_video = Window.partitionBy("video_id").orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(by_video.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.col("first_at") > reached + F.make_dt_interval(mins=F.lit(minutes)))
+    numbered = spans.withColumn("_apart", apart.cast("int")).withColumn("_burst", F.sum("_apart").over(by_video))
+    return numbered.groupBy("video_id", "_burst").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n")).drop("_burst")
+
+
+def comment_spans(comments: DataFrame, minutes: int = 30) -> DataFrame:
+    """Comments added up by video and slot of ``minutes``: those of one slot are always of one burst."""
+    slot = F.floor(F.unix_micros("commented_at") / F.lit(minutes * 60_000_000))
+    return (comments.where("video_id IS NOT NULL AND commented_at IS NOT NULL").groupBy("video_id", slot.alias("_slot"))
+            .agg(F.min("commented_at").alias("first_at"), F.max("commented_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
+            .drop("_slot"))
+
+
+def comment_bursts_stream(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+                          minutes: int = 30, buckets: int = 64, files_per_batch: int | None = None) -> DataFrame:
+    """Runs of comments on a video without a pause of more than ``minutes``, kept up to date as comments arrive.
+
+    A late comment may extend a burst or join two, however late it is. Bursts are
+    stored in hash ``buckets`` of the video id; a micro-batch rewrites those it touches.
+    """
+    stream, source = comment_stream(spark, folder, files_per_batch)
+    default_out, default_cp = stream_dirs(spark, f"comment_bursts_{minutes}", source)
+    out, checkpoint = out or default_out, checkpoint or default_cp
+    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
+
+    def merge(current: DataFrame | None, spans: DataFrame) -> DataFrame:
+        spans = spans.select(BURST_COLUMNS)
+        every = spans if current is None else current.select(BURST_COLUMNS).unionByName(spans)
+        return joined_bursts(every, minutes).withColumn("bucket", bucket)
+
+    write = partition_merge_writer(spark, out, "bucket", merge)
+    query = (stream.select("video_id", "commented_at").writeStream
+             .foreachBatch(lambda batch, number: write(comment_spans(batch, minutes).withColumn("bucket", bucket), number))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if not any(name.startswith("bucket=") for name in list_children(spark, out)):
+        return spark.createDataFrame([], "video_id string, first_at timestamp, last_at timestamp, n bigint")
+    return spark.read.parquet(out).select(BURST_COLUMNS)

@@ -69,10 +69,10 @@ def partition_merge_writer(spark: SparkSession, path: str, partition: str, merge
     ``merge(current_rows_of_those_partitions, batch)`` and rewritten
     (dynamic partition overwrite), so the cost of a batch follows its size,
     not the size of the table. ``initial()``, if given, seeds the table on
-    the first batch. The merge must give the same result when the batch is
-    already contained in the current rows, which makes a replayed batch
-    harmless. The merged partitions are staged first, because Spark will not
-    overwrite a path that the same job reads. A restart after any interruption
+    the first batch. The merged partitions are staged first, because Spark will not
+    overwrite a path that the same job reads. They stay until the next batch is
+    merged: should Spark replay a batch, its result is found and only copied
+    again, so even counts are never added twice. A restart after any interruption
     goes on from what was committed: a table counts as seeded once its first
     complete write left ``_SUCCESS``, and merged partitions that were staged in
     full are only copied again, never merged anew from a half-written table.
@@ -84,6 +84,8 @@ def partition_merge_writer(spark: SparkSession, path: str, partition: str, merge
     def committed(folder: str) -> bool:
         return path_exists(spark, f"{folder}/_SUCCESS")
 
+    merged_before: list[str] = []  # by this writer, so they are its own to remove
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         staged = f"{path}_staging/batch_{batch_id}"
@@ -101,6 +103,8 @@ def partition_merge_writer(spark: SparkSession, path: str, partition: str, merge
         mode = "dynamic" if committed(path) else "static"
         (session.read.parquet(f"{staged}/merged").write.mode("overwrite")
          .option("partitionOverwriteMode", mode).partitionBy(partition).parquet(path))
-        delete_own_path(spark, staged)
+        while merged_before:
+            delete_own_path(spark, merged_before.pop())
+        merged_before.append(staged)
 
     return write_batch
