@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import in_holdout
 from tablewright.operators.features import (as_array, component_sign, feature_pipeline,
                                             fit_linear, label_index_table, regression_scores)
+from tablewright.operators.joins import join_skewed
 from tablewright.plans.video.cleaning import CLEAN_VIDEO_COLUMNS, complete_clean_frame
 from tablewright.session import job_output, scratch_path
 from tablewright.sources.files import write_parquet
@@ -35,14 +36,15 @@ def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
     The keyword numbers, the scaler and the component each need a pass over the
     rows, so the clean rows are written once to the work folder and every pass
     reads that copy instead of repeating the cleaning shuffle. Keywords are free
-    text, so their numbers stay a table that rows are joined to.
+    text, so their numbers stay a table that rows are joined to; a keyword with a
+    large share of the videos needs no shuffle for that.
     """
     staged = scratch_path(spark, "model_input")
     write_parquet(complete_clean_frame(spark, folder), staged)
     videos = spark.read.parquet(staged).withColumn("month", F.month("published_at"))
     numbers = scratch_path(spark, "keyword_numbers")
     write_parquet(label_index_table(videos, "keyword", "keyword_index").drop("n"), numbers)
-    inputs = videos.join(spark.read.parquet(numbers), "keyword").withColumns({
+    inputs = join_skewed(videos, spark.read.parquet(numbers), "keyword").withColumns({
         "likes_f": F.col("likes").cast("double"), "views_f": F.col("views").cast("double"),
         "year_f": F.col("year").cast("double"), "month_f": F.col("month").cast("double")})
     model = feature_pipeline([*NUMERIC_FEATURES, "keyword_index"]).fit(inputs)
