@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import read, utf8
+from tablewright.llm.common import read, utf8, written
 from tablewright.llm.words import U, mix, runs, words
 
 WINDOW = 5
@@ -258,7 +258,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks",
                items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """``docs`` with a last ``column``: the benchmark items (``item_id``, ``text``) that each text holds.
 
-    Texts never move: a bounded block of items goes to them, block after block.
+    Texts never move: a bounded block of items goes to them, block after block, and
+    what one block found is written before the next one comes.
     Null texts and items without a word leak nothing. An item of fewer than five
     words is found wherever the text has all of them in a row; if its values were
     changed, another word must be left. An existing column of that name is replaced.
@@ -266,7 +267,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks",
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     out = docs.drop(column).withColumn(column, F.array().cast(LEAKS))
     names = out.columns
-    for block in _passes(items.toLocalIterator(), items_per_pass):
+    for number, block in enumerate(_passes(items.toLocalIterator(), items_per_pass)):
+        if number:
+            out = written(out, "leaks")  # so that no task holds two blocks
+
         def probed(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
             known = Benchmark(block)
             for batch in batches:
