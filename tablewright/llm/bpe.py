@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import free_name, read
+from tablewright.llm.common import grouped, read, utf8
 from tablewright.llm.tokens import batches_of, tokenizer_file
 
 #: Byte-level vocabularies write bytes that are not printable as characters from 256 on.
@@ -33,8 +33,10 @@ BYTE_CHARS = {b: chr(b) for b in PRINTABLE} | {
 #: Characters that other Unicode versions may class or lower-case in another way.
 RARE = re.compile(r"[^\x00-\u0557\u2010-\u2027\u3041-\u30fe\u4e00-\u9fff\uac00-\ud7a3\U0001f300-\U0001f64f]")
 #: A task remembers words of about so many characters, their entries' own size included.
-HELD_CHARS = 40_000_000
+HELD_CHARS = 30_000_000
 ENTRY_CHARS = 100
+#: So many pairs of tokens are remembered, too.
+HELD_PAIRS = 200_000
 
 
 def common_length(a: str, b: str) -> int:
@@ -55,7 +57,7 @@ class Merges:
         #: Per token, from its first letter up: what begins it, and the merge that took that in; likewise what ends it.
         self.begins: dict[int, list[tuple[int, float]]] = {}
         self.ends: dict[int, list[tuple[int, float]]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         for text, token in vocab.items():
             if len(text.removesuffix(ending) if text != ending else text) == 1:
                 self._add(text, token, [], [])
@@ -98,12 +100,13 @@ class Merges:
                 continue
             if size == end:
                 return token
-            pair = stack[end - size - 1], token
+            before = stack[end - size - 1]
+            pair = before << 32 | token
             fits = self.fits.get(pair)
             if fits is None:
-                if len(self.fits) > 1_000_000:
+                if len(self.fits) > HELD_PAIRS:
                     self.fits.clear()
-                fits = self.fits[pair] = self._apart(*pair)
+                fits = self.fits[pair] = self._apart(before, token)
             if fits:
                 return token
         raise ValueError(f"the vocabulary lacks {word[end - 1] + ending!r}")
@@ -212,30 +215,35 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, out: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, out: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text`` as binary (unsigned 32-bit, little-endian) in place of the text.
 
     ``tokenizer`` is the path of a vocabulary for the ``tokenizers`` library. No
-    special tokens are added. A null text counts as empty and has no ids. A column
-    named as ``out`` is replaced.
+    special tokens are added. A null text counts as empty and has no ids. ``decoded``
+    may name a last column for the text that the ids give, as :func:`decode_ids`
+    adds it, made in the same pass. Columns that have these names already are replaced.
     """
-    if out != "text":
-        docs = docs.drop(out)
+    docs = docs.drop(*({out, decoded} - {"text", None}))
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     at, names = docs.columns.index("text"), [out if c == "text" else c for c in docs.columns]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer)
-        for batch in batches:
-            ids = [[] for _ in range(batch.num_rows)]
-            for rows, pieces in batches_of(x.as_py() for x in batch.column(at)):
+        for batch, first, texts in ((b, first, texts) for b in batches for first, texts in grouped(utf8(b.column(at)))):
+            ids = [[] for _ in texts]
+            for rows, pieces in batches_of(str(t, "utf-8") for t in texts):
                 for row, found in zip(rows, own.encode(pieces)):
                     ids[row].append(found)
-            columns = batch.columns
+            columns = batch.slice(first, len(texts)).columns
             columns[at] = pa.array(map(b"".join, ids), pa.binary())
+            if decoded:
+                columns.append(pa.array((own.decode(x.as_py()) for x in columns[at]), pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(encoded, docs.withColumn("text", F.lit(b"")).withColumnRenamed("text", out).schema)
+    schema = docs.withColumn("text", F.lit(b"")).withColumnRenamed("text", out)
+    if decoded:
+        names, schema = [*names, decoded], schema.withColumn(decoded, F.lit(""))
+    return docs.mapInArrow(encoded, schema.schema)
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", out: str = "text") -> DataFrame:
@@ -259,6 +267,6 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of the ids and of the text they give."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
     docs = read(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_texts(docs, tokenizer, decoded="text").select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

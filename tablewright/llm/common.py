@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import work_path
 
+#: Neighbouring texts are handled together up to about so many bytes.
+GROUP_BYTES = 4 << 20
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -50,6 +53,18 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[memoryview]:
             for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist()))]
 
 
+def grouped(texts: list[memoryview]) -> Iterator[tuple[int, list[memoryview]]]:
+    """Neighbouring texts of about ``GROUP_BYTES`` together, each group with the number of its first text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield start, texts[start:i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield start, texts[start:]
+
+
 def record_batches(rows: Iterable[dict], schema: pa.Schema, size: int = 5000) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most ``size`` rows."""
     held: list[dict] = []

@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import read, utf8, written
+from tablewright.llm.common import grouped, read, utf8, written
 from tablewright.llm.decontamination import GAP
 from tablewright.llm.words import words
 
 #: Queries that are scored in one pass over the texts; more of them take several passes.
 QUERIES_PER_PASS = 1000
-#: Texts are read in groups of about so many bytes, and scored in tables of so many partial sums.
-GROUP_BYTES, TABLE_CELLS = 4 << 20, 4_000_000
+#: Texts are scored in tables of so many partial sums.
+TABLE_CELLS = 4_000_000
 SALTS = 64
 
 
@@ -77,18 +77,6 @@ def query_terms(text: str | None) -> np.ndarray:
     return np.unique(words(np.frombuffer((text or "").encode(), np.uint8), GAP)[0])
 
 
-def grouped(texts: list[memoryview]) -> Iterator[tuple[int, list[memoryview]]]:
-    """Neighbouring texts of about ``GROUP_BYTES`` together, each group with the number of its first text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= GROUP_BYTES:
-            yield start, texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
-
-
 def term_counts(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     """Per text with a word: ``doc_id``, number of words ``n``, and which of the sorted ``terms`` it has how often."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,8 @@ def made_up_texts(seed, count=400):
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, path):
     library, texts = Tokenizer.from_file(path), TEXTS + made_up_texts(1)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("old"))
-    rows = decode_ids(encode_texts(docs, path), path).collect()
+    rows = decode_ids(encode_texts(docs, path, decoded="same"), path).collect()
+    assert all(row["same"] == row["text"] for row in rows)
     assert len(rows) == len(texts)
     for row in rows:
         ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
