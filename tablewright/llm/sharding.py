@@ -31,30 +31,31 @@ def _range_of(key: Column, bounds: list) -> Column:
 
 
 def shard_by_bytes(records: DataFrame, key: str, size: Column, shards: int = 16,
-                   cell_rows: int = 1_000_000, seed: int = 11) -> DataFrame:
+                   cell_rows: int = 1_000_000, cell_bytes: int = 256 << 20, seed: int = 11) -> DataFrame:
     """``records`` with ``_size``, ``_shard`` (0 to shards - 1) and ``_slot`` (gapless from 0).
 
     ``key`` is a numeric column that orders the records; rows without one come
     first. ``size`` is a positive whole number per record. Many rows may share a
-    key: their range is subdivided by a hash of key and size. An empty table stays
-    empty. The added names, and others that start with an underscore, are reserved.
+    key: their range is subdivided by a hash of key and size. A task sorts one cell
+    of about ``cell_rows`` records or ``cell_bytes`` of their sizes, whichever is
+    less; a record is never split. An empty table stays empty. The added names, and others that start with an underscore, are reserved.
     """
     rows = records.withColumn("_size", size)
     total = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum("_size").alias("bytes")).first()
     if not total["rows"]:
         return rows.withColumns({"_shard": F.lit(0), "_slot": F.lit(0).cast("long")})
-    ranges = max(8 * shards, ceil(total["rows"] / cell_rows))
+    ranges = max(8 * shards, ceil(total["rows"] / cell_rows), ceil(total["bytes"] / cell_bytes))
     drawn = rows.where(F.rand(seed) * total["bytes"] < F.col("_size") * (64 * ranges))
     bounds = drawn.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 64 * ranges)).first()[0]
     bounds = sorted(set(bounds or [])) or [0]
 
     rows = rows.withColumn("_range", F.when(F.col(key).isNull(), 0).otherwise(_range_of(F.col(key), bounds)))
-    held = {r["_range"]: r["count"] for r in rows.groupBy("_range").count().collect()}
-    full = max(cell_rows, 2 * ceil(total["rows"] / ranges))
-    parts = [ceil(held.get(i, 0) / full) or 1 for i in range(len(bounds) + 1)]
+    held = {r: (n, b) for r, n, b in rows.groupBy("_range").agg(F.count(F.lit(1)), F.sum("_size")).collect()}
+    full = max(cell_rows, 2 * ceil(total["rows"] / ranges)), max(cell_bytes, 2 * ceil(total["bytes"] / ranges))
+    parts = [max(1, *(ceil(has / most) for has, most in zip(held.get(i, (0, 0)), full))) for i in range(len(bounds) + 1)]
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(key, "_size"), _at(parts, F.col("_range"))))
 
-    # One row per cell: at most the ranges plus one cell for each `cell_rows` records.
+    # One row per cell: at most the ranges plus one cell for each `cell_rows` records or `cell_bytes`.
     cells = sorted(rows.groupBy("_range", "_part").agg(F.count(F.lit(1)), F.sum("_size")).collect())
     before, row, byte = [], 0, 0
     for r, p, n, b in cells:
@@ -87,8 +88,9 @@ def shard_by_bytes(records: DataFrame, key: str, size: Column, shards: int = 16,
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes; a document weighs its text's bytes plus one."""
     text = F.coalesce("text", F.lit(""))
-    sharded = shard_by_bytes(read(spark, folder, "documents").select("doc_id", "text"), "doc_id", (F.octet_length(text) + 1).cast("long"))
-    return sharded.select(
-        "doc_id", F.col("_size").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+    docs = read(spark, folder, "documents").select(  # texts stay where they are
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_by_bytes(docs, "doc_id", F.col("size")).select(
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"), F.col("_shard").alias("shard"), F.col("_slot").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

@@ -74,12 +74,12 @@ def test_best_fit_places_every_piece_once():
         assert len(used) <= max(1, 2 * total / capacity + 1) or not counts
 
 
-@pytest.mark.parametrize("cell_rows", [1_000_000, 7])
-def test_shards_have_near_equal_bytes_and_gapless_slots(spark, cell_rows):
+@pytest.mark.parametrize("cell_rows,cell_bytes", [(1_000_000, 1 << 28), (7, 1 << 28), (1_000_000, 90)])
+def test_shards_have_near_equal_bytes_and_gapless_slots(spark, cell_rows, cell_bytes):
     rng = random.Random(3)
     # A third of the rows share one key; some have none.
     rows = [(rng.choice([5, 5, None, *range(6, 400)]) if i % 3 else 5, rng.randint(1, 50)) for i in range(900)]
-    got = shard_by_bytes(spark.createDataFrame(rows, "k long, n long"), "k", F.col("n"), 7, cell_rows).collect()
+    got = shard_by_bytes(spark.createDataFrame(rows, "k long, n long"), "k", F.col("n"), 7, cell_rows, cell_bytes).collect()
     assert sorted((str(r["k"]), r["n"]) for r in got) == sorted((str(k), n) for k, n in rows)
     sizes = [sum(r["n"] for r in got if r["_shard"] == s) for s in range(7)]
     assert max(sizes) - min(sizes) <= 100
