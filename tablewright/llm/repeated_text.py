@@ -31,6 +31,8 @@ from tablewright.llm.words import U, mix, span_hashes
 
 LENGTH = 50
 GRAM = 16
+#: Buckets are so many that each stands for about this much text.
+BUCKET_BYTES = 32 << 20
 #: A q-gram with more different entries than this (a few megabytes) deals them out again, window by window.
 CROWD = 50_000
 #: ``gram`` keeps the upper half of a q-gram's hash: the bucket stands for the rest.
@@ -225,14 +227,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, removed ``spans`` and the ``kept`` bytes of every row of ``docs``.
 
     ``docs`` has unique whole-number ``doc_id`` and ``text``, taken as UTF-8; null
-    counts as empty. A byte goes if a string of ``length`` bytes (24 or more)
+    counts as empty. A null or repeated ``doc_id`` is an error. A byte goes if a string of ``length`` bytes (24 or more)
     covers it that also starts in a document with a smaller ``doc_id``. Strings
     never cross documents and are judged on the input.
     """
     if length < 24:
         raise ValueError("length must be 24 or more")
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    size, rows, ids = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows != ids:
+        raise ValueError("doc_id must be unique and not null")
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (size or 0) // BUCKET_BYTES)
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)

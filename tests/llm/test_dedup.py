@@ -117,6 +117,12 @@ def test_remove_repeats_against_every_window(spark, monkeypatch, crowd):
     assert got == wanted
 
 
+@pytest.mark.parametrize("rows", [[(None, "a")], [(1, "a"), (1, "b")]])
+def test_repeats_need_ids_that_tell_texts_apart(spark, rows):
+    with pytest.raises(ValueError):
+        remove_repeats(spark.createDataFrame(rows, SCHEMA))
+
+
 @pytest.mark.parametrize("operator", [near_equal, copy_groups, drop_copies, remove_repeats])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
