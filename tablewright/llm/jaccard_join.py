@@ -7,12 +7,14 @@ Jaccard distance is a metric, which is what divides the work:
    pivot it holds. Two sets within the allowed distance share so many shingles
    that both hold a common pivot among their first few; so each set is copied to
    the cells of that many pivots, and no link is lost between cells.
-3. Cells that share a set merge to regions. Regions that are too large divide
-   again, by set size: by the triangle inequality with the set of all shingles as
+3. A cell divides by set size: by the triangle inequality with the empty set as
    the third point, linked sets differ little in size, so each size window takes
    the sets just below it as guests. What is still too large is joined in blocks.
-4. Each region is joined exactly in one task, which returns a spanning forest
-   of its links instead of all pairs.
+4. Each cell is joined by itself, on short bit patterns instead of texts. These
+   differ in no more bits than the sets differ in shingles, so sets that share a
+   passage only are told apart, and no link is missed.
+5. What may be linked forms regions, and each region is joined exactly on its
+   texts. That returns a spanning forest of the links instead of all pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import read, utf8, written
@@ -30,6 +32,8 @@ from tablewright.operators.graph import components
 
 #: A task joins at most about this many texts, and this many shingles.
 REGION_TEXTS, REGION_SHINGLES = 4000, 4_000_000
+#: Small cells are joined together, about this many of their sets in a task.
+CELL_SETS = 20_000
 
 
 def shingles(text: memoryview, size: int) -> np.ndarray:
@@ -47,17 +51,25 @@ def pivot_limit(percent: int) -> int:
     return min(2**64 - 1, 2**64 * (100 - percent) * 4 // 300)
 
 
+def bit_pattern(own: np.ndarray) -> bytes:
+    """One bit per remainder of the shingles' hashes: whether an odd number of them has it."""
+    size = 1 << max(8, (len(own) - 1).bit_length())
+    odd = np.bincount((own & U(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: ``doc_id``, ``n_shingles``, a 128-bit fingerprint of the set, and its possible ``pivots``."""
+    """Per text: ``doc_id``, ``n_shingles``, a 128-bit fingerprint of the set, its ``pattern`` and its possible ``pivots``."""
     limit = U(pivot_limit(percent))
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, pivots = [], [], []
+            sizes, prints, patterns, pivots = [], [], [], []
             for text in utf8(batch.column("text")):
                 own = shingles(text, size)
                 sizes.append(len(own))
                 prints.append((mix(own ^ U(1)).sum(dtype=U), mix(own ^ U(2)).sum(dtype=U)))
+                patterns.append(bit_pattern(own))
                 # The smallest hashes: all below the limit, and never fewer than a link can turn on.
                 least = len(own) - least_shared(len(own), percent) + 1
                 pivots.append(own[:max(least, np.searchsorted(own, limit))])
@@ -65,12 +77,12 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             values = np.concatenate([*pivots, np.empty(0, U)]).view(np.int64)
             a, b = np.array(prints, U).reshape(-1, 2).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a), pa.array(b),
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(patterns, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                ["doc_id", "n_shingles", "print_a", "print_b", "pivots"])
+                ["doc_id", "n_shingles", "print_a", "print_b", "pattern", "pivots"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        made, "doc_id long, n_shingles long, print_a long, print_b long, pivots array<long>")
+        made, "doc_id long, n_shingles long, print_a long, print_b long, pattern binary, pivots array<long>")
 
 
 def joined(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -107,8 +119,8 @@ def joined(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tupl
     return links
 
 
-def regions(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``region`` of every class that shares one of its first pivots with another."""
+def cells(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``pivot`` of every class that shares one of its first pivots with another."""
     pivots = sets.select("doc_id", F.explode("pivots").alias("pivot"))
     common = pivots.groupBy("pivot").count().where("count > 1").select("pivot")
     held = pivots.join(common, "pivot").join(classes.select("doc_id"), "doc_id", "left_semi")
@@ -123,27 +135,84 @@ def regions(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .withColumns({"rank": F.row_number().over(order),
                           "met": F.count(F.lit(1)).over(Window.partitionBy("doc_id"))})
             .join(sets.select("doc_id", "n_shingles", F.size("pivots").alias("own")), "doc_id")
-            .where(F.col("rank") + F.col("own") - F.col("met") <= places).select("doc_id", "pivot"))
-    near = written(near, "cells")
-    hubs = near.groupBy("pivot").agg(F.min("doc_id").alias("hub"))
-    return components(near.join(hubs, "pivot").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("region"))
+            .where(F.col("rank") + F.col("own") - F.col("met") <= places).select("doc_id", "n_shingles", "pivot"))
+    return written(near, "cells")
+
+
+def size_window(percent: int) -> Column:
+    """Linked sets lie in the same size window or in neighbouring ones."""
+    return F.floor(F.log("n_shingles") / np.log(100 / percent) + 1e-9)
+
+
+def blocks(texts: Column, shingles: Column) -> Column:
+    """How many blocks keep a group within what a task joins."""
+    return F.ceil(F.greatest(texts / REGION_TEXTS, shingles / REGION_SHINGLES))
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` once for each pair of ``blocks`` (``i``, ``j``) that their own ``block`` is in."""
+    return (members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+
+
+def possible(sizes: np.ndarray, patterns: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs whose patterns allow a link; ``sizes`` ascend."""
+    width = np.array([len(p) for p in patterns])
+    first = np.searchsorted(100 * sizes, percent * sizes)  # the smallest set that each one can link to
+    group, links, level = np.arange(len(sizes)), [], 0
+    for i in np.flatnonzero(first < np.arange(len(sizes))).tolist():
+        low = int(first[i])
+        if width[low] != level:  # wider patterns fold to the width of the smallest set
+            level, start = int(width[low]), int(np.searchsorted(width, width[low]))
+            end = int(np.searchsorted(width, 2 * level, "right"))
+            table = np.array([np.bitwise_xor.reduce(p.reshape(-1, level)) for p in patterns[start:end]])
+        apart = np.bitwise_count(table[low - start:i - start] ^ table[i - start]).sum(axis=1, dtype=np.int64)
+        near = low + np.flatnonzero(apart * (100 + percent) <= (sizes[low:i] + sizes[i]) * (100 - percent))
+        if len(near):
+            groups, at = np.unique(group[near], return_index=True)
+            links += [(i, j) for j in near[at].tolist()]
+            group[:i][np.isin(group[:i], groups)] = i
+    return links
+
+
+def regions(sets: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``region`` of every class that may link to another one of its cells (``near``)."""
+    cell = ["pivot", "window"]
+    window = size_window(percent)
+    near = near.withColumn("window", F.explode(F.array(window, window + 1)))
+    # Texts with much in common meet in many cells: one cell of those with the same members is enough.
+    held = near.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
+    held = (held.where("texts > 1").groupBy("texts", "shingles", "a", "b").agg(F.min(F.struct(*cell)).alias("cell"))
+            .select("cell.*", blocks(F.col("texts"), F.col("shingles")).alias("blocks")))
+    parts = written(in_blocks(near.join(held, cell)).select("doc_id", F.xxhash64(*cell, "i", "j").alias("cell")), "cell-parts")
+    tasks = parts.count() // CELL_SETS + 1
+
+    def linked(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cell", "ascending"), ("n_shingles", "ascending")])
+        ids, sizes, cell = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "cell"))
+        patterns = [np.frombuffer(p, "<u8") for p in utf8(table.column("pattern"))]
+        edges = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True]))).tolist()
+        found = [(a + i, a + j) for a, b in zip(edges, edges[1:]) for i, j in possible(sizes[a:b], patterns[a:b], percent)]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    links = (parts.join(sets.select("doc_id", "n_shingles", "pattern"), "doc_id")
+             .groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(linked, "a long, b long"))
+    return components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
 
 
 def region_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect what is linked within each region of ``members``."""
     total = members.groupBy("region").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"))
-    over = lambda texts, sh: F.ceil(F.greatest(texts / REGION_TEXTS, sh / REGION_SHINGLES))
-    window = F.floor(F.log("n_shingles") / np.log(100 / percent) + 1e-9)
-    parts = (members.join(total, "region").withColumn("large", over(F.col("texts"), F.col("shingles")) > 1)
-             # Linked sets lie in the same size window or in neighbouring ones; small regions need no windows.
+    window = size_window(percent)
+    parts = (members.join(total, "region").withColumn("large", blocks(F.col("texts"), F.col("shingles")) > 1)
+             # Small regions need no windows.
              .withColumn("window", F.explode(F.when(F.col("large"), F.array(window, window + 1)).otherwise(F.array(F.lit(0).cast("long"))))))
-    held = parts.groupBy("region", "window").agg(over(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
-    parts = (parts.join(held, ["region", "window"])
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("doc_id", "region", "window", "block", F.least("block", "other").alias("i"),
-                     F.greatest("block", "other").alias("j")))
+    held = parts.groupBy("region", "window").agg(blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
+    parts = in_blocks(parts.join(held, ["region", "window"])).select("doc_id", "region", "window", "block", "i", "j")
 
     def linked(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -169,7 +238,7 @@ def near_equal(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sets = written(shingle_sets(docs, size, percent), "shingle-sets")
     same = ["print_a", "print_b", "n_shingles"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    members = written(regions(sets, classes, percent).join(sets.select("doc_id", "n_shingles"), "doc_id"), "regions")
+    members = written(regions(sets, cells(sets, classes, percent), percent).join(sets.select("doc_id", "n_shingles"), "doc_id"), "regions")
     linked = components(region_links(docs, members, size, percent))
     found = classes.join(linked, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tablewright.llm.exact_dedup import copy_groups, drop_copies
@@ -63,6 +64,32 @@ def test_near_equal_splits_large_regions_without_losing_links(spark, monkeypatch
     assert got == linked_components(rows, 4, 85)
 
 
+def test_texts_that_share_passages_in_a_chain_are_no_region(spark):
+    passage = lambda i: " ".join(f"w{i}x{n}" for n in range(40))
+    rows = [(i, f"{passage(i)} {passage(i + 1)}") for i in range(30)] + [(90, passage(0)), (91, passage(0) + " end")]
+    sets = jaccard_join.shingle_sets(spark.createDataFrame(rows, SCHEMA), 5, 80).cache()
+    near = jaccard_join.cells(sets, sets, 80)
+    assert near.select("doc_id").distinct().count() == 32
+    found = jaccard_join.regions(sets, near, 80).collect()
+    assert sorted(map(tuple, found)) == [(90, 90), (91, 90)]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_bit_patterns_miss_no_link(percent):
+    rng = np.random.default_rng(percent)
+    base = rng.integers(0, 2**64, 700, np.uint64)
+    sets = [np.unique(base[rng.random(700) < share]) for share in rng.choice([.3, .5, .9, .97, 1], 60)]
+    sets = sorted(sets, key=len)
+    patterns = [np.frombuffer(jaccard_join.bit_pattern(s), "<u8") for s in sets]
+    group = list(range(60))
+    for i, j in jaccard_join.possible(np.array([len(s) for s in sets]), patterns, percent):
+        group = [group[i] if g == group[j] else g for g in group]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            assert group[i] == group[j] or 100 * both < percent * (len(a) + len(b) - both)
+
+
 def test_words_that_differ_everywhere_do_not_link(spark):
     # The Thue-Morse word and its complement: sums of powers modulo 2^64 can't tell them apart.
     word = "a"
