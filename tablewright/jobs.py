@@ -13,6 +13,7 @@ from tablewright.plans.restaurant import views as r_views
 from tablewright.plans.restaurant import changes as r_changes
 from tablewright.plans.restaurant import joins as r_joins
 from tablewright.plans.restaurant import reports as r_reports
+from tablewright.plans.restaurant import outlook as r_outlook
 from tablewright.plans.restaurant import sales as r_sales
 from tablewright.plans.restaurant import waits as r_waits
 from tablewright.plans.shop import dashboard as s_dashboard
@@ -93,6 +94,8 @@ JOBS: dict[str, Job] = {
     "order_value_subtotals": r_sales.order_value_subtotals,
     "dish_sales_momentum": r_sales.dish_sales_momentum,
     "ingredient_demand": r_sales.ingredient_demand,
+    "forecast_dish_demand": r_outlook.forecast_dish_demand,
+    "recommend_dishes": r_outlook.recommend_dishes,
     "staff_parallel_orders": r_waits.staff_parallel_orders,
     "shop_price_histogram": s_dashboard.shop_price_histogram,
     "shop_price_rating_points": s_dashboard.shop_price_rating_points,
