@@ -7,10 +7,11 @@ sort: every window of the full length belongs to the q-gram with the smallest
 hash in it, so neighbouring windows share a bucket entry, and equal windows meet
 in the same bucket wherever they occur.
 
-1. Entries (q-gram, hash of all their windows, document) meet by q-gram. An entry
-   whose windows all occur in an earlier document is settled: they go.
-2. Entries that share only their q-gram with another document send their few
-   bytes, and the refinement finds which of their windows repeat. Where a common
+1. Entries (q-gram, short hashes of what surrounds it, hash of all their windows,
+   document) meet by q-gram. An entry whose windows all occur in an earlier
+   document is settled: they go.
+2. Entries that share more than their q-gram with another document, but not all,
+   send their few bytes, and the refinement finds which of their windows repeat. Where a common
    passage goes on in very many ways, each window goes to a bucket of its own,
    and each batch of documents sends the same window only once.
 3. The texts lose the bytes that those windows cover.
@@ -26,33 +27,74 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import read, utf8, written
+from tablewright.llm.common import grouped, read, utf8
 from tablewright.llm.words import U, mix, span_hashes
 
 LENGTH = 50
 GRAM = 16
+#: A q-gram's hash leaves so many bits for its place; longer texts are searched in pieces.
+PLACE_BITS = U(20)
+PLACES = np.arange(1 << 20, dtype=U)
 #: Buckets are so many that each stands for about this much text.
 BUCKET_BYTES = 32 << 20
 #: A q-gram with more different entries than this (a few megabytes) deals them out again, window by window.
 CROWD = 50_000
-#: ``gram`` keeps the upper half of a q-gram's hash: the bucket stands for the rest.
-ENTRY = np.dtype([("gram", "<u4"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
+#: ``near`` in three parts, and the hash of all windows of the entry.
+ENTRY = np.dtype([("near0", "<u2"), ("near1", "<u2"), ("near2", "<u2"), ("all", "<u8"), ("doc", "<i8"), ("nth", "<i4")])
 
 
-def entries(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, end window and q-gram hash of each run of windows that share their smallest q-gram."""
+def entries(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that share their smallest q-gram: first window, end window, the q-gram's hash and place.
+
+    The place is -1 if the q-gram occurs again within the run and is then the smallest of later windows.
+    """
+    step = len(PLACES) - length
+    parts = [_entries(data[at:at + step + length - 1], length, at) for at in range(0, max(len(data) - length + 1, 1), step)]
+    return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
+
+
+def _entries(data: np.ndarray, length: int, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     windows = len(data) - length + 1
     if windows < 1:
-        return np.empty(0, int), np.empty(0, int), np.empty(0, U)
+        return np.empty(0, int), np.empty(0, int), np.empty(0, U), np.empty(0, int)
     eight = mix(np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(U).ravel())
     least = mix(eight[:-8] * U(3) + eight[8:])
+    # With the place in the low bits, every window takes the first of equal q-grams.
+    least <<= PLACE_BITS
+    least |= PLACES[:len(least)]
     width, wanted = 1, length - GRAM + 1
     while width < wanted:  # the minimum over twice as many q-grams, from two overlapping halves
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    return starts, np.append(starts[1:], windows), least[starts]
+    gram, place = least[starts] >> PLACE_BITS, (least[starts] & PLACES[-1]).astype(np.int64)
+    runs = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
+    alone = np.diff(np.append(runs, len(starts))) == 1
+    first = starts[runs]
+    return first + at, np.append(first[1:], windows) + at, gram[runs], np.where(alone, place[runs] + at, -1)
+
+
+def near(data: np.ndarray, length: int, first: np.ndarray, end: np.ndarray, gram: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Of each entry, 24 bits for its q-gram and 12 each for half of what surrounds it in a window, before and after it.
+
+    Equal windows have their q-gram at the same place, so one of the halves is
+    equal too. A half that no window of the entry holds is 0; both are 0 if the
+    q-gram has no single place.
+    """
+    before = (length - GRAM) // 2
+    after = length - GRAM - before
+    eight = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def half(offsets: range, held: np.ndarray) -> np.ndarray:
+        found = gram
+        for offset in offsets:  # eight bytes at a time; some of them may be the q-gram's
+            found = found * U(0x9E3779B97F4A7C15) + eight[np.where(held, place + offset, 0)]
+        return np.where(held, np.maximum(mix(found) >> U(52), U(1)), U(0))
+
+    left = half(range(-before, 0, 8), (place >= 0) & (place - first >= before))
+    right = half(range(GRAM + after - 8, GRAM - 8, -8), (place >= 0) & (place - end < before))
+    return (gram >> U(16) & U(0xFFFFFF)) << U(24) | left << U(12) | right
 
 
 def _packed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -64,20 +106,29 @@ def _packed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            parts, places = [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                data = np.frombuffer(text, np.uint8)
-                first, end, gram = entries(data, length)
+            parts, places = [np.empty(0, ENTRY)], []
+            ids = batch.column("doc_id").to_numpy()
+            for start, texts in grouped(utf8(batch.column("text"))):
+                found = [entries(np.frombuffer(text, np.uint8), length) for text in texts]
+                counts = [len(first) for first, *_ in found]
+                shift = np.repeat(np.cumsum([0, *map(len, texts[:-1])]), counts)
+                first, end, gram, place = map(np.concatenate, zip(*found))
+                first, end, place = first + shift, end + shift, np.where(place < 0, -1, place + shift)
+                data = np.frombuffer(b"".join(texts), np.uint8)
                 own = np.empty(len(first), ENTRY)
-                own["gram"], own["doc"], own["nth"] = gram >> U(32), doc, np.arange(len(first))
-                own["all"] = span_hashes(data, first, end + (length - 1)) if len(first) else 0
+                if len(first):
+                    sides = near(data, length, first, end, gram, place)
+                    for i in range(3):
+                        own[f"near{i}"] = sides >> U(16 * i) & U(0xFFFF)
+                    own["all"] = span_hashes(data, first, end + (length - 1))
+                own["doc"] = np.repeat(ids[start:start + len(texts)], counts)
+                own["nth"] = np.concatenate([np.arange(n) for n in counts])
                 parts.append(own)
                 places.append((gram % U(buckets)).astype(np.int64))
-            if not (all_ := np.concatenate([*parts, np.empty(0, ENTRY)])).size:
+            if not (all_ := np.concatenate(parts)).size:
                 continue
-            order = np.lexsort((all_["doc"], all_["all"], all_["gram"]))
-            ranked = all_[order]
-            later = _later(ranked["doc"], (ranked["gram"][1:] != ranked["gram"][:-1]) | (ranked["all"][1:] != ranked["all"][:-1]))
+            order = np.lexsort((all_["doc"], all_["all"]))
+            later = _later(all_["doc"][order], np.diff(all_["all"][order]) != 0)
             settled = np.zeros(len(all_), bool)
             settled[order] = later
             bucket = np.where(settled, -1, np.concatenate(places))
@@ -111,24 +162,39 @@ def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _mixed(change: np.ndarray, kind: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows sorted by group and kind: whether the group has several kinds and documents, and its number of kinds."""
+    starts = np.flatnonzero(np.concatenate(([True], change)))
+    sizes = np.diff(np.append(starts, len(doc)))
+    low, high = np.minimum.reduceat(doc, starts), np.maximum.reduceat(doc, starts)
+    kinds = np.add.reduceat(np.concatenate(([1], change | (kind[1:] != kind[:-1]))), starts)
+    return np.repeat((low != high) & (kinds > 1), sizes), np.repeat(kinds, sizes)
+
+
 def _compared(table: pa.Table) -> pa.Table:
     """Marks of the entries of one bucket: 4 x number, plus 1 if settled, 2 if open and crowded; others are open."""
     rows = _unpacked(table.column("packed"))
     if table.column("bucket")[0].as_py() < 0:
         return pa.table({"doc_id": rows["doc"], "mark": rows["nth"] * 4 + 1})
-    rows = rows[np.lexsort((rows["doc"], rows["all"], rows["gram"]))]
-    new_gram = rows["gram"][1:] != rows["gram"][:-1]
-    new_all = new_gram | (rows["all"][1:] != rows["all"][:-1])
-    settled = _later(rows["doc"], new_all)
-    # A bucket stays open if it holds different windows of different documents.
+    sides = sum(rows[f"near{i}"].astype(U) << U(16 * i) for i in range(3))
+    order = np.lexsort((rows["doc"], rows["all"], sides))
+    rows, sides, doc = rows[order], sides[order], rows["doc"][order]
+    new = (sides[1:] != sides[:-1]) | (rows["all"][1:] != rows["all"][:-1])
+    settled = _later(doc, new)
+    # An entry stays open if a different one of another document has the same q-gram and an equal half beside it.
+    kind = np.cumsum(np.concatenate(([0], new)))
+    gram, left, right = sides >> U(24), sides >> U(12) & U(0xFFF), sides & U(0xFFF)
+    new_gram = gram[1:] != gram[:-1]
+    met, kinds = _mixed(new_gram, kind, doc)
     starts = np.flatnonzero(np.concatenate(([True], new_gram)))
-    low, high = np.minimum.reduceat(rows["doc"], starts), np.maximum.reduceat(rows["doc"], starts)
-    kinds = np.add.reduceat(np.concatenate(([1], new_all)), starts)
-    sizes = np.diff(np.append(starts, len(rows)))
-    open_ = np.repeat((low != high) & (kinds > 1), sizes) & ~settled
-    crowded = np.repeat(kinds > CROWD, sizes) & open_
+    unplaced = np.repeat(np.logical_or.reduceat(left + right == 0, starts), np.diff(np.append(starts, len(rows))))
+    halves = (left > 0) & _mixed(np.diff(sides >> U(12)) != 0, kind, doc)[0]
+    key = gram << U(12) | right
+    order = np.argsort(key, kind="stable")
+    halves[order] |= (right[order] > 0) & _mixed(np.diff(key[order]) != 0, kind[order], doc[order])[0]
+    open_ = met & (unplaced | halves) & ~settled
     keep = settled | open_
-    return pa.table({"doc_id": rows["doc"][keep], "mark": (rows["nth"] * 4 + settled + 2 * crowded)[keep].astype(np.int32)})
+    return pa.table({"doc_id": doc[keep], "mark": (rows["nth"] * 4 + settled + 2 * (open_ & (kinds > CROWD)))[keep].astype(np.int32)})
 
 
 def refine(data: np.ndarray, length: int) -> np.ndarray:
@@ -179,10 +245,11 @@ def _opened(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, alone = [], []
+            batch = batch.filter(batch.column("marks").is_valid())
             for doc, packed, marks in zip(*(batch.column(c) for c in ("doc_id", "packed", "marks"))):
                 doc, data = doc.as_py(), np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
                 marks = np.sort(marks.values.to_numpy())
-                first, end, gram = entries(data, length)
+                first, end, gram, _ = entries(data, length)
                 gone = marks[marks % 4 == 1] // 4
                 for a, b in zip(*_merged(first[gone], end[gone] + (length - 1))):
                     rows.append((-1 - doc % buckets, doc, int(a), int(b), None))
@@ -265,9 +332,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.mapInArrow(compressed, "doc_id long, packed binary")
     marks = (_packed(docs, length, buckets).groupBy("bucket").applyInArrow(_compared, "doc_id long, mark int")
              .groupBy("doc_id").agg(F.collect_list("mark").alias("marks")))
-    spans = (_opened(texts.join(marks, "doc_id"), length, buckets)
-             .groupBy("bucket").applyInArrow(_refined(length), "doc_id long, start long, stop long"))
-    spans = written(spans, "repeated-spans").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # Both joins take all texts, by document, so that Spark moves them only once.
+    spans = (_opened(texts.join(marks, "doc_id", "left"), length, buckets)
+             .groupBy("bucket").applyInArrow(_refined(length), "doc_id long, start long, stop long")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
 

@@ -144,6 +144,30 @@ def test_remove_repeats_against_every_window(spark, monkeypatch, crowd):
     assert got == wanted
 
 
+def test_texts_that_share_only_a_phrase_send_no_bytes(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(9))
+    phrase = "as everyone knows by now"
+    rows = [(i, " ".join([word(), word(), word(), phrase, word(), word(), word()])) for i in range(20)]
+    rows.append((900, f"{rows[0][1][:60]} {word()} {word()}"))
+    marks = repeated_text._packed(spark.createDataFrame(rows, SCHEMA), 50, 4).groupBy("bucket").applyInArrow(
+        repeated_text._compared, "doc_id long, mark int")
+    assert {r.doc_id for r in marks.collect()} == {0, 900}
+
+
+def test_long_texts_are_searched_in_pieces(monkeypatch):
+    rng = random.Random(5)
+    data = np.frombuffer("".join(rng.choice("ab") * rng.choice([1, 2, 30]) for _ in range(300)).encode(), np.uint8)
+    whole = repeated_text.entries(data, 24)
+    monkeypatch.setattr(repeated_text, "PLACES", repeated_text.PLACES[:64])
+    pieces = repeated_text.entries(data, 24)
+    assert len(pieces[0]) > len(whole[0])
+    for first, end, gram, place in (whole, pieces):
+        assert first[0] == 0 and end[-1] == len(data) - 23 and (first[1:] == end[:-1]).all()
+        assert all(p < 0 or e - 1 <= p <= f + 8 for f, e, p in zip(first, end, place))
+    assert (np.repeat(whole[2], whole[1] - whole[0]) == np.repeat(pieces[2], pieces[1] - pieces[0])).all()
+
+
 @pytest.mark.parametrize("rows", [[(None, "a")], [(1, "a"), (1, "b")]])
 def test_repeats_need_ids_that_tell_texts_apart(spark, rows):
     with pytest.raises(ValueError):
