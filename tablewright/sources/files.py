@@ -40,16 +40,18 @@ MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NULL_MARK = "\\N"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, records_per_file: int = 100_000) -> None:
     """Write with a header, quoting text so commas, quotes and breaks round-trip.
 
     Spaces at either end of a text are kept, and NULL is written as ``\\N``
-    so that it stays distinct from an empty text.
+    so that it stays distinct from an empty text. A file with line breaks inside
+    quotes can't be split between the tasks that read it, so each file ends after
+    ``records_per_file`` records.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
        .option("quoteAll", True).option("timestampFormat", MICROS_TIMESTAMP)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("nullValue", NULL_MARK).csv(path))
+       .option("nullValue", NULL_MARK).option("maxRecordsPerFile", records_per_file).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from tablewright.operators.changes import insert_rows
 from tablewright.sources.catalog import register_table, table_listed
 from tablewright.sources.files import (VersionedDataset, read_csv, read_csv_raw, write_csv,
@@ -34,6 +36,13 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_exports_are_files_of_bounded_length(spark, scratch):
+    write_csv(spark.range(250_000).coalesce(1), scratch + "/c")
+    back = read_csv(spark, scratch + "/c", schema=spark.range(1).schema)
+    assert back.distinct().count() == 250_000
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) <= 100_000
+
+
 def test_insert_rows_by_name(spark):
     table = spark.createDataFrame([(1, "a", 2.0)], "id int, name string, price double")
     rows = spark.createDataFrame([("b", 2)], "name string, id int")
