@@ -7,9 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import scratch_path
+from tablewright.sources.files import write_parquet
 from tablewright.sources.tables import Tables
 
 FIRST_DAY = dt.date(2024, 7, 6)
+#: Recommendations are worked out for about so many diners per task.
+TASK_DINERS = 2000
 
 
 def forecast_dish_demand(spark: SparkSession, folder: str, first_day: dt.date = FIRST_DAY, weeks: int = 4,
@@ -57,17 +61,25 @@ def recommend_dishes(spark: SparkSession, folder: str, first_day: dt.date = FIRS
              .groupBy("has", "product_id").agg(F.count(F.lit(1)).alias("both")))
     extra = F.col("both") - caution * F.sqrt("both") - F.col("n_has") * F.col("share")
     gains = (pairs.join(shares.select(F.col("product_id").alias("has"), F.col("n").alias("n_has")), "has")
-             .join(shares, "product_id").select("has", "product_id", (extra / F.col("n_has")).alias("gain")).where("gain > 0"))
+             .join(shares, "product_id").select("has", "product_id", (extra / F.col("n_has")).alias("gain"), "share").where("gain > 0"))
+    # What a diner has is not new to them, whatever it gains.
+    own = shares.select(F.col("product_id").alias("has"), "product_id", F.lit(float("-inf")).alias("gain"), "share")
+    # Written first, so that Spark knows the size: the gains of a menu mostly go to where the diners are.
+    path = scratch_path(spark, "dish-gains")
+    write_parquet(gains.union(own), path)
+    gains = spark.read.parquet(path)
 
     # However many of the most popular products a diner has, enough new ones are left in this list.
     popular = (shares.orderBy(F.desc("n"), "product_id").limit(largest + dishes)
                .agg(F.sort_array(F.collect_list(F.struct(-F.col("n"), "product_id"))).product_id).scalar())
-    new = baskets.select("diner_id", F.explode(F.slice(F.array_except(popular, "products"), 1, dishes)).alias("product_id"),
-                         F.lit(0.0).alias("gain"))
-    gained = (baskets.select("diner_id", "products", F.explode("products").alias("has")).join(gains, "has")
-              .where(~F.array_contains("products", F.col("product_id"))).select("diner_id", "product_id", "gain"))
+    new = (baskets.select("diner_id", F.explode(F.slice(F.array_except(popular, "products"), 1, dishes)).alias("product_id"))
+           .join(shares, "product_id").select("diner_id", "product_id", F.col("share").alias("score")))
     best = Window.partitionBy("diner_id").orderBy(F.desc("score"), "product_id")
-    return (new.union(gained).groupBy("diner_id", "product_id").agg(F.sum("gain").alias("gain"))
-            .join(shares, "product_id").withColumn("score", F.col("share") + F.col("gain"))
+    gained = (baskets.repartition(diners // TASK_DINERS + 1, "diner_id").select("diner_id", F.explode("products").alias("has"))
+              .join(gains, "has").groupBy("diner_id", "product_id").agg(F.sum("gain").alias("gain"), F.max("share").alias("share"))
+              .where("gain > 0").select("diner_id", "product_id", (F.col("share") + F.col("gain")).alias("score"))
+              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= dishes).drop("rank"))
+    # A popular product that also gains is in both; its higher score is the right one.
+    return (new.union(gained).groupBy("diner_id", "product_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= dishes)
             .select("diner_id", "rank", "product_id"))

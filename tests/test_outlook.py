@@ -52,3 +52,11 @@ def test_nothing_known_recommends_nothing(spark, scratch):
     path = folder(spark, scratch, [1, 2], [(1, 1, 1, DAY)])
     assert recommend_dishes(spark, path).collect() == []
     assert {r.units for r in forecast_dish_demand(spark, path).collect()} == {0.0}
+
+
+def test_gains_are_added_up_where_the_diners_are(spark, scratch, capsys):
+    orders = [(d, p, 1, before(9)) for d in range(40) for p in (7, 8)]
+    recommend_dishes(spark, folder(spark, scratch, [1, 2, 7, 8], orders)).explain()
+    steps = capsys.readouterr().out.splitlines()
+    added = next(i for i, step in enumerate(steps) if "functions=[sum(gain" in step)
+    assert "partial_sum(gain" in steps[added + 1]  # no exchange between the two
