@@ -24,14 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import grouped, read, utf8
-from tablewright.llm.tokens import batches_of, tokenizer_file
-
-#: Byte-level vocabularies write bytes that are not printable as characters from 256 on.
-PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_CHARS = {b: chr(b) for b in PRINTABLE} | {
-    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-#: Characters that other Unicode versions may class or lower-case in another way.
-RARE = re.compile(r"[^\x00-\u0557\u2010-\u2027\u3041-\u30fe\u4e00-\u9fff\uac00-\ud7a3\U0001f300-\U0001f64f]")
+from tablewright.llm.tokens import BYTE_CHARS, RARE, batches_of, tokenizer_file
+
 #: A task remembers words of about so many characters, their entries' own size included.
 HELD_CHARS = 30_000_000
 ENTRY_CHARS = 100

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.packing import best_fit, pack_documents
 from tablewright.llm.sharding import shard_by_bytes
-from tablewright.llm.tokens import token_counts, tokenizer_file
+from tablewright.llm import tokens
+from tablewright.llm.tokens import RARE, WORD, TokenCounter, token_counts, tokenizer_file
 
 JSON = tokenizer_file("byte_bpe_50k.json")
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -34,6 +35,46 @@ def test_counts_match_the_tokenizer(spark):
         assert got[i] == (len((text or "").encode()), n, n > 3), text
 
 
+def test_words_are_encoded_once_however_often_they_come_up():
+    counter, text = TokenCounter(JSON), "one word, " * 5000
+    assert counter.count([text, text]) == [len(reference_ids(text))] * 2
+    assert counter.known == {"one": 1, " one": 1, " word": 1, ",": 1, " ": 1}
+
+
+def test_words_are_those_of_the_tokenizer():
+    splitter = TokenCounter(JSON).encoder.pre_tokenizer
+    for c in map(chr, [*range(0xd800), *range(0xe000, 0x20000)]):
+        if not RARE.search(c):
+            text = f"a{c}b {c}1{c} !{c}_  {c}{c} '{c}\n"
+            assert WORD.findall(text) == [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)], ascii(c)
+
+
+def test_counts_do_not_depend_on_the_words_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "HELD_CHARS", 0)
+    counter = TokenCounter(JSON)
+    for text in [*TEXTS[1:], *TEXTS[1:]]:
+        assert counter.count([text, "a b"]) == [len(reference_ids(text)), 2], text[:50]
+
+
+def test_vocabulary_that_splits_in_another_way(spark, scratch):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    other = Tokenizer.from_file(JSON)
+    other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    other.save(f"{scratch}/other.json")
+    texts = ["word", "\nword", "don't", "a  b", None]
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts(documents(spark, texts), f"{scratch}/other.json").collect()}
+    assert got == {i: len(other.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
+def test_repeated_and_null_ids_keep_their_rows(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, None), (None, "é ²"), (None, None)]
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string"), JSON).collect()
+    assert sorted(map(str, got)) == sorted(
+        str(type(got[0])(doc_id=i, n_bytes=len((t or "").encode()), n_tokens=len(reference_ids(t)), over_limit=False))
+        for i, t in rows)
+
+
 def test_packed_pieces_restore_every_document(spark):
     capacity = 64
     rows = pack_documents(documents(spark), RANKS, capacity, with_ids=True).collect()
